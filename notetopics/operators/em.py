@@ -35,7 +35,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_partitioned, fresh_dir, list_names, path_exists
+from ..session import (as_column, checkpoint_partitioned, fresh_dir, list_names,
+                       path_exists)
 
 # Term states above this many cells are joined by shuffle instead of broadcast.
 MAX_BROADCAST_CELLS = 50_000_000
@@ -98,80 +99,135 @@ def prepare_counts(counts: DataFrame, num_partitions: int | None = None) -> Data
     """
     spark = counts.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    typed = counts.select(F.col("doc_id").cast("long").alias("doc_id"),
-                          F.col("term_id").cast("int").alias("term_id"),
-                          F.col("cnt").cast("double").alias("cnt"))
+    typed = counts.select(as_column(counts, "doc_id", "doc_id", "bigint"),
+                          as_column(counts, "term_id", "term_id", "int"),
+                          as_column(counts, "cnt", "cnt", "double"))
     return checkpoint_partitioned(typed.repartition(n, "doc_id"))
 
 
-def start_responsibilities(counts: DataFrame, k: int, seed: int) -> DataFrame:
-    """``doc_id, term_id, cnt, g0..`` of the deterministic md5 start."""
+def _cells(values: list[Column]) -> Column:
+    return F.array(*values)
+
+
+def _spread(weights: DataFrame, k: int, value: str) -> DataFrame:
+    """``doc_id, term_id, c``: ``cnt`` spread over topics in proportion to ``value``.
+
+    ``value`` is an array of k non-negative cells per row; ``c[t]`` is
+    ``cnt · value[t] / Σ value``. The sum is one projection and the spread
+    another, so every cell is computed once per row.
+    """
+    v = F.col(value)
+    scaled = weights.select("doc_id", "term_id", value,
+                            (F.col("cnt") / _total([v[t] for t in range(k)])).alias("scale"))
+    return scaled.select("doc_id", "term_id",
+                         _cells([F.col("scale") * v[t] for t in range(k)]).alias("c"))
+
+
+def start_weights(counts: DataFrame, k: int, seed: int) -> DataFrame:
+    """``doc_id, term_id, c`` of the deterministic md5 start (``c = cnt · g``)."""
     hashes = [
-        (F.lit(1.0) + F.conv(F.substring(F.md5(F.concat_ws(
+        F.lit(1.0) + F.conv(F.substring(F.md5(F.concat_ws(
             ":", F.lit(str(seed)), F.col("doc_id").cast("string"),
-            F.col("term_id").cast("string"), F.lit(str(t)))), 1, 8), 16, 10)
-         .cast("double")).alias(f"h{t}")
+            F.col("term_id").cast("string"), F.lit(str(t)))), 1, 8), 16, 10).cast("double")
         for t in range(k)]
-    staged = counts.select("doc_id", "term_id", "cnt", *hashes)
-    total = _total([F.col(c) for c in _names("h", k)])
-    return staged.select("doc_id", "term_id", "cnt",
-                         *[(F.col(f"h{t}") / total).alias(f"g{t}") for t in range(k)])
+    return _spread(counts.select("doc_id", "term_id", "cnt", _cells(hashes).alias("h")), k, "h")
 
 
-def accumulate(resp: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """Document and term states from responsibilities ``g0..``.
+def accumulate_cells(weighted: DataFrame, k: int) -> DataFrame:
+    """Both new states from weighted responsibilities, in one aggregation.
 
-    Returns ``(docs, terms)``, each with columns ``n0..n{k-1}``.
+    Input ``doc_id, term_id, c``; output ``kind`` (``doc``/``term``), ``id``
+    and ``n`` (k cells). Grouping sets let one scan of the corpus feed both
+    sums: the document sums are complete inside each partition of the
+    document-partitioned counts, and the term sums combine on the map side,
+    so each partition ships at most one row per document and per term.
     """
-    weighted = [F.sum(F.col("cnt") * F.col(f"g{t}")).alias(f"n{t}") for t in range(k)]
-    docs = resp.groupBy("doc_id").agg(*weighted)
-    terms = resp.groupBy("term_id").agg(*weighted)
-    return docs, terms
+    sums = [F.sum(F.col("c")[t]).alias(f"n{t}") for t in range(k)]
+    both = weighted.groupingSets([["doc_id"], ["term_id"]], "doc_id", "term_id").agg(
+        F.grouping("term_id").alias("by_doc"), *sums)
+    return both.select(
+        F.when(F.col("by_doc") == 1, F.lit("doc")).otherwise(F.lit("term")).alias("kind"),
+        F.when(F.col("by_doc") == 1, F.col("doc_id"))
+        .otherwise(F.col("term_id").cast("long")).alias("id"),
+        _cells([F.col(f"n{t}") for t in range(k)]).alias("n"))
 
 
-def _totals(terms: DataFrame, k: int) -> DataFrame:
-    """One row ``s0..s{k-1}`` with N[t] of every topic."""
-    return terms.agg(*[F.sum(f"n{t}").alias(f"s{t}") for t in range(k)])
-
-
-def responsibilities(counts: DataFrame, docs: DataFrame, terms: DataFrame,
-                     params: EMParams) -> DataFrame:
-    """One E-step: ``doc_id, term_id, cnt, g0..`` from the previous state.
+def weighted_responsibilities(counts: DataFrame, docs: DataFrame, terms: DataFrame,
+                              params: EMParams) -> DataFrame:
+    """One E-step: ``doc_id, term_id, c`` (``c = cnt · g``) from the previous state.
 
+    ``docs`` and ``terms`` hold ``doc_id``/``term_id`` and ``n`` (k cells).
     The k totals N[t] are a one-row aggregate of the term state, broadcast
-    into the same plan; nothing passes through the driver.
+    into the same plan; nothing passes through the driver. Topic cells
+    travel as arrays, which keeps every operator narrow enough for
+    whole-stage code generation whatever k is.
     """
     k = params.k
-    doc_side = docs.select("doc_id", *[F.col(f"n{t}").alias(f"d{t}") for t in range(k)])
-    term_side = terms.select("term_id", *[F.col(f"n{t}").alias(f"w{t}") for t in range(k)])
+    doc_side = docs.select("doc_id", F.col("n").alias("d"))
+    term_side = terms.select("term_id", F.col("n").alias("w"))
     if params.vocab_size * k <= MAX_BROADCAST_CELLS:
         term_side = F.broadcast(term_side)
+    totals = terms.agg(_cells([F.sum(F.col("n")[t]) for t in range(k)]).alias("s"))
     joined = (counts.join(doc_side.hint("shuffle_hash"), "doc_id")
               .join(term_side, "term_id")
-              .crossJoin(F.broadcast(_totals(terms, k))))
+              .crossJoin(F.broadcast(totals)))
     smooth = params.vocab_size * (params.eta - 1.0)
-    nums = [((F.col(f"w{t}") + F.lit(params.eta - 1.0))
-             * (F.col(f"d{t}") + F.lit(params.alpha - 1.0))
-             / (F.col(f"s{t}") + F.lit(smooth))).alias(f"u{t}") for t in range(k)]
-    staged = joined.select("doc_id", "term_id", "cnt", *nums)
-    total = _total([F.col(c) for c in _names("u", k)])
-    return staged.select("doc_id", "term_id", "cnt",
-                         *[(F.col(f"u{t}") / total).alias(f"g{t}") for t in range(k)])
+    d, w, s = F.col("d"), F.col("w"), F.col("s")
+    u = _cells([(w[t] + F.lit(params.eta - 1.0)) * (d[t] + F.lit(params.alpha - 1.0))
+                / (s[t] + F.lit(smooth)) for t in range(k)])
+    return _spread(joined.select("doc_id", "term_id", "cnt", u.alias("u")), k, "u")
+
+
+def update_cells(counts: DataFrame, docs: DataFrame, terms: DataFrame,
+                 params: EMParams) -> DataFrame:
+    """One EM update as a single ``kind, id, n`` table (lazy)."""
+    return accumulate_cells(weighted_responsibilities(counts, docs, terms, params), params.k)
+
+
+def split_cells(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(docs, terms)`` with ``doc_id``/``term_id`` and ``n`` from a ``kind, id, n`` table."""
+    docs = both.where(F.col("kind") == "doc").select(F.col("id").alias("doc_id"), "n")
+    terms = both.where(F.col("kind") == "term").select(
+        F.col("id").cast("int").alias("term_id"), "n")
+    return docs, terms
+
+
+def to_columns(state: DataFrame, key: str, k: int) -> DataFrame:
+    """A state with ``n`` as k columns ``n0..n{k-1}``."""
+    return state.select(key, *[F.col("n")[t].alias(f"n{t}") for t in range(k)])
+
+
+def to_cells(state: DataFrame, key: str, k: int) -> DataFrame:
+    """A state with columns ``n0..n{k-1}`` as one array column ``n``."""
+    return state.select(key, _cells([F.col(c) for c in _names("n", k)]).alias("n"))
+
+
+def accumulate(resp: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Document and term states (columns ``n0..``) from responsibilities ``g0..``."""
+    weighted = resp.select("doc_id", "term_id",
+                           _cells([F.col("cnt") * F.col(f"g{t}") for t in range(k)]).alias("c"))
+    docs, terms = split_cells(accumulate_cells(weighted, k))
+    return to_columns(docs, "doc_id", k), to_columns(terms, "term_id", k)
 
 
 def em_update(counts: DataFrame, docs: DataFrame, terms: DataFrame,
               params: EMParams) -> tuple[DataFrame, DataFrame]:
-    """Apply one EM update to a state; returns the new ``(docs, terms)`` (lazy)."""
-    return accumulate(responsibilities(counts, docs, terms, params), params.k)
+    """Apply one EM update to states in column form; returns the new ones (lazy)."""
+    k = params.k
+    both = update_cells(counts, to_cells(docs, "doc_id", k), to_cells(terms, "term_id", k),
+                        params)
+    docs, terms = split_cells(both)
+    return to_columns(docs, "doc_id", k), to_columns(terms, "term_id", k)
 
 
 class EMState:
     """The saved states of one fit: ``<dir>/params`` and ``<dir>/update-NNNNN``.
 
     An update is one Parquet table partitioned by ``kind`` (``doc`` or
-    ``term``) holding ``id, n0..n{k-1}``, written by a single job. It counts
-    as complete once Spark's commit marker ``_SUCCESS`` exists, which the
-    commit protocol writes only after every file of the job is in place.
+    ``term``) holding ``id`` and ``n`` (k cells), written by a single job.
+    It counts as complete once Spark's commit marker ``_SUCCESS`` exists,
+    which the commit protocol writes only after every file of the job is in
+    place.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -190,30 +246,36 @@ class EMState:
             raise FileNotFoundError(f"no EM fit parameters under {self.path}")
         return EMParams.from_json(self.spark.read.json(f"{self.path}/params").first()[0])
 
+    def write_cells(self, i: int, both: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write update ``i`` from a ``kind, id, n`` table; return it read back."""
+        both.write.mode("overwrite").partitionBy("kind").parquet(self._update_dir(i))
+        return self.read_cells(i)
+
     def write(self, i: int, docs: DataFrame, terms: DataFrame,
               k: int) -> tuple[DataFrame, DataFrame]:
-        """Write update ``i`` and return its states read back from storage."""
-        cols = _names("n", k)
-        both = (docs.select(F.lit("doc").alias("kind"), F.col("doc_id").cast("long")
-                            .alias("id"), *cols)
-                .unionByName(terms.select(F.lit("term").alias("kind"),
-                                          F.col("term_id").cast("long").alias("id"), *cols)))
-        both.write.mode("overwrite").partitionBy("kind").parquet(self._update_dir(i))
+        """Write update ``i`` from states in column form; return them read back."""
+        both = (to_cells(docs, "doc_id", k).select(F.lit("doc").alias("kind"),
+                                                   F.col("doc_id").cast("long").alias("id"), "n")
+                .unionByName(to_cells(terms, "term_id", k).select(
+                    F.lit("term").alias("kind"), F.col("term_id").cast("long").alias("id"), "n")))
+        self.write_cells(i, both)
         return self.read(i, k)
 
     def is_complete(self, i: int) -> bool:
         return path_exists(self.spark, f"{self._update_dir(i)}/_SUCCESS")
 
-    def read(self, i: int, k: int) -> tuple[DataFrame, DataFrame]:
+    def read_cells(self, i: int) -> tuple[DataFrame, DataFrame]:
+        """``(docs, terms)`` of update ``i`` with ``n`` as k cells."""
         if not self.is_complete(i):
             raise ValueError(f"update {i} under {self.path} is not complete")
-        schema = "id long, " + ", ".join(f"{c} double" for c in _names("n", k)) + ", kind string"
-        table = self.spark.read.schema(schema).parquet(self._update_dir(i))
-        cols = _names("n", k)
-        docs = table.where(F.col("kind") == "doc").select(F.col("id").alias("doc_id"), *cols)
-        terms = table.where(F.col("kind") == "term").select(
-            F.col("id").cast("int").alias("term_id"), *cols)
-        return docs, terms
+        table = self.spark.read.schema("id long, n array<double>, kind string").parquet(
+            self._update_dir(i))
+        return split_cells(table)
+
+    def read(self, i: int, k: int) -> tuple[DataFrame, DataFrame]:
+        """``(docs, terms)`` of update ``i`` with columns ``n0..n{k-1}``."""
+        docs, terms = self.read_cells(i)
+        return to_columns(docs, "doc_id", k), to_columns(terms, "term_id", k)
 
     def last_complete(self) -> int | None:
         done = [int(n.split("-")[1]) for n in list_names(self.spark, self.path)
@@ -280,11 +342,11 @@ class EMModel:
                        terms=spark.read.parquet(f"{base}/terms"))
 
 
-def _run(counts: DataFrame, state: EMState, params: EMParams, first: int, last: int,
-         docs: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _run(counts: DataFrame, state: EMState, params: EMParams, first: int,
+         last: int) -> None:
+    docs, terms = state.read_cells(first - 1)
     for i in range(first, last + 1):
-        docs, terms = state.write(i, *em_update(counts, docs, terms, params), params.k)
-    return docs, terms
+        docs, terms = state.write_cells(i, update_cells(counts, docs, terms, params))
 
 
 def lda_em(counts: DataFrame, vocab: DataFrame, k: int = 3, max_iter: int = 10,
@@ -304,10 +366,11 @@ def lda_em(counts: DataFrame, vocab: DataFrame, k: int = 3, max_iter: int = 10,
     state = EMState(spark, state_dir or fresh_dir(spark, "em-state"))
     state.write_params(params)
     prepared = prepare_counts(counts)
-    docs, terms = state.write(0, *accumulate(
-        start_responsibilities(prepared, params.k, params.seed), params.k), params.k)
+    state.write_cells(0, accumulate_cells(start_weights(prepared, params.k, params.seed),
+                                          params.k))
     last = params.max_iter if stop_after is None else min(stop_after, params.max_iter)
-    docs, terms = _run(prepared, state, params, 1, last, docs, terms)
+    _run(prepared, state, params, 1, last)
+    docs, terms = state.read(last, params.k)
     return EMModel(params=params, vocab=vocab, docs=docs, terms=terms)
 
 
@@ -324,7 +387,9 @@ def resume_em(counts: DataFrame, vocab: DataFrame, state_dir: str,
     start = state.last_complete() if from_update is None else from_update
     if start is None:
         raise ValueError(f"no complete update under {state_dir}")
-    docs, terms = state.read(start, params.k)
+    if not state.is_complete(start):
+        raise ValueError(f"update {start} under {state_dir} is not complete")
     prepared = prepare_counts(counts)
-    docs, terms = _run(prepared, state, params, start + 1, params.max_iter, docs, terms)
+    _run(prepared, state, params, start + 1, params.max_iter)
+    docs, terms = state.read(params.max_iter, params.k)
     return EMModel(params=params, vocab=vocab, docs=docs, terms=terms)

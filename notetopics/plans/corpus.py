@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import MIN_TOKEN_LENGTH, clean_tokens
 from ..operators import vectors, vocabulary
-from ..session import checkpoint_partitioned
+from ..session import as_column, checkpoint_partitioned
 from ..sources.notes import distinct_notes
 from ..sources.stopwords import collect_stopwords, parse_stopword_lines
 from ..sources.tables import read_table
@@ -63,7 +63,7 @@ def bag_of_words(docs: DataFrame, stopwords: list[str], doc_col: str = "doc_id",
     counts), keeping the documents' partitioning, so counting per document
     needs no further shuffle.
     """
-    tokens = checkpoint_partitioned(docs.select(F.col(doc_col).alias("doc_id"), *keep,
+    tokens = checkpoint_partitioned(docs.select(as_column(docs, doc_col, "doc_id"), *keep,
                                     clean_tokens(F.col(text_col), stopwords, min_len)
                                     .alias("tokens")))
     frequencies = vocabulary.term_frequencies(tokens)

@@ -66,18 +66,45 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def as_column(df: DataFrame, source: str, name: str, type_name: str | None = None):
+    """Column ``source`` of ``df`` as ``name`` of type ``type_name``.
+
+    Adds a cast or an alias only where it changes something, so a column
+    already right passes through as itself.
+    """
+    from pyspark.sql import functions as F
+
+    col = F.col(source)
+    if type_name is not None and df.schema[source].dataType.simpleString() != type_name:
+        col = col.cast(type_name)
+    elif source == name:
+        return col
+    return col.alias(name)
+
+
 def checkpoint_partitioned(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but the result keeps its hash partitioning.
 
     Spark records a checkpoint's partitioning only from a non-adaptive plan,
     so adaptive execution is switched off for this one action. Later joins
     and aggregations on the same key then need no shuffle of this table.
+
+    Columns are checkpointed under fresh names and renamed back above the
+    checkpoint: the optimizer may drop an alias of a column to its own name
+    somewhere upstream, and the recorded partitioning would then name a
+    column the checkpoint does not output. Fresh names are never dropped,
+    and the renaming on top carries the partitioning through.
     """
+    from pyspark.sql import functions as F
+
     spark = df.sparkSession
+    names = df.columns
+    staged = df.select(*[F.col(f"`{c}`").alias(f"_p{i}") for i, c in enumerate(names)])
     key = "spark.sql.adaptive.enabled"
     previous = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        return checkpoint(df)
+        saved = checkpoint(staged)
     finally:
         spark.conf.set(key, previous)
+    return saved.select(*[F.col(f"_p{i}").alias(c) for i, c in enumerate(names)])
