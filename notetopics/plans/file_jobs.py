@@ -13,6 +13,19 @@ from ..sources.stopwords import parse_stopword_lines
 from ..sources.tables import read_table
 from .corpus import NOTE_EXPORTS, STOPWORDS
 
+# DuckDB SQL for the stop words: the first CSV field of each line (a quoted
+# field loses its quotes and "" becomes "), lower-cased, without empties.
+STOPWORDS_SQL = r"""
+SELECT DISTINCT word FROM (
+  SELECT lower(CASE
+           WHEN regexp_matches(line, '^"((?:[^"]|"")*)"')
+             THEN replace(regexp_extract(line, '^"((?:[^"]|"")*)"', 1), '""', '"')
+           WHEN line LIKE '"%' THEN substr(line, 2)
+           ELSE split_part(line, ',', 1) END) AS word
+  FROM stopword_lines)
+WHERE word <> ''
+"""
+
 
 def export_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files, one row per file (``file_name, body``)."""

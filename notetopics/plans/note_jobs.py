@@ -68,6 +68,123 @@ SELECT (SELECT count(*) FROM noteevents) AS n_rows,
 """
 
 
+# The cleaning steps in DuckDB SQL. Spark lower-cases with full Unicode
+# rules, which DuckDB's lower() lacks in two places: a dotted capital I
+# becomes i and a combining dot above, and a capital sigma that ends a word
+# after a letter becomes the final sigma. Both are spelled out before
+# lower(). Stop words are the first CSV field of each line, lower-cased.
+_CLEANING_CTES = r"""
+notes AS (SELECT DISTINCT row_id, text FROM noteevents),
+tokens AS (
+  SELECT row_id,
+         coalesce(regexp_extract_all(
+                    lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)),
+                                         '(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g')),
+                    '\p{L}+'), []::VARCHAR[]) AS all_tokens
+  FROM notes),
+stopwords AS (
+  SELECT DISTINCT lower(CASE
+           WHEN regexp_matches(line, '^"((?:[^"]|"")*)"')
+             THEN replace(regexp_extract(line, '^"((?:[^"]|"")*)"', 1), '""', '"')
+           WHEN line LIKE '"%' THEN substr(line, 2)
+           ELSE split_part(line, ',', 1) END) AS word
+  FROM stopword_lines),
+stopword_list AS (SELECT coalesce(list(word), []::VARCHAR[]) AS words
+                  FROM stopwords WHERE word <> ''),
+cleaned AS (
+  SELECT row_id, all_tokens,
+         list_filter(all_tokens, lambda t: length(t) >= 5) AS long_tokens,
+         list_filter(all_tokens, lambda t: NOT list_contains(words, t)) AS kept_tokens,
+         list_filter(all_tokens, lambda t: length(t) >= 5
+                                           AND NOT list_contains(words, t)) AS tokens
+  FROM tokens CROSS JOIN stopword_list),
+occurrences AS (
+  SELECT row_id, unnest(tokens) AS term, generate_subscripts(tokens, 1) - 1 AS pos
+  FROM cleaned),
+frequencies AS (SELECT term, count(*) AS term_count FROM occurrences GROUP BY term),
+vocabulary AS (
+  SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY term_count DESC, term) - 1 AS INTEGER) AS term_id,
+           term, term_count
+    FROM frequencies)
+  WHERE term_id < 10000),
+counts AS (
+  SELECT o.row_id AS doc_id, v.term_id, count(*) AS cnt
+  FROM occurrences o JOIN vocabulary v USING (term)
+  GROUP BY o.row_id, v.term_id)
+"""
+
+TOKENS_SQL = "WITH" + _CLEANING_CTES + "SELECT row_id, all_tokens AS tokens FROM cleaned"
+
+LONG_TOKENS_SQL = "WITH" + _CLEANING_CTES + "SELECT row_id, long_tokens AS tokens FROM cleaned"
+
+TOKENS_WITHOUT_STOPWORDS_SQL = ("WITH" + _CLEANING_CTES
+                                + "SELECT row_id, kept_tokens AS tokens FROM cleaned")
+
+CLEAN_TOKENS_SQL = "WITH" + _CLEANING_CTES + "SELECT row_id, tokens FROM cleaned"
+
+STOPWORD_HITS_SQL = "WITH" + _CLEANING_CTES + r"""
+SELECT s.word, count(*) AS hits
+FROM (SELECT unnest(long_tokens) AS word FROM cleaned) c
+JOIN stopwords s USING (word)
+GROUP BY s.word
+"""
+
+TERM_FREQUENCIES_SQL = "WITH" + _CLEANING_CTES + "SELECT term, term_count FROM frequencies"
+
+VOCABULARY_SQL = "WITH" + _CLEANING_CTES + "SELECT term_id, term, term_count FROM vocabulary"
+
+VOCABULARY_CUTOFF_TIES_SQL = "WITH" + _CLEANING_CTES + r"""
+SELECT f.term, f.term_count, v.term IS NOT NULL AS in_vocabulary
+FROM frequencies f LEFT JOIN vocabulary v USING (term)
+WHERE (SELECT count(*) FROM frequencies) > (SELECT count(*) FROM vocabulary)
+  AND f.term_count = (SELECT term_count FROM vocabulary ORDER BY term_id DESC LIMIT 1)
+"""
+
+TERM_IDS_SQL = "WITH" + _CLEANING_CTES + r"""
+SELECT o.row_id AS doc_id, CAST(o.pos AS INTEGER) AS pos, v.term_id
+FROM occurrences o JOIN vocabulary v USING (term)
+"""
+
+COUNT_VECTORS_SQL = "WITH" + _CLEANING_CTES + "SELECT doc_id, term_id, cnt FROM counts"
+
+DECODED_COUNTS_SQL = "WITH" + _CLEANING_CTES + r"""
+SELECT c.doc_id, v.term, c.cnt FROM counts c JOIN vocabulary v USING (term_id)
+"""
+
+_NOTE_LENGTHS_CTE = r""",
+lengths AS (
+  SELECT c.row_id, CAST(len(c.tokens) AS BIGINT) AS n_tokens,
+         CAST(coalesce(sum(k.cnt), 0) AS BIGINT) AS n_vocab_tokens,
+         n.text IS NULL AS null_text
+  FROM cleaned c JOIN notes n USING (row_id)
+  LEFT JOIN counts k ON k.doc_id = c.row_id
+  GROUP BY c.row_id, c.tokens, n.text)
+"""
+
+TOKEN_LENGTHS_SQL = ("WITH" + _CLEANING_CTES + _NOTE_LENGTHS_CTE
+                     + "SELECT row_id, n_tokens, n_vocab_tokens FROM lengths")
+
+NOTES_WITHOUT_TERMS_SQL = "WITH" + _CLEANING_CTES + _NOTE_LENGTHS_CTE + r"""
+SELECT row_id,
+       CASE WHEN null_text THEN 'null_text'
+            WHEN n_tokens = 0 THEN 'no_tokens'
+            ELSE 'out_of_vocabulary' END AS reason
+FROM lengths WHERE n_vocab_tokens = 0
+"""
+
+CORPUS_STATISTICS_SQL = "WITH" + _CLEANING_CTES + _NOTE_LENGTHS_CTE + r"""
+SELECT count(*) AS n_docs,
+       CAST(count(*) FILTER (WHERE null_text) AS BIGINT) AS n_null_text,
+       CAST(sum(n_tokens) AS BIGINT) AS n_tokens,
+       (SELECT count(*) FROM frequencies) AS n_terms,
+       (SELECT count(*) FROM vocabulary) AS vocab_size,
+       CAST(sum(n_vocab_tokens) AS BIGINT) AS n_vocab_tokens,
+       CAST(count(*) FILTER (WHERE n_vocab_tokens = 0) AS BIGINT) AS n_docs_without_terms
+FROM lengths
+"""
+
+
 def distinct_note_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note once, with all of its columns unchanged."""
     return notes(spark, data_dir)
