@@ -16,6 +16,7 @@ from ..operators.report import format_topic_report
 from ..session import checkpoint, fresh_dir, path_exists
 from ..sources import sinks
 from .corpus import BagOfWords, note_bag_of_words, notes
+from .note_jobs import NOTE_CLEANING_CTES
 
 # Settings of the main topic job.
 TOPICS = 3
@@ -24,6 +25,132 @@ SEED = 42
 TERMS_PER_TOPIC = 10
 
 
+def _em_sql_steps(k: int, max_iter: int, seed: int) -> str:
+    """DuckDB CTEs of an EM fit over ``counts``, unrolled one step per update.
+
+    Topic cells are rows ``(id, t, n)``. Step 0 is the md5 start; step i
+    applies the update to the sums of step i - 1. The last step's sums are
+    ``nd``, ``nw`` and ``nt``.
+    """
+    alpha = f"(CAST(50 AS DOUBLE) / {k} + 1)"
+    eta = "CAST(1.1 AS DOUBLE)"
+    steps = [f"""
+topics AS (SELECT CAST(range AS INTEGER) AS t FROM range({k})),
+vocab_size AS (SELECT count(*) AS v FROM vocabulary),
+u0 AS MATERIALIZED (
+  SELECT c.doc_id, c.term_id, p.t, c.cnt,
+         1 + CAST(('0x' || substr(md5('{seed}:' || c.doc_id || ':' || c.term_id || ':' || p.t),
+                                  1, 8)) AS BIGINT) AS u
+  FROM counts c CROSS JOIN topics p)"""]
+    for i in range(max_iter + 1):
+        if i > 0:
+            steps.append(f"""
+u{i} AS MATERIALIZED (
+  SELECT c.doc_id, c.term_id, w.t, c.cnt,
+         (w.n + {eta} - 1) * (d.n + {alpha} - 1) / (s.n + z.v * ({eta} - 1)) AS u
+  FROM counts c
+  JOIN nw{i - 1} w ON w.term_id = c.term_id
+  JOIN nd{i - 1} d ON d.doc_id = c.doc_id AND d.t = w.t
+  JOIN nt{i - 1} s ON s.t = w.t
+  CROSS JOIN vocab_size z)""")
+        steps.append(f"""
+r{i} AS MATERIALIZED (
+  SELECT doc_id, term_id, t, cnt * u / sum(u) OVER (PARTITION BY doc_id, term_id) AS c
+  FROM u{i}),
+nd{i} AS MATERIALIZED (SELECT doc_id, t, sum(c) AS n FROM r{i} GROUP BY doc_id, t),
+nw{i} AS MATERIALIZED (SELECT term_id, t, sum(c) AS n FROM r{i} GROUP BY term_id, t),
+nt{i} AS MATERIALIZED (SELECT t, sum(n) AS n FROM nw{i} GROUP BY t)""")
+    steps.append(f"""
+nd AS (SELECT * FROM nd{max_iter}),
+nw AS (SELECT * FROM nw{max_iter}),
+nt AS (SELECT * FROM nt{max_iter}),
+term_weights AS (
+  SELECT w.term_id, w.t AS topic, w.n / s.n AS weight FROM nw w JOIN nt s USING (t)),
+doc_weights AS (
+  SELECT doc_id, t AS topic, n / sum(n) OVER (PARTITION BY doc_id) AS weight FROM nd)
+""")
+    return "," + ",".join(steps)
+
+
+# DuckDB SQL stating what the EM jobs return: the cleaning and counting of
+# the note jobs, then the fit unrolled into one set of CTEs per update.
+_EM_FIT = "WITH" + NOTE_CLEANING_CTES + _em_sql_steps(TOPICS, UPDATES, SEED)
+
+EM_TERM_WEIGHTS_SQL = _EM_FIT + r"""
+SELECT w.term_id, v.term, w.topic, w.weight FROM term_weights w JOIN vocabulary v USING (term_id)
+"""
+
+EM_ONE_UPDATE_SQL = ("WITH" + NOTE_CLEANING_CTES + _em_sql_steps(TOPICS, 1, SEED)
+                     + "SELECT term_id, topic, weight FROM term_weights")
+
+EM_DOCUMENT_TOPIC_WEIGHTS_SQL = _EM_FIT + "SELECT doc_id, topic, weight FROM doc_weights"
+
+_TOP_TERMS = r""",
+top_terms AS (
+  SELECT * FROM (
+    SELECT w.topic,
+           CAST(row_number() OVER (PARTITION BY w.topic
+                                   ORDER BY round(w.weight, 9) DESC, w.term_id) AS INTEGER)
+             AS rank,
+           w.term_id, v.term, w.weight, v.term_count
+    FROM term_weights w JOIN vocabulary v USING (term_id))
+  WHERE rank <= 10)
+"""
+
+TOP_TERMS_PER_TOPIC_EM_SQL = (_EM_FIT + _TOP_TERMS
+                              + "SELECT topic, rank, term_id, term, weight FROM top_terms")
+
+MANY_TOPICS_TOP_TERMS_SQL = ("WITH" + NOTE_CLEANING_CTES + _em_sql_steps(50, UPDATES, SEED)
+                             + _TOP_TERMS
+                             + "SELECT topic, rank, term_id, term, weight FROM top_terms")
+
+TOPIC_TERMS_WITH_CORPUS_COUNTS_SQL = _EM_FIT + _TOP_TERMS + r"""
+SELECT topic, rank, term, weight, term_count,
+       term_count / (SELECT sum(term_count) FROM vocabulary) AS share
+FROM top_terms
+"""
+
+CATEGORY_TOPIC_PROFILE_SQL = _EM_FIT + r"""
+SELECT lower(regexp_replace(n.category, '^\s+|\s+$', '', 'g')) AS category, w.topic,
+       count(*) AS n_docs, avg(w.weight) AS mean_weight
+FROM doc_weights w JOIN (SELECT DISTINCT row_id, category FROM noteevents) n
+  ON n.row_id = w.doc_id
+GROUP BY 1, 2
+"""
+
+_TOP_TOPICS = r""",
+top_topics AS (
+  SELECT doc_id,
+         CAST(row_number() OVER (PARTITION BY doc_id
+                                 ORDER BY round(weight, 9) DESC, topic) AS INTEGER) AS rank,
+         topic, weight
+  FROM doc_weights)
+"""
+
+TOP_TOPICS_PER_DOCUMENT_SQL = (_EM_FIT + _TOP_TOPICS
+                               + "SELECT doc_id, rank, topic, weight FROM top_topics")
+
+TOP_DOCUMENTS_PER_TOPIC_SQL = _EM_FIT + r"""
+SELECT topic, rank, doc_id, weight FROM (
+  SELECT topic,
+         CAST(row_number() OVER (PARTITION BY topic
+                                 ORDER BY round(weight, 9) DESC, doc_id) AS INTEGER) AS rank,
+         doc_id, weight
+  FROM doc_weights)
+WHERE rank <= 1
+"""
+
+DOMINANT_TOPIC_SIZES_SQL = _EM_FIT + _TOP_TOPICS + r"""
+SELECT p.t AS topic, count(l.doc_id) AS n_docs
+FROM topics p LEFT JOIN (SELECT * FROM top_topics WHERE rank = 1) l ON l.topic = p.t
+GROUP BY p.t
+"""
+
+TOPIC_TOKEN_SHARES_SQL = _EM_FIT + r"""
+SELECT t AS topic, n AS tokens, n / sum(n) OVER () AS share FROM nt
+"""
+
+
 def note_em_model(spark: SparkSession, data_dir: str, k: int = TOPICS,
                   max_iter: int = UPDATES, seed: int = SEED,
                   **fit_options) -> tuple[EMModel, BagOfWords]:

@@ -73,7 +73,7 @@ SELECT (SELECT count(*) FROM noteevents) AS n_rows,
 # becomes i and a combining dot above, and a capital sigma that ends a word
 # after a letter becomes the final sigma. Both are spelled out before
 # lower(). Stop words are the first CSV field of each line, lower-cased.
-_CLEANING_CTES = r"""
+NOTE_CLEANING_CTES = r"""
 notes AS (SELECT DISTINCT row_id, text FROM noteevents),
 tokens AS (
   SELECT row_id,
@@ -114,41 +114,41 @@ counts AS (
   GROUP BY o.row_id, v.term_id)
 """
 
-TOKENS_SQL = "WITH" + _CLEANING_CTES + "SELECT row_id, all_tokens AS tokens FROM cleaned"
+TOKENS_SQL = "WITH" + NOTE_CLEANING_CTES + "SELECT row_id, all_tokens AS tokens FROM cleaned"
 
-LONG_TOKENS_SQL = "WITH" + _CLEANING_CTES + "SELECT row_id, long_tokens AS tokens FROM cleaned"
+LONG_TOKENS_SQL = "WITH" + NOTE_CLEANING_CTES + "SELECT row_id, long_tokens AS tokens FROM cleaned"
 
-TOKENS_WITHOUT_STOPWORDS_SQL = ("WITH" + _CLEANING_CTES
+TOKENS_WITHOUT_STOPWORDS_SQL = ("WITH" + NOTE_CLEANING_CTES
                                 + "SELECT row_id, kept_tokens AS tokens FROM cleaned")
 
-CLEAN_TOKENS_SQL = "WITH" + _CLEANING_CTES + "SELECT row_id, tokens FROM cleaned"
+CLEAN_TOKENS_SQL = "WITH" + NOTE_CLEANING_CTES + "SELECT row_id, tokens FROM cleaned"
 
-STOPWORD_HITS_SQL = "WITH" + _CLEANING_CTES + r"""
+STOPWORD_HITS_SQL = "WITH" + NOTE_CLEANING_CTES + r"""
 SELECT s.word, count(*) AS hits
 FROM (SELECT unnest(long_tokens) AS word FROM cleaned) c
 JOIN stopwords s USING (word)
 GROUP BY s.word
 """
 
-TERM_FREQUENCIES_SQL = "WITH" + _CLEANING_CTES + "SELECT term, term_count FROM frequencies"
+TERM_FREQUENCIES_SQL = "WITH" + NOTE_CLEANING_CTES + "SELECT term, term_count FROM frequencies"
 
-VOCABULARY_SQL = "WITH" + _CLEANING_CTES + "SELECT term_id, term, term_count FROM vocabulary"
+VOCABULARY_SQL = "WITH" + NOTE_CLEANING_CTES + "SELECT term_id, term, term_count FROM vocabulary"
 
-VOCABULARY_CUTOFF_TIES_SQL = "WITH" + _CLEANING_CTES + r"""
+VOCABULARY_CUTOFF_TIES_SQL = "WITH" + NOTE_CLEANING_CTES + r"""
 SELECT f.term, f.term_count, v.term IS NOT NULL AS in_vocabulary
 FROM frequencies f LEFT JOIN vocabulary v USING (term)
 WHERE (SELECT count(*) FROM frequencies) > (SELECT count(*) FROM vocabulary)
   AND f.term_count = (SELECT term_count FROM vocabulary ORDER BY term_id DESC LIMIT 1)
 """
 
-TERM_IDS_SQL = "WITH" + _CLEANING_CTES + r"""
+TERM_IDS_SQL = "WITH" + NOTE_CLEANING_CTES + r"""
 SELECT o.row_id AS doc_id, CAST(o.pos AS INTEGER) AS pos, v.term_id
 FROM occurrences o JOIN vocabulary v USING (term)
 """
 
-COUNT_VECTORS_SQL = "WITH" + _CLEANING_CTES + "SELECT doc_id, term_id, cnt FROM counts"
+COUNT_VECTORS_SQL = "WITH" + NOTE_CLEANING_CTES + "SELECT doc_id, term_id, cnt FROM counts"
 
-DECODED_COUNTS_SQL = "WITH" + _CLEANING_CTES + r"""
+DECODED_COUNTS_SQL = "WITH" + NOTE_CLEANING_CTES + r"""
 SELECT c.doc_id, v.term, c.cnt FROM counts c JOIN vocabulary v USING (term_id)
 """
 
@@ -162,10 +162,10 @@ lengths AS (
   GROUP BY c.row_id, c.tokens, n.text)
 """
 
-TOKEN_LENGTHS_SQL = ("WITH" + _CLEANING_CTES + _NOTE_LENGTHS_CTE
+TOKEN_LENGTHS_SQL = ("WITH" + NOTE_CLEANING_CTES + _NOTE_LENGTHS_CTE
                      + "SELECT row_id, n_tokens, n_vocab_tokens FROM lengths")
 
-NOTES_WITHOUT_TERMS_SQL = "WITH" + _CLEANING_CTES + _NOTE_LENGTHS_CTE + r"""
+NOTES_WITHOUT_TERMS_SQL = "WITH" + NOTE_CLEANING_CTES + _NOTE_LENGTHS_CTE + r"""
 SELECT row_id,
        CASE WHEN null_text THEN 'null_text'
             WHEN n_tokens = 0 THEN 'no_tokens'
@@ -173,7 +173,7 @@ SELECT row_id,
 FROM lengths WHERE n_vocab_tokens = 0
 """
 
-CORPUS_STATISTICS_SQL = "WITH" + _CLEANING_CTES + _NOTE_LENGTHS_CTE + r"""
+CORPUS_STATISTICS_SQL = "WITH" + NOTE_CLEANING_CTES + _NOTE_LENGTHS_CTE + r"""
 SELECT count(*) AS n_docs,
        CAST(count(*) FILTER (WHERE null_text) AS BIGINT) AS n_null_text,
        CAST(sum(n_tokens) AS BIGINT) AS n_tokens,

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from notetopics.plans import file_jobs, note_jobs
+from notetopics.plans import em_jobs, file_jobs, note_jobs
 
 PAIRS = {
     "distinct_notes": (note_jobs.distinct_note_rows, note_jobs.DISTINCT_NOTES_SQL),
@@ -42,6 +42,26 @@ PAIRS = {
     "corpus_statistics": (note_jobs.note_corpus_statistics, note_jobs.CORPUS_STATISTICS_SQL),
 }
 
+# EM fits are slower; they are checked on one folder, the fit itself on two.
+EM_PAIRS = {
+    "lda_em": (em_jobs.em_term_weights, em_jobs.EM_TERM_WEIGHTS_SQL),
+    "lda_em_one_update": (em_jobs.em_one_update, em_jobs.EM_ONE_UPDATE_SQL),
+    "document_topic_weights": (em_jobs.em_document_topic_weights,
+                               em_jobs.EM_DOCUMENT_TOPIC_WEIGHTS_SQL),
+    "top_terms_per_topic": (em_jobs.top_terms_per_topic_em, em_jobs.TOP_TERMS_PER_TOPIC_EM_SQL),
+    "top_topics_per_document": (em_jobs.top_topics_per_document,
+                                em_jobs.TOP_TOPICS_PER_DOCUMENT_SQL),
+    "top_documents_per_topic": (em_jobs.top_documents_per_topic,
+                                em_jobs.TOP_DOCUMENTS_PER_TOPIC_SQL),
+    "dominant_topic_sizes": (em_jobs.dominant_topic_sizes, em_jobs.DOMINANT_TOPIC_SIZES_SQL),
+    "topic_token_shares": (em_jobs.topic_token_shares, em_jobs.TOPIC_TOKEN_SHARES_SQL),
+    "topic_terms_with_corpus_counts": (em_jobs.topic_terms_with_corpus_counts,
+                                       em_jobs.TOPIC_TERMS_WITH_CORPUS_COUNTS_SQL),
+    "category_topic_profile": (em_jobs.category_topic_profile,
+                               em_jobs.CATEGORY_TOPIC_PROFILE_SQL),
+}
+EM_CASES = [(name, "sf0.01") for name in sorted(EM_PAIRS)] + [("lda_em", "odd")]
+
 
 def _norm(v):
     if isinstance(v, float):
@@ -61,13 +81,22 @@ def _sql_rows(sql, data_dir):
                                      key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(PAIRS))
-def test_query_matches_sql(spark, data_root, name, folder):
-    job, sql = PAIRS[name]
-    data_dir = os.path.join(data_root, folder)
+def _check(spark, job, sql, data_dir):
     df = job(spark, data_dir)
     got = sorted((tuple(_norm(r[c]) for c in df.columns) for r in df.collect()), key=repr)
     columns, want = _sql_rows(sql, data_dir)
     assert df.columns == columns
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_query_matches_sql(spark, data_root, name, folder):
+    job, sql = PAIRS[name]
+    _check(spark, job, sql, os.path.join(data_root, folder))
+
+
+@pytest.mark.parametrize("name,folder", EM_CASES)
+def test_em_query_matches_unrolled_sql(spark, data_root, name, folder):
+    job, sql = EM_PAIRS[name]
+    _check(spark, job, sql, os.path.join(data_root, folder))
