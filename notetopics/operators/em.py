@@ -38,8 +38,9 @@ from pyspark.sql import functions as F
 from ..session import (as_column, checkpoint_partitioned, fresh_dir, list_names,
                        path_exists)
 
-# Term states above this many cells are joined by shuffle instead of broadcast.
-MAX_BROADCAST_CELLS = 50_000_000
+# Term states above this many cells (8 bytes each) are joined by shuffle
+# instead of broadcast.
+MAX_BROADCAST_CELLS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -220,6 +221,34 @@ def em_update(counts: DataFrame, docs: DataFrame, terms: DataFrame,
     return to_columns(docs, "doc_id", k), to_columns(terms, "term_id", k)
 
 
+def log_likelihood(counts: DataFrame, docs: DataFrame, terms: DataFrame,
+                   params: EMParams) -> DataFrame:
+    """One row ``n_tokens, log_likelihood``: Σ cnt · log Σ_t θ[d,t] φ[w,t].
+
+    ``docs`` and ``terms`` are states with ``n`` as k cells. The estimates
+    are the MAP ones of the state: φ[w,t] = (N[w,t] + η − 1) / (N[t] + V(η − 1))
+    and θ[d,t] = (N[d,t] + α − 1) / (Σ_t N[d,t] + k(α − 1)). The join has the
+    shape of one E-step: counts meet the shuffled document state and the
+    broadcast term state, and everything sums to one row.
+    """
+    k = params.k
+    doc_side = docs.select("doc_id", F.col("n").alias("d"))
+    term_side = terms.select("term_id", F.col("n").alias("w"))
+    if params.vocab_size * k <= MAX_BROADCAST_CELLS:
+        term_side = F.broadcast(term_side)
+    totals = terms.agg(_cells([F.sum(F.col("n")[t]) for t in range(k)]).alias("s"))
+    joined = (counts.join(doc_side.hint("shuffle_hash"), "doc_id")
+              .join(term_side, "term_id")
+              .crossJoin(F.broadcast(totals)))
+    d, w, s = F.col("d"), F.col("w"), F.col("s")
+    smooth = params.vocab_size * (params.eta - 1.0)
+    doc_total = _total([d[t] for t in range(k)]) + F.lit(k * (params.alpha - 1.0))
+    p = _total([(w[t] + F.lit(params.eta - 1.0)) / (s[t] + F.lit(smooth))
+                * (d[t] + F.lit(params.alpha - 1.0)) for t in range(k)]) / doc_total
+    return joined.agg(F.sum("cnt").cast("long").alias("n_tokens"),
+                      F.sum(F.col("cnt") * F.log(p)).alias("log_likelihood"))
+
+
 class EMState:
     """The saved states of one fit: ``<dir>/params`` and ``<dir>/update-NNNNN``.
 

@@ -7,11 +7,13 @@ unless a job says otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import topics
-from ..operators.em import EMModel, lda_em, resume_em
+from ..operators.em import EMModel, EMState, lda_em, log_likelihood, prepare_counts, resume_em
 from ..operators.report import format_topic_report
 from ..session import checkpoint, fresh_dir, path_exists
 from ..sources import sinks
@@ -151,6 +153,34 @@ SELECT t AS topic, n AS tokens, n / sum(n) OVER () AS share FROM nt
 """
 
 
+def _log_likelihood_sql(k: int, max_iter: int) -> str:
+    """The corpus log-likelihood per token after every step of the unrolled fit."""
+    alpha = f"(CAST(50 AS DOUBLE) / {k} + 1)"
+    eta = "CAST(1.1 AS DOUBLE)"
+    parts = []
+    for i in range(max_iter + 1):
+        parts.append(f"""
+SELECT {i} AS "update", CAST(sum(cnt) AS BIGINT) AS n_tokens,
+       sum(cnt * ln(p)) / sum(cnt) AS log_likelihood_per_token
+FROM (
+  SELECT c.doc_id, c.term_id, c.cnt,
+         sum((w.n + {eta} - 1) / (s.n + z.v * ({eta} - 1))
+             * (d.n + {alpha} - 1) / (dt.n + {k} * ({alpha} - 1))) AS p
+  FROM counts c
+  JOIN nw{i} w ON w.term_id = c.term_id
+  JOIN nd{i} d ON d.doc_id = c.doc_id AND d.t = w.t
+  JOIN nt{i} s ON s.t = w.t
+  JOIN (SELECT doc_id, sum(n) AS n FROM nd{i} GROUP BY doc_id) dt ON dt.doc_id = c.doc_id
+  CROSS JOIN vocab_size z
+  GROUP BY c.doc_id, c.term_id, c.cnt)""")
+    return ("SELECT \"update\", n_tokens, log_likelihood_per_token,\n"
+            "       exp(-log_likelihood_per_token) AS perplexity\nFROM ("
+            + "\nUNION ALL".join(parts) + ")\n")
+
+
+EM_LOG_LIKELIHOOD_SQL = _EM_FIT + _log_likelihood_sql(TOPICS, UPDATES)
+
+
 def note_em_model(spark: SparkSession, data_dir: str, k: int = TOPICS,
                   max_iter: int = UPDATES, seed: int = SEED,
                   **fit_options) -> tuple[EMModel, BagOfWords]:
@@ -245,6 +275,30 @@ def topic_token_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_token_shares(model.topic_tokens())
 
 
+def em_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``update, n_tokens, log_likelihood_per_token, perplexity`` of every update.
+
+    Update 0 is the md5 start, then one row per update of the fit. Each
+    row scores the whole corpus under that update's MAP estimates of θ and
+    φ, read from the saved state, so the curve shows when more updates stop
+    paying off. Perplexity is exp(−log-likelihood per token).
+    """
+    state_dir = fresh_dir(spark, "em-state")
+    model, bow = note_em_model(spark, data_dir, state_dir=state_dir)
+    state = EMState(spark, state_dir)
+    counts = prepare_counts(bow.counts())
+    parts = []
+    for i in range(model.params.max_iter + 1):
+        docs, terms = state.read_cells(i)
+        ll = log_likelihood(counts, docs, terms, model.params)
+        parts.append(ll.select(F.lit(i).alias("update"), "n_tokens",
+                               (F.col("log_likelihood") / F.col("n_tokens"))
+                               .alias("log_likelihood_per_token")))
+    scores = reduce(DataFrame.unionByName, parts)
+    return scores.select("update", "n_tokens", "log_likelihood_per_token",
+                         F.exp(-F.col("log_likelihood_per_token")).alias("perplexity"))
+
+
 def em_resume(spark: SparkSession, data_dir: str, stop_after: int = 4) -> DataFrame:
     """Stop a fit after ``stop_after`` updates, resume it in a new session, finish it.
 

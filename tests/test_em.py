@@ -148,3 +148,32 @@ def test_planted_topics_are_recovered(spark):
     blocks = topics.topic_blocks(top, leads, 10).collect()
     assert sorted(r.block for r in blocks) == [0, 1, 2]
     assert min(r.min_weight for r in blocks) > 0.999
+
+
+def test_log_likelihood_matches_brute_force(spark, small_fit):
+    bow, counts, model = small_fit
+    params = model.params
+    rows = [(r.doc_id, r.term_id, r.cnt) for r in counts.collect()]
+    docs_ids, nd, nw = numpy_em(rows, params.k, params.vocab_size, params.max_iter,
+                                params.seed, params.alpha, params.eta)
+    phi = (nw + params.eta - 1) / (nw.sum(axis=0) + params.vocab_size * (params.eta - 1))
+    theta = (nd + params.alpha - 1) / (nd.sum(axis=1, keepdims=True)
+                                       + params.k * (params.alpha - 1))
+    index = {d: i for i, d in enumerate(docs_ids)}
+    want = sum(c * np.log(theta[index[d]] @ phi[w]) for d, w, c in rows)
+    docs = em.to_cells(model.docs, "doc_id", params.k)
+    terms = em.to_cells(model.terms, "term_id", params.k)
+    got = em.log_likelihood(em.prepare_counts(counts), docs, terms, params).first()
+    assert got.n_tokens == sum(c for _, _, c in rows)
+    assert got.log_likelihood == pytest.approx(want, rel=1e-9)
+
+
+def test_log_likelihood_rises_over_the_fit(spark, data_root):
+    from notetopics.plans import em_jobs
+
+    rows = em_jobs.em_log_likelihood(spark, f"{data_root}/sf0.001").orderBy("update").collect()
+    assert [r.update for r in rows] == list(range(11))
+    assert len({r.n_tokens for r in rows}) == 1
+    assert rows[-1].log_likelihood_per_token > rows[0].log_likelihood_per_token
+    for r in rows:
+        assert r.perplexity == pytest.approx(np.exp(-r.log_likelihood_per_token))

@@ -59,6 +59,7 @@ EM_PAIRS = {
                                        em_jobs.TOPIC_TERMS_WITH_CORPUS_COUNTS_SQL),
     "category_topic_profile": (em_jobs.category_topic_profile,
                                em_jobs.CATEGORY_TOPIC_PROFILE_SQL),
+    "em_log_likelihood": (em_jobs.em_log_likelihood, em_jobs.EM_LOG_LIKELIHOOD_SQL),
 }
 EM_CASES = [(name, "sf0.01") for name in sorted(EM_PAIRS)] + [("lda_em", "odd")]
 
