@@ -98,15 +98,16 @@ def topic_terms_with_corpus_counts(top_terms: DataFrame, vocab: DataFrame) -> Da
         (F.col("term_count") / F.col("_all")).alias("share"))
 
 
-def group_topic_profile(doc_weights: DataFrame, doc_groups: DataFrame, k: int) -> DataFrame:
-    """``group, topic, n_docs, mean_weight``: mean topic mixture per document group.
+def group_topic_profile(doc_weights: DataFrame, doc_groups: DataFrame, k: int,
+                        keys: tuple[str, ...] = ("group",)) -> DataFrame:
+    """``<keys>, topic, n_docs, mean_weight``: mean topic mixture per document group.
 
-    ``doc_groups`` maps ``doc_id`` to ``group``. The average is a plain
-    hash aggregation (partial sums per partition), so a dominant group does
-    not land in one task.
+    ``doc_groups`` maps ``doc_id`` to the group columns ``keys``. The average
+    is a plain hash aggregation (partial sums per partition), so a dominant
+    group does not land in one task.
     """
     joined = doc_weights.join(doc_groups, "doc_id", "inner")
-    return joined.groupBy("group", "topic").agg(
+    return joined.groupBy(*keys, "topic").agg(
         F.count(F.lit(1)).alias("n_docs"), F.avg("weight").alias("mean_weight"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import topics
@@ -152,6 +152,18 @@ TOPIC_TOKEN_SHARES_SQL = _EM_FIT + r"""
 SELECT t AS topic, n AS tokens, n / sum(n) OVER () AS share FROM nt
 """
 
+PATIENT_TOPIC_DRIFT_SQL = _EM_FIT + r"""
+SELECT subject_id, chart_year, topic, n_docs, mean_weight,
+       mean_weight - lag(mean_weight) OVER (PARTITION BY subject_id, topic
+                                            ORDER BY chart_year) AS change
+FROM (
+  SELECT n.subject_id, CAST(year(n.chartdate) AS INTEGER) AS chart_year, w.topic,
+         count(*) AS n_docs, avg(w.weight) AS mean_weight
+  FROM doc_weights w
+  JOIN (SELECT DISTINCT row_id, subject_id, chartdate FROM noteevents) n ON n.row_id = w.doc_id
+  GROUP BY 1, 2, 3)
+"""
+
 
 def _log_likelihood_sql(k: int, max_iter: int) -> str:
     """The corpus log-likelihood per token after every step of the unrolled fit."""
@@ -263,6 +275,30 @@ def category_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("n_docs").cast("long"), "mean_weight")
 
 
+def patient_topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient and chart year, the mean EM topic mixture of their notes.
+
+    ``subject_id, chart_year, topic, n_docs, mean_weight, change``: n_docs
+    counts the patient's notes of that year with a vocabulary term, and
+    ``change`` is the mean weight minus that of the patient's previous
+    year with notes (NULL for the first). The mixture averages are hash
+    aggregations with partial sums, so a patient with a large share of all
+    notes is spread over every task; the window over years then sees at
+    most one row per year.
+    """
+    model, _ = note_em_model(spark, data_dir)
+    groups = notes(spark, data_dir, "subject_id", "chartdate").select(
+        F.col("row_id").alias("doc_id"), "subject_id",
+        F.year("chartdate").alias("chart_year"))
+    profile = topics.group_topic_profile(model.doc_weights(), groups, model.params.k,
+                                         keys=("subject_id", "chart_year"))
+    by_year = Window.partitionBy("subject_id", "topic").orderBy("chart_year")
+    return profile.select(
+        "subject_id", "chart_year", F.col("topic").cast("int"),
+        F.col("n_docs").cast("long"), "mean_weight",
+        (F.col("mean_weight") - F.lag("mean_weight").over(by_year)).alias("change"))
+
+
 def topic_terms_with_corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top terms of each topic with their corpus count and token share."""
     model, bow = note_em_model(spark, data_dir)

@@ -60,6 +60,7 @@ EM_PAIRS = {
     "category_topic_profile": (em_jobs.category_topic_profile,
                                em_jobs.CATEGORY_TOPIC_PROFILE_SQL),
     "em_log_likelihood": (em_jobs.em_log_likelihood, em_jobs.EM_LOG_LIKELIHOOD_SQL),
+    "patient_topic_drift": (em_jobs.patient_topic_drift, em_jobs.PATIENT_TOPIC_DRIFT_SQL),
 }
 EM_CASES = [(name, "sf0.01") for name in sorted(EM_PAIRS)] + [("lda_em", "odd")]
 
