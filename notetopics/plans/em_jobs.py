@@ -27,8 +27,8 @@ SEED = 42
 TERMS_PER_TOPIC = 10
 
 
-def _em_sql_steps(k: int, max_iter: int, seed: int) -> str:
-    """DuckDB CTEs of an EM fit over ``counts``, unrolled one step per update.
+def _em_sql_steps(k: int, max_iter: int, seed: int, counts: str = "counts") -> str:
+    """DuckDB CTEs of an EM fit over the table ``counts``, one step per update.
 
     Topic cells are rows ``(id, t, n)``. Step 0 is the md5 start; step i
     applies the update to the sums of step i - 1. The last step's sums are
@@ -43,14 +43,14 @@ u0 AS MATERIALIZED (
   SELECT c.doc_id, c.term_id, p.t, c.cnt,
          1 + CAST(('0x' || substr(md5('{seed}:' || c.doc_id || ':' || c.term_id || ':' || p.t),
                                   1, 8)) AS BIGINT) AS u
-  FROM counts c CROSS JOIN topics p)"""]
+  FROM {counts} c CROSS JOIN topics p)"""]
     for i in range(max_iter + 1):
         if i > 0:
             steps.append(f"""
 u{i} AS MATERIALIZED (
   SELECT c.doc_id, c.term_id, w.t, c.cnt,
          (w.n + {eta} - 1) * (d.n + {alpha} - 1) / (s.n + z.v * ({eta} - 1)) AS u
-  FROM counts c
+  FROM {counts} c
   JOIN nw{i - 1} w ON w.term_id = c.term_id
   JOIN nd{i - 1} d ON d.doc_id = c.doc_id AND d.t = w.t
   JOIN nt{i - 1} s ON s.t = w.t
@@ -152,6 +152,20 @@ TOPIC_TOKEN_SHARES_SQL = _EM_FIT + r"""
 SELECT t AS topic, n AS tokens, n / sum(n) OVER () AS share FROM nt
 """
 
+# The same fit with patients as documents: note counts summed per patient.
+_PATIENT_COUNTS = r""",
+patient_counts AS (
+  SELECT n.subject_id AS doc_id, c.term_id, sum(c.cnt) AS cnt
+  FROM counts c JOIN (SELECT DISTINCT row_id, subject_id FROM noteevents) n
+    ON n.row_id = c.doc_id
+  GROUP BY n.subject_id, c.term_id)
+"""
+
+NOTES_TO_PATIENT_TOPICS_SQL = ("WITH" + NOTE_CLEANING_CTES + _PATIENT_COUNTS
+                               + _em_sql_steps(TOPICS, UPDATES, SEED, counts="patient_counts")
+                               + _TOP_TOPICS
+                               + "SELECT doc_id, rank, topic, weight FROM top_topics")
+
 PATIENT_TOPIC_DRIFT_SQL = _EM_FIT + r"""
 SELECT subject_id, chart_year, topic, n_docs, mean_weight,
        mean_weight - lag(mean_weight) OVER (PARTITION BY subject_id, topic

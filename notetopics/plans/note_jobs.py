@@ -152,6 +152,22 @@ DECODED_COUNTS_SQL = "WITH" + NOTE_CLEANING_CTES + r"""
 SELECT c.doc_id, v.term, c.cnt FROM counts c JOIN vocabulary v USING (term_id)
 """
 
+SPARSE_VECTORS_SQL = "WITH" + NOTE_CLEANING_CTES + r"""
+SELECT n.row_id AS doc_id, CAST((SELECT count(*) FROM vocabulary) AS INTEGER) AS size,
+       coalesce(list(c.term_id ORDER BY c.term_id) FILTER (WHERE c.term_id IS NOT NULL),
+                []::INTEGER[]) AS indices,
+       coalesce(list(CAST(c.cnt AS DOUBLE) ORDER BY c.term_id)
+                  FILTER (WHERE c.term_id IS NOT NULL), []::DOUBLE[]) AS "values"
+FROM notes n LEFT JOIN counts c ON c.doc_id = n.row_id
+GROUP BY n.row_id
+"""
+
+PATIENT_COUNT_VECTORS_SQL = "WITH" + NOTE_CLEANING_CTES + r"""
+SELECT n.subject_id AS doc_id, c.term_id, CAST(sum(c.cnt) AS BIGINT) AS cnt
+FROM counts c JOIN (SELECT DISTINCT row_id, subject_id FROM noteevents) n ON n.row_id = c.doc_id
+GROUP BY n.subject_id, c.term_id
+"""
+
 _NOTE_LENGTHS_CTE = r""",
 lengths AS (
   SELECT c.row_id, CAST(len(c.tokens) AS BIGINT) AS n_tokens,

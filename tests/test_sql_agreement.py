@@ -40,6 +40,9 @@ PAIRS = {
     "token_lengths": (note_jobs.note_token_lengths, note_jobs.TOKEN_LENGTHS_SQL),
     "notes_without_terms": (note_jobs.notes_without_terms, note_jobs.NOTES_WITHOUT_TERMS_SQL),
     "corpus_statistics": (note_jobs.note_corpus_statistics, note_jobs.CORPUS_STATISTICS_SQL),
+    "sparse_vectors": (note_jobs.note_sparse_vectors, note_jobs.SPARSE_VECTORS_SQL),
+    "patient_count_vectors": (note_jobs.patient_count_vectors,
+                              note_jobs.PATIENT_COUNT_VECTORS_SQL),
 }
 
 # EM fits are slower; they are checked on one folder, the fit itself on two.
@@ -61,6 +64,7 @@ EM_PAIRS = {
                                em_jobs.CATEGORY_TOPIC_PROFILE_SQL),
     "em_log_likelihood": (em_jobs.em_log_likelihood, em_jobs.EM_LOG_LIKELIHOOD_SQL),
     "patient_topic_drift": (em_jobs.patient_topic_drift, em_jobs.PATIENT_TOPIC_DRIFT_SQL),
+    "patient_topics": (em_jobs.notes_to_patient_topics, em_jobs.NOTES_TO_PATIENT_TOPICS_SQL),
 }
 EM_CASES = [(name, "sf0.01") for name in sorted(EM_PAIRS)] + [("lda_em", "odd")]
 
