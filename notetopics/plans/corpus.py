@@ -21,6 +21,31 @@ NOTE_EXPORTS = "note_exports"
 NOTE_CORPUS_LINES = "note_corpus_lines"
 ENTITY_CORPUS_LINES = "entity_corpus_lines"
 
+# DuckDB CTE splitting CSV lines of table ``{table}`` (``line_no, line``) into
+# fields, for SQL that states what the corpus readers return. A field is
+# quoted ("" inside for a quote, nothing after the closing quote), unquoted
+# (not starting with a quote; later quotes are literal) or empty. A line is
+# well formed when it is a comma-separated sequence of such fields.
+CSV_LINE_FIELDS_CTE = r"""
+parsed AS (
+  SELECT line_no, line,
+         regexp_full_match(line, '(?:"(?:[^"]|"")*"|[^,"][^,]*|)(?:,(?:"(?:[^"]|"")*"|[^,"][^,]*|))*')
+           AS well_formed,
+         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"][^,]*|)', 1) AS raw_fields
+  FROM {table}),
+fields AS (
+  SELECT line_no, well_formed,
+         list_transform(raw_fields, lambda f: CASE
+           WHEN f LIKE '"%' THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+           ELSE f END) AS fields
+  FROM parsed),
+records AS (
+  SELECT line_no, fields,
+         CASE WHEN regexp_full_match(fields[1], '[ \t]*[+-]?[0-9]+[ \t]*')
+              THEN TRY_CAST(trim(fields[1], ' \t') AS BIGINT) END AS id
+  FROM fields WHERE well_formed)
+"""
+
 
 def stopword_list(spark: SparkSession, data_dir: str) -> list[str]:
     """The lower-cased, distinct stop words of the folder's stop-word file."""

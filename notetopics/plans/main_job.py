@@ -25,7 +25,8 @@ from ..sources.corpus_files import (classify_entity_lines, drop_malformed,
                                     entity_corpus_quarantine, parse_entity_corpus)
 from ..sources.stopwords import collect_stopwords, parse_stopword_lines
 from ..sources.tables import read_table
-from .corpus import ENTITY_CORPUS_LINES, STOPWORDS, BagOfWords, bag_of_words, stopword_list
+from .corpus import (CSV_LINE_FIELDS_CTE, ENTITY_CORPUS_LINES, STOPWORDS, BagOfWords,
+                     bag_of_words, stopword_list)
 from .em_jobs import SEED, TERMS_PER_TOPIC, TOPICS, UPDATES, em_top_terms, \
     output_row_counts, write_model_outputs
 
@@ -166,6 +167,20 @@ def entity_topics_online(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.top_terms_per_topic(weights, bow.vocab, TERMS_PER_TOPIC)
 
 
+# DuckDB SQL for the patient corpus readers: two-field records, then a
+# numeric id.
+_ENTITY_RECORDS = "WITH" + CSV_LINE_FIELDS_CTE.format(table=ENTITY_CORPUS_LINES)
+
+ENTITY_DROP_MALFORMED_SQL = _ENTITY_RECORDS + r"""
+SELECT line_no, fields[1] AS id, nullif(fields[2], '') AS text
+FROM records WHERE len(fields) = 2
+"""
+
+ENTITY_RECORDS_SQL = _ENTITY_RECORDS + r"""
+SELECT id AS subject_id, nullif(fields[2], '') AS text
+FROM records WHERE len(fields) = 2 AND id IS NOT NULL
+"""
+
 def entity_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_no, id, text`` of the patient-corpus lines with exactly two fields."""
     return drop_malformed(entity_lines(spark, data_dir))

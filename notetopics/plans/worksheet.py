@@ -17,7 +17,8 @@ from ..session import fresh_dir
 from ..sources import sinks
 from ..sources.corpus_files import classify_note_lines, note_corpus_quarantine, parse_doc_ids
 from ..sources.tables import read_table
-from .corpus import NOTE_CORPUS_LINES, BagOfWords, bag_of_words, stopword_list
+from .corpus import (CSV_LINE_FIELDS_CTE, NOTE_CORPUS_LINES, BagOfWords, bag_of_words,
+                     stopword_list)
 from .em_jobs import SEED, TERMS_PER_TOPIC, TOPICS, UPDATES
 
 
@@ -26,6 +27,20 @@ def note_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, NOTE_CORPUS_LINES)
 
 
+# DuckDB SQL for the note corpus readers: fields by position, missing ones
+# NULL, extra ones ignored; a line is kept when its first field is a number.
+_NOTE_RECORDS = "WITH" + CSV_LINE_FIELDS_CTE.format(table=NOTE_CORPUS_LINES)
+
+NOTE_CORPUS_RECORDS_SQL = _NOTE_RECORDS + r"""
+SELECT id AS doc_id,
+       CASE WHEN regexp_full_match(fields[2], '[ \t]*[+-]?[0-9]+[ \t]*')
+            THEN TRY_CAST(trim(fields[2], ' \t') AS BIGINT) END AS subject_id,
+       nullif(fields[3], '') AS text
+FROM records WHERE id IS NOT NULL
+"""
+
+NOTE_LINE_IDS_SQL = _NOTE_RECORDS + "SELECT line_no, id AS doc_id FROM records WHERE id IS NOT NULL"
+
 def note_corpus_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, subject_id, text`` of every kept note-corpus line."""
     parsed = classify_note_lines(note_lines(spark, data_dir))

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from notetopics.plans import em_jobs, file_jobs, note_jobs
+from notetopics.plans import em_jobs, file_jobs, main_job, note_jobs, worksheet
 
 PAIRS = {
     "distinct_notes": (note_jobs.distinct_note_rows, note_jobs.DISTINCT_NOTES_SQL),
@@ -43,6 +43,11 @@ PAIRS = {
     "sparse_vectors": (note_jobs.note_sparse_vectors, note_jobs.SPARSE_VECTORS_SQL),
     "patient_count_vectors": (note_jobs.patient_count_vectors,
                               note_jobs.PATIENT_COUNT_VECTORS_SQL),
+    "entity_drop_malformed": (main_job.entity_drop_malformed,
+                              main_job.ENTITY_DROP_MALFORMED_SQL),
+    "entity_records": (main_job.entity_records, main_job.ENTITY_RECORDS_SQL),
+    "note_corpus_records": (worksheet.note_corpus_records, worksheet.NOTE_CORPUS_RECORDS_SQL),
+    "note_line_ids": (worksheet.note_line_ids, worksheet.NOTE_LINE_IDS_SQL),
 }
 
 # EM fits are slower; they are checked on one folder, the fit itself on two.
