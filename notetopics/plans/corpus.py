@@ -34,7 +34,7 @@ parsed AS (
          regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"][^,]*|)', 1) AS raw_fields
   FROM {table}),
 fields AS (
-  SELECT line_no, well_formed,
+  SELECT line_no, line, well_formed,
          list_transform(raw_fields, lambda f: CASE
            WHEN f LIKE '"%' THEN replace(substr(f, 2, length(f) - 2), '""', '"')
            ELSE f END) AS fields

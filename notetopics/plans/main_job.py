@@ -181,6 +181,33 @@ SELECT id AS subject_id, nullif(fields[2], '') AS text
 FROM records WHERE len(fields) = 2 AND id IS NOT NULL
 """
 
+_ENTITY_LINE_REASONS = r""",
+reasons AS (
+  SELECT f.line_no, f.line,
+         CASE WHEN NOT f.well_formed THEN 'unparsable'
+              WHEN len(f.fields) <> 2 THEN 'field_count'
+              WHEN r.id IS NULL THEN 'bad_id' END AS reason,
+         r.id AS subject_id, nullif(f.fields[2], '') AS text
+  FROM fields f LEFT JOIN records r USING (line_no))
+"""
+
+ENTITY_QUARANTINE_SQL = (_ENTITY_RECORDS + _ENTITY_LINE_REASONS
+                         + "SELECT line_no, line, reason FROM reasons WHERE reason IS NOT NULL")
+
+ENTITY_CORPUS_PROFILE_SQL = _ENTITY_RECORDS + _ENTITY_LINE_REASONS + r""",
+kept AS (SELECT subject_id, text FROM reasons WHERE reason IS NULL)
+SELECT (SELECT count(*) FROM reasons) AS n_lines,
+       (SELECT count(*) FROM kept) AS n_kept,
+       (SELECT count(*) FROM reasons WHERE reason = 'unparsable') AS n_unparsable,
+       (SELECT count(*) FROM reasons WHERE reason = 'field_count') AS n_field_count,
+       (SELECT count(*) FROM reasons WHERE reason = 'bad_id') AS n_bad_id,
+       (SELECT count(DISTINCT subject_id) FROM kept) AS n_documents,
+       (SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT)
+          FROM (SELECT subject_id, text, count(*) AS n FROM kept GROUP BY subject_id, text))
+         AS n_repeated,
+       (SELECT count(*) FROM kept WHERE text IS NULL) AS n_null_text
+"""
+
 def entity_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_no, id, text`` of the patient-corpus lines with exactly two fields."""
     return drop_malformed(entity_lines(spark, data_dir))

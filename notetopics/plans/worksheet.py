@@ -41,6 +41,21 @@ FROM records WHERE id IS NOT NULL
 
 NOTE_LINE_IDS_SQL = _NOTE_RECORDS + "SELECT line_no, id AS doc_id FROM records WHERE id IS NOT NULL"
 
+NOTE_QUARANTINE_SQL = _NOTE_RECORDS + r"""
+SELECT line_no, line, reason FROM (
+  SELECT f.line_no, f.line,
+         CASE WHEN f.line = '' THEN 'blank'
+              WHEN NOT f.well_formed THEN 'unparsable'
+              WHEN r.id IS NULL THEN 'bad_id' END AS reason
+  FROM fields f LEFT JOIN records r USING (line_no))
+WHERE reason IS NOT NULL
+"""
+
+NOTE_MINI_BATCH_FRACTION_SQL = _NOTE_RECORDS + r"""
+SELECT n_docs, 10 AS max_iter, least(1.0, 2.0 / 10 + 1.0 / n_docs) AS fraction
+FROM (SELECT count(*) AS n_docs FROM records WHERE id IS NOT NULL)
+"""
+
 def note_corpus_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, subject_id, text`` of every kept note-corpus line."""
     parsed = classify_note_lines(note_lines(spark, data_dir))

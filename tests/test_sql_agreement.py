@@ -48,6 +48,12 @@ PAIRS = {
     "entity_records": (main_job.entity_records, main_job.ENTITY_RECORDS_SQL),
     "note_corpus_records": (worksheet.note_corpus_records, worksheet.NOTE_CORPUS_RECORDS_SQL),
     "note_line_ids": (worksheet.note_line_ids, worksheet.NOTE_LINE_IDS_SQL),
+    "entity_quarantine": (main_job.entity_quarantine, main_job.ENTITY_QUARANTINE_SQL),
+    "entity_corpus_profile": (main_job.entity_corpus_profile,
+                              main_job.ENTITY_CORPUS_PROFILE_SQL),
+    "note_quarantine": (worksheet.note_quarantine, worksheet.NOTE_QUARANTINE_SQL),
+    "note_mini_batch_fraction": (worksheet.note_mini_batch_fraction,
+                                 worksheet.NOTE_MINI_BATCH_FRACTION_SQL),
 }
 
 # EM fits are slower; they are checked on one folder, the fit itself on two.
