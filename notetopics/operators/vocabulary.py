@@ -28,6 +28,36 @@ def term_frequencies(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame
             .groupBy("term").agg(F.count(F.lit(1)).alias("term_count")))
 
 
+def group_top_terms(tokens: DataFrame, group_col: str, n: int,
+                    tokens_col: str = "tokens") -> DataFrame:
+    """``group, rank, term, term_count, corpus_count, share`` for every group.
+
+    The n most frequent terms of each group (by count, then term), with the
+    term's count over all groups and the share of it this group holds. A
+    term with a share near 1 is one the group alone brings into the corpus.
+
+    Counting is one hash aggregation by (group, term) with a map-side
+    partial step, so a group holding a third of all tokens is still spread
+    over every task. The corpus count is a window over the at most one row
+    per group of each term. The per-group ranking is a row-number limit,
+    which Spark runs as a partial top-n in every partition before the
+    shuffle, so each partition sends at most n rows per group.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    counts = (tokens.select(F.col(group_col).alias("group"), F.explode(tokens_col).alias("term"))
+              .groupBy("group", "term").agg(F.count(F.lit(1)).alias("term_count")))
+    with_total = counts.select(
+        "group", "term", "term_count",
+        F.sum("term_count").over(Window.partitionBy("term")).alias("corpus_count"))
+    by_count = Window.partitionBy("group").orderBy(F.col("term_count").desc(), F.col("term").asc())
+    ranked = with_total.select("*", F.row_number().over(by_count).alias("rank"))
+    return ranked.where(F.col("rank") <= n).select(
+        "group", F.col("rank").cast("int").alias("rank"), "term", "term_count",
+        F.col("corpus_count").cast("long").alias("corpus_count"),
+        (F.col("term_count") / F.col("corpus_count")).alias("share"))
+
+
 def _ranked(frequencies: DataFrame) -> list:
     return [F.col("term_count").desc(), F.col("term").asc()]
 

@@ -189,6 +189,26 @@ SELECT row_id,
 FROM lengths WHERE n_vocab_tokens = 0
 """
 
+# Terms listed per note category in the category vocabulary.
+TERMS_PER_CATEGORY = 20
+
+CATEGORY_VOCABULARY_SQL = "WITH" + NOTE_CLEANING_CTES + r""",
+categories AS (
+  SELECT DISTINCT row_id, lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS category
+  FROM noteevents),
+pairs AS (
+  SELECT c.category, o.term, count(*) AS term_count
+  FROM occurrences o JOIN categories c USING (row_id)
+  GROUP BY c.category, o.term),
+ranked AS (
+  SELECT category, term, term_count,
+         sum(term_count) OVER (PARTITION BY term) AS corpus_count,
+         row_number() OVER (PARTITION BY category ORDER BY term_count DESC, term) AS rank
+  FROM pairs)
+SELECT category, CAST(rank AS INTEGER) AS rank, term, term_count,
+       CAST(corpus_count AS BIGINT) AS corpus_count, term_count / corpus_count AS share
+FROM ranked WHERE rank <= """ + str(TERMS_PER_CATEGORY) + "\n"
+
 CORPUS_STATISTICS_SQL = "WITH" + NOTE_CLEANING_CTES + _NOTE_LENGTHS_CTE + r"""
 SELECT count(*) AS n_docs,
        CAST(count(*) FILTER (WHERE null_text) AS BIGINT) AS n_null_text,
@@ -343,6 +363,24 @@ def note_corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
           ("n_vocab_tokens", "n_docs_without_terms")])
 
 
+def category_vocabulary(spark: SparkSession, data_dir: str,
+                        n: int = TERMS_PER_CATEGORY) -> DataFrame:
+    """The most frequent cleaned terms of each note category, with their share.
+
+    ``category, rank, term, term_count, corpus_count, share``: categories are
+    trimmed and lower-cased, terms are cleaned as for the shared vocabulary,
+    and ``share`` is the category's part of the term's count over all notes.
+    It shows terms a single category dominates before they enter the shared
+    vocabulary and so the topics.
+    """
+    words = stopword_list(spark, data_dir)
+    tokens = notes(spark, data_dir, "text", "category").select(
+        F.lower(F.regexp_replace("category", r"^\s+|\s+$", "")).alias("category"),
+        T.clean_tokens("text", words).alias("tokens"))
+    return vocabulary.group_top_terms(tokens, "category", n).withColumnRenamed(
+        "group", "category")
+
+
 def approx_note_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n_terms_est``: a one-pass estimate of the distinct cleaned terms."""
     words = stopword_list(spark, data_dir)

@@ -40,6 +40,7 @@ PAIRS = {
     "token_lengths": (note_jobs.note_token_lengths, note_jobs.TOKEN_LENGTHS_SQL),
     "notes_without_terms": (note_jobs.notes_without_terms, note_jobs.NOTES_WITHOUT_TERMS_SQL),
     "corpus_statistics": (note_jobs.note_corpus_statistics, note_jobs.CORPUS_STATISTICS_SQL),
+    "category_vocabulary": (note_jobs.category_vocabulary, note_jobs.CATEGORY_VOCABULARY_SQL),
     "sparse_vectors": (note_jobs.note_sparse_vectors, note_jobs.SPARSE_VECTORS_SQL),
     "patient_count_vectors": (note_jobs.patient_count_vectors,
                               note_jobs.PATIENT_COUNT_VECTORS_SQL),
