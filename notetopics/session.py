@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder that holds intermediate tables and checkpoints.
 
-    It comes from the running session (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``). Only a local-mode session without
-    one gets a fresh temporary folder, since on a cluster a machine-local
-    folder would not survive the loss of that machine.
+    It is the running session's ``spark.checkpoint.dir`` (or what
+    ``SparkContext.setCheckpointDir`` was given). A session without one uses a
+    folder under ``spark.sql.warehouse.dir``, which all executors share too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,10 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="notetopics-checkpoints-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -36,6 +32,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    Like a checkpoint this cuts the lineage and survives lost executors, but
+    later reads take only the columns they need.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
