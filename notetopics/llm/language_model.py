@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from notetopics.session import stored
 from notetopics.sources.tables import read_table
 
-DEPTH = 3
+DEPTH = 5
 #: A byte that UTF-8 never uses ends every text and fills the context before it.
 END = 0xFF
 #: Share of the training bytes that a context needs for a node of its own.
-NODE_SHARE = 1e-4
+NODE_SHARE = 2e-5
 #: Share of the training tokens from which on a word's count goes to every task.
 WORD_SHARE = 1e-6
 CHUNK = 4 << 20
@@ -63,9 +63,9 @@ def _chunks(batches):
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct byte sequences of a context and its next byte, with counts."""
     data, starts = _buffer(texts)
-    code = np.zeros(len(data) - DEPTH, dtype=np.uint32)
+    code = np.zeros(len(data) - DEPTH, dtype=np.uint64)
     for i in range(DEPTH + 1):
-        code = (code << np.uint32(8)) | data[i:len(data) - DEPTH + i]
+        code = (code << np.uint64(8)) | data[i:len(data) - DEPTH + i]
     real = np.ones(len(code), dtype=bool)
     ends = starts - DEPTH + np.array([len(t) for t in texts])
     for i in range(1, DEPTH):  # only the first end byte after a text is predicted
@@ -75,7 +75,7 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches):
     """Counts of words and of byte sequences in the texts of a task."""
-    words, grams = Counter(), (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+    words, grams = Counter(), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     for rows in _chunks(batches):
         texts = [text_words(text) for _, text in rows]
         for w in texts:
