@@ -1,4 +1,4 @@
-"""Connected components of a link table, by Spark joins."""
+"""Helpers for joins: connected components, and broadcasts behind a size check."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from notetopics.session import stored
 
 
+#: Ids that are sent to every task at most, about 30 MB; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def sized_broadcast(ids: DataFrame) -> DataFrame:
+    """``ids``, a stored table of one number a row, marked for broadcast if it is small."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component: the smallest node each node reaches over ``links`` (a, b).
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from notetopics.llm.components import components
+from notetopics.llm.components import components, sized_broadcast
 from notetopics.session import stored
 from notetopics.sources.tables import read_table
 
@@ -240,14 +240,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     whole = shared.where("kind = 1").select("sign", F.col("node").alias("a"))
     links = stored(whole.join(shared.where("kind = 2").select("sign", F.col("node").alias("b")), "sign")
                    .select("a", "b").distinct(), "deletions")
-    needed = members.select(F.col("node").alias("doc_id")).distinct()
+    needed = stored(members.select(F.col("node").alias("doc_id")).distinct(), "needed")
 
     @F.pandas_udf("binary")
     def items(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingle_set(t, n).tobytes())
 
     sets = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                  .join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                  .join(sized_broadcast(needed), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .select(F.col("doc_id").alias("node"), items("text").alias("items")), "items")
     labels = _linked(members, sets, links, percent)
     named = nodes.join(labels, "node", "left").select(
