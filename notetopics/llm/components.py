@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from notetopics.session import stored
 
 
-#: Ids that are sent to every task at most, about 30 MB; more are joined by a shuffle.
+#: Numbers that are sent to every task at most, about 30 MB; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 
-def sized_broadcast(ids: DataFrame) -> DataFrame:
-    """``ids``, a stored table of one number a row, marked for broadcast if it is small."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def sized_broadcast(keys: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
+    """``keys``, a stored table of narrow rows, marked for broadcast if it has few."""
+    return F.broadcast(keys) if keys.count() <= most else keys
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 The universe of hashed n-grams is cut into segments, more of them the larger the
 sets of a size band are. Two similar sets differ in few elements, so by the
 pigeonhole principle they agree on whole segments, and equal segments find the
-candidates. There are a few more segments than the difference could touch: each
-document may leave out as many of its segments, and it leaves out the costly ones
-that many documents share. Small sets differ in one element at most; they find
-each other through their neighbourhood of one deletion. Candidates are verified
-on whole sets.
+candidates. There are some spare segments beyond what the difference could touch, so
+similar sets agree on several. This pays for leaving out the costliest segments,
+those with hardly an element, which many documents share; and a document that
+shares no more segments than there are spare ones has no partner at all. Small sets
+differ in one element at most; they find each other through their neighbourhood of
+one deletion. Candidates are verified on whole sets.
 """
 
 from __future__ import annotations
@@ -25,11 +26,11 @@ from notetopics.llm.components import components, sized_broadcast
 from notetopics.session import stored
 from notetopics.sources.tables import read_table
 
-#: Segments beyond what a difference can touch, so many costly ones can be left out.
-SPARE = 3
-#: Sets that share a segment from which on it counts as costly.
-COSTLY = 40
+#: Spare segments of a band: at least these, or this part of the difference.
+SPARE, SPARE_PART = 3, 8
 BAND_RATIO = 1.25
+#: Sets of either side that are compared in one task at a time, about.
+BLOCK = 2000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,28 +71,31 @@ def bands(percent: int) -> tuple[int, np.ndarray]:
     return small, np.array(ends[1:])
 
 
-def _segments(s: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _segments(s: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of a set's segments in every band it may find a partner in.
 
-    Returns them with how many costly segments may still be left out. Empty
-    segments are the most common ones: they are left out first, and given only
-    by sets that have more of them than may be.
+    Returns them with their band and with room: a similar set has more than that
+    many of them too. Segments with no element or one are left out, unless a
+    set has more of them than there are spare ones.
     """
     small, ends = bands(percent)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(s), dtype=np.uint64)])
     first, last = np.searchsorted(ends, [len(s), len(s) * 100 // percent])
-    found, rooms = [], []
+    found, rooms, bands_ = [], [], []
     for band in range(first, last + 1):
-        m = difference(2 * int(ends[band]), percent) + 1 + SPARE
+        most = difference(2 * int(ends[band]), percent)
+        spare = max(SPARE, most // SPARE_PART)
+        m = most + 1 + spare
         edges = (np.arange(1, m, dtype=np.float64) * (2.0**64 / m)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(s, edges), [len(s)]])
-        filled = cuts[1:] > cuts[:-1]
-        room = SPARE - int((~filled).sum())
+        filled = cuts[1:] > cuts[:-1] + 1
+        room = spare - int((~filled).sum())
         names = np.arange(m, dtype=np.uint64) + np.uint64((band + 1) << 32)
         signs = _mixed(total[cuts[1:]] - total[cuts[:-1]] + _mixed(names * MIX))
         found.append(signs[filled] if room >= 0 else signs)
-        rooms.append(np.full(len(found[-1]), room))
-    return np.concatenate(found), np.concatenate(rooms)
+        rooms.append(np.full(len(found[-1]), max(room, 0)))
+        bands_.append(np.full(len(found[-1]), band))
+    return np.concatenate(found), np.concatenate(rooms), np.concatenate(bands_)
 
 
 def document_sets(docs: DataFrame, n: int) -> DataFrame:
@@ -109,7 +113,8 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """sign, same, room and kind: 0 segment, 1 whole small set, 2 small set less one element."""
+    """sign, same, room and kind: 0 and up the band of a segment, -1 a whole small set, -2 one
+    less an element."""
     small, _ = bands(percent)
 
     def build(batches):
@@ -128,10 +133,10 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     near = 100 * (len(s) - 1) >= percent * len(s)  # less one element is similar
                     less = whole - _mixed(s) if near else s[:0]
                     out.append((np.append(whole, less), np.zeros(len(less) + 1, int), same,
-                                np.append(1, np.full(len(less), 2))))
+                                np.append(-1, np.full(len(less), -2))))
                 if len(s) * 100 // percent > small:
-                    signs, room = _segments(s, percent)
-                    out.append((signs, room, same, np.zeros(len(signs), int)))
+                    signs, room, band = _segments(s, percent)
+                    out.append((signs, room, same, band))
                 if sum(len(x[0]) for x in out) > 200_000:
                     yield _signed(out)
                     out = []
@@ -150,30 +155,51 @@ def _signed(out: list[tuple]) -> pa.RecordBatch:
         "kind": pa.array(np.concatenate([x[3] for x in out]).astype(np.int32))})
 
 
-def _cheap(shared: DataFrame) -> DataFrame:
-    """Leaves out each set's costly segments where it has no more of them than it may."""
-    costly = F.col("sharing") > COSTLY
-    counts = shared.groupBy("node", "room").agg(F.sum(costly.cast("int")).alias("_costly"))
-    return (shared.join(counts, ["node", "room"])
-            .where(~costly | (F.col("_costly") > F.col("room"))).select("sign", "node"))
+def _with_partners(shared: DataFrame) -> DataFrame:
+    """The segments of sets that share enough of one band's segments to have a partner."""
+    counts = shared.groupBy("node", "kind").agg(F.count("*").alias("_shared"))
+    return (shared.join(counts, ["node", "kind"]).where(F.col("_shared") > F.col("room"))
+            .select("sign", "node", "kind", "room"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose ``sets`` (node, items) are similar enough."""
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
-
-    size = F.octet_length
-    return (pairs.join(sets.toDF("a", "a_items"), "a").join(sets.toDF("b", "b_items"), "b")
-            .where(100 * F.least(size("a_items"), size("b_items"))
-                   >= percent * F.greatest(size("a_items"), size("b_items")))
-            .where(similar("a_items", "b_items")).select("a", "b"))
+    """Those of ``pairs`` (a, b) whose ``sets`` (node, items) are similar enough.
+
+    Pairs are checked in blocks of sets, so a set that has many partners is sent to
+    their block once and not with every pair.
+    """
+    def check(pairs: pd.DataFrame, sides: pd.DataFrame) -> pd.DataFrame:
+        of = {n: np.frombuffer(x, np.uint64) for n, x in zip(sides["node"], sides["items"], strict=True)}
+        keep = []
+        for a, b in zip(pairs["a"], pairs["b"], strict=True):
+            x, y = of[a], of[b]
+            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+                keep.append(False)
+                continue
+            both = np.concatenate([x, y])
+            both.sort()
+            common = int((both[1:] == both[:-1]).sum())
+            keep.append(100 * common >= percent * (len(x) + len(y) - common))
+        return pairs.loc[keep, ["a", "b"]]
+
+    where = sets.select("node", "block")
+    pairs = (pairs.join(where.toDF("a", "a_block"), "a").join(where.toDF("b", "b_block"), "b"))
+    cell = ["a_block", "b_block"]
+    sides = (pairs.select(*cell, F.col("a").alias("node"))
+             .union(pairs.select(*cell, F.col("b"))).distinct().toDF("_i", "_j", "node")
+             .join(sets.select("node", "items"), "node"))
+    return (pairs.groupBy(*cell).cogroup(sides.groupBy("_i", "_j"))
+            .applyInPandas(check, "a long, b long"))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """node and block: sets that share segments go to one block, unless they are very many."""
+    low = members.withColumn("_low", F.min("node").over(Window.partitionBy("sign")))
+    home = stored(low.groupBy("node").agg(F.min("_low").alias("home")), "homes")
+    size = home.groupBy("home").agg((1 + F.floor(F.count("*") / BLOCK)).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    return home.join(size, "home").select(
+        "node", F.pmod(F.xxhash64("home", part), F.lit(1 + 4 * home.count() // BLOCK)).alias("block"))
 
 
 def _linked(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
@@ -198,10 +224,15 @@ def _linked(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int)
                         F.coalesce(F.sum("n"), F.lit(0))).first()
         if not size[0]:
             return labels
-        last = turn and size[0] <= 4 * size[1] or turn >= 8
+        last = turn and size[0] <= 20 * size[1] or turn >= 5
         if last:
-            x, y = open_.toDF("sign", "a", "ca"), open_.toDF("sign", "b", "cb")
-            pairs = x.join(y, "sign").where("a < b and ca != cb")
+            x, y = (open_.select("sign", "kind", *[F.col(c).alias(f"{side}_{c}") for c in (
+                "node", "component", "room")]) for side in "ab")
+            pairs = (x.join(y, ["sign", "kind"]).where("a_node < b_node")
+                     .where("a_component != b_component")
+                     .groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "kind")
+                     .agg(F.count("*").alias("n"), F.max(F.greatest("a_room", "b_room")).alias("room"))
+                     .where("n > room"))
         else:
             order = Window.partitionBy("sign").orderBy(F.xxhash64("node", F.lit(turn)))
             pivot = (open_.withColumn("_n", F.row_number().over(order)).where("_n = 1")
@@ -233,12 +264,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     nodes = rows.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node")).where(
         "node is not null")
     signs = _signatures(docs, n, percent)
-    shared = (signs.distinct().withColumn("sharing", F.count("*").over(Window.partitionBy("sign")))
-              .where("sharing > 1"))
-    shared = stored(shared.join(nodes, "same").drop("same"), "shared")
-    members = stored(_cheap(shared.where("kind = 0")), "members")
-    whole = shared.where("kind = 1").select("sign", F.col("node").alias("a"))
-    links = stored(whole.join(shared.where("kind = 2").select("sign", F.col("node").alias("b")), "sign")
+    group = Window.partitionBy("sign")
+    shared = signs.withColumn("_one", F.min("same").over(group) == F.max("same").over(group))
+    shared = stored(shared.where("not _one").drop("_one").distinct()
+                    .join(nodes, "same").drop("same"), "shared")
+    members = stored(_with_partners(shared.where("kind >= 0")), "members")
+    whole = shared.where("kind = -1").select("sign", F.col("node").alias("a"))
+    links = stored(whole.join(shared.where("kind = -2").select("sign", F.col("node").alias("b")), "sign")
                    .select("a", "b").distinct(), "deletions")
     needed = stored(members.select(F.col("node").alias("doc_id")).distinct(), "needed")
 
@@ -248,7 +280,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     sets = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                   .join(sized_broadcast(needed), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .select(F.col("doc_id").alias("node"), items("text").alias("items")), "items")
+                  .select(F.col("doc_id").alias("node"), items("text").alias("items"))
+                  .join(stored(_blocks(members), "blocks"), "node"), "items")
     labels = _linked(members, sets, links, percent)
     named = nodes.join(labels, "node", "left").select(
         "same", F.coalesce("component", "node").alias("component_id"))

@@ -119,6 +119,32 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (z - 0.5) * np.log(z) - z + 0.918938533204672742 + 1 / (12 * z) - 1 / (360 * z**3) - low
 
 
+def _mixed_ones(zeros: np.ndarray, ones: np.ndarray, parent: np.ndarray, inner: np.ndarray,
+                levels: list[np.ndarray]) -> np.ndarray:
+    """Probability of a one at every node, mixed over all nodes above it.
+
+    Columns are bits to predict; ``levels`` lists the nodes by depth.
+    """
+    own = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
+           - np.log(np.pi))
+    below, weighted = np.zeros_like(own), own.copy()
+    for at in reversed(levels):
+        split = at[inner[at]]
+        weighted[split] = np.logaddexp(own[split], below[split]) - np.log(2)
+        if parent[at[0]] >= 0:
+            np.add.at(below, parent[at], weighted[at])
+    # the share that a node's own estimate has against those of longer contexts
+    stay = np.where(inner[:, None], np.exp(own - np.log(2) - weighted), 1.0)
+    estimate = (ones + 0.5) / (zeros + ones + 1)
+    mixed, left = np.zeros_like(own), np.ones_like(own)
+    for at in levels:
+        up = parent[at]
+        if up[0] >= 0:
+            mixed[at], left[at] = mixed[up], left[up] * (1 - stay[up])
+        mixed[at] += left[at] * stay[at] * estimate[at]
+    return np.clip(mixed, 1e-12, 1 - 1e-12)
+
+
 class ContextTree:
     """Next-byte log probabilities of every leaf of a weighted context tree.
 
@@ -145,6 +171,7 @@ class ContextTree:
                 counts.append(contexts[c] - sum(contexts[k] for k in kids[c]))
                 parent.append(number[c])
         n = np.array(counts, dtype=float)
+        counts.clear()
         self.child = np.repeat(np.arange(len(n), dtype=np.int32)[:, None], 256, axis=1)
         for c in order:
             if kids[c]:
@@ -152,39 +179,23 @@ class ContextTree:
                 for k in kids[c]:
                     self.child[number[c], k[0]] = number[k]
         depth = np.array([len(c) for c in order] + [len(c) + 1 for c in shared])
-        self.leaf_log10 = self._weigh(n, np.array(parent), depth).astype(np.float32)
+        self.leaf_log10 = self._weigh(n, np.array(parent), depth)
 
     @staticmethod
     def _weigh(n: np.ndarray, parent: np.ndarray, depth: np.ndarray) -> np.ndarray:
         inner = np.zeros(len(n), dtype=bool)
         inner[parent[parent >= 0]] = True
-        out = np.zeros((len(n), 256))
+        levels = [np.nonzero(depth == d)[0] for d in range(depth.max() + 1)]
+        out = np.zeros((len(n), 256), dtype=np.float32)
         for level in range(8):  # the bits of the next byte, highest first
-            bits = n.reshape(len(n), 1 << level, 2, -1).sum(axis=3)
-            zeros, ones = bits[:, :, 0], bits[:, :, 1]
-            own = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
-                   - np.log(np.pi))
-            below, weighted = np.zeros_like(own), own.copy()
-            for d in range(depth.max(), -1, -1):
-                at = depth == d
-                split = at & inner
-                weighted[split] = np.logaddexp(own[split], below[split]) - np.log(2)
-                if d:
-                    np.add.at(below, parent[at], weighted[at])
-            stay = np.where(inner[:, None], np.exp(own - np.log(2) - weighted), 1.0)
-            estimate = (ones + 0.5) / (zeros + ones + 1)
-            mixed, open_share = np.zeros_like(own), np.ones_like(own)
-            for d in range(depth.max() + 1):  # from the root: the share each depth takes
-                at = np.nonzero(depth == d)[0]
-                if d:
-                    up = parent[at]
-                    mixed[at] = mixed[up]
-                    open_share[at] = open_share[up] * (1 - stay_below[up])
-                mixed[at] += open_share[at] * stay[at] * estimate[at]
-                stay_below = stay
-            p = np.clip(mixed, 1e-12, 1 - 1e-12)
-            both = np.log10(np.stack([1 - p, p], axis=2)).reshape(len(n), -1)
-            out += np.repeat(both, 256 >> (level + 1), axis=1)
+            bits = n.reshape(len(n), 1 << level, 2, -1)
+            width = 256 >> level
+            for first in range(0, 1 << level, 16):  # a few of their contexts at a time
+                some = bits[:, first:first + 16].sum(axis=3)
+                p = _mixed_ones(some[:, :, 0], some[:, :, 1], parent, inner, levels)
+                both = np.log10(np.stack([1 - p, p], axis=2)).reshape(len(n), -1)
+                at = first * width
+                out[:, at:at + p.shape[1] * width] += np.repeat(both, width // 2, axis=1)
         return out
 
     def score(self, texts: list[bytes]) -> np.ndarray:

@@ -141,7 +141,7 @@ def _windows(docs: DataFrame, least: int) -> DataFrame:
                 yield _signed(out)
 
     return docs.select(F.col("text").cast("string")).mapInArrow(
-        build, "sign long, same long, at int").distinct()
+        build, "sign long, same long, at int")
 
 
 def _signed(out: list[tuple]) -> pa.RecordBatch:
@@ -193,8 +193,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     least = least_words - GRAM + 1
     texts = stored(_texts(docs).where(F.col("n_grams") >= least), "texts")
     nodes = texts.groupBy("same").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    group = Window.partitionBy("sign")
     shared = (_windows(docs, least)
-              .withColumn("n", F.count("*").over(Window.partitionBy("sign"))).where("n > 1"))
+              .withColumn("_one", F.min("same").over(group) == F.max("same").over(group))
+              .where("not _one").drop("_one").distinct())
     open_ = stored(shared.join(nodes.where("node is not null"), "same")
                    .select("sign", "node", "at"), "windows")
     members = open_.select("sign", "node").distinct()

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notetopics.llm.components import sized_broadcast
 from notetopics.session import fresh_dir, stored
 from notetopics.sources.tables import read_table
 
@@ -47,9 +48,9 @@ def write_archive(pages: DataFrame, path: str) -> None:
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     pages = pages.withColumn("digest", base32_sha1(F.col("html").cast("binary")))
     # only payloads that several pages share are joined, so most pages meet no partner
-    shared = (pages.groupBy("digest").agg(F.min("page_id").alias("first_id"),
-                                          F.count("*").alias("n"))
-              .where("n > 1").select("digest", "first_id"))
+    shared = stored(pages.groupBy("digest").agg(F.min("page_id").alias("first_id"),
+                                                F.count("*").alias("n"))
+                    .where("n > 1").select("digest", "first_id"), "shared-payloads")
     revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     block = F.when(revisit, F.lit(HTTP_HEADER)).otherwise(F.concat(F.lit(HTTP_HEADER), "html"))
 
@@ -69,7 +70,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block)
-    (pages.join(shared, "digest", "left").select(record.alias("value"))
+    (pages.join(sized_broadcast(shared, 200_000), "digest", "left").select(record.alias("value"))
      .write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
@@ -98,7 +99,8 @@ def _reachable(candidates: pd.DataFrame) -> pd.DataFrame:
     owner = np.maximum.accumulate(np.where(reached, np.arange(n), -1))
     candidates["record"] = np.where(owner >= 0, starts[np.maximum(owner, 0)], -1)
     candidates["at"] = starts
-    return candidates[["file", "block", "row", "record", "at"]]
+    candidates["parts"] = candidates.groupby("record")["at"].transform("size")
+    return candidates[["file", "block", "row", "record", "at", "parts"]]
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -113,22 +115,24 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     head = F.substring_index("value", END, 1)
     length = F.regexp_extract(F.concat(F.lit("\r\n"), head), r"(?i)\r\nContent-Length: *(\d+)", 1)
     declared = F.when((length != "") & F.contains("value", F.lit(END)),
-                      F.octet_length(head) + length.cast("long") + 2 * len(END))
+                      F.octet_length(head) + length.try_cast("long") + 2 * len(END))
     fragments = stored(raw.select(
         "*", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"),
         F.coalesce(declared.cast("long"), F.lit(-1).cast("long")).alias("declared")), "fragments")
     chain = (fragments.select("file", "block", "row", "size", "declared").groupBy("file")
-             .applyInPandas(_reachable, "file string, block long, row long, record long, at long")
+             .applyInPandas(_reachable, "file string, block long, row long, record long, at long, "
+                                        "parts int")
              .where("record >= 0"))
     owned = fragments.select("file", "block", "row", "value").join(chain, ["file", "block", "row"])
     # a record is one fragment unless its payload holds the magic line
-    whole = (owned.groupBy("file", "record")
+    single = owned.where("parts = 1").select("file", F.col("record").alias("offset"), "value")
+    whole = (owned.where("parts > 1").groupBy("file", "record")
              .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
              .select("file", F.col("record").alias("offset"),
-                     F.array_join(F.col("parts.value"), MAGIC).alias("value")))
+                     F.array_join(F.col("parts.value"), MAGIC).alias("value")).union(single))
     head = F.substring_index("value", END, 1)
     size = F.regexp_extract(F.concat(F.lit("\r\n"), head),
-                            r"(?i)\r\nContent-Length: *(\d+)", 1).cast("long")
+                            r"(?i)\r\nContent-Length: *(\d+)", 1).try_cast("long")
     body = F.expr(f"substring(CAST(value AS BINARY), octet_length(header) + {len(END) + 1}, size)")
     return (whole.withColumn("header", head).withColumn("size", size.cast("int"))
             .select("file", "offset", "header", body.alias("block"), "size")
@@ -150,13 +154,13 @@ def page_records(records: DataFrame) -> DataFrame:
     kind = field("WARC-Type")
     revisit = kind == "revisit"
     return records.select(
-        field("WARC-Record-ID", r"<urn:page:(-?\d*)>").cast("long").alias("page_id"),
-        F.when(revisit, field("WARC-Payload-Length").cast("long"))
+        field("WARC-Record-ID", r"<urn:page:(-?\d*)>").try_cast("long").alias("page_id"),
+        F.when(revisit, field("WARC-Payload-Length").try_cast("long"))
         .otherwise(F.octet_length(payload).cast("long")).alias("payload_bytes"),
         F.when(revisit, field("WARC-Payload-Digest", r"sha1:(\w+)"))
         .otherwise(base32_sha1(payload)).alias("payload_digest"),
         kind.alias("record_type"),
-        field("WARC-Refers-To", r"<urn:page:(-?\d*)>").cast("long").alias("refers_to"))
+        field("WARC-Refers-To", r"<urn:page:(-?\d*)>").try_cast("long").alias("refers_to"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
