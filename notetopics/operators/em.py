@@ -275,6 +275,17 @@ class EMState:
             raise FileNotFoundError(f"no EM fit parameters under {self.path}")
         return EMParams.from_json(self.spark.read.json(f"{self.path}/params").first()[0])
 
+    def write_input(self, counts: DataFrame, vocab: DataFrame) -> None:
+        """Remember which counts and vocabulary the fit runs on."""
+        self.spark.createDataFrame([input_digest(counts, vocab)], INPUT_DIGEST).coalesce(1) \
+            .write.json(f"{self.path}/input")
+
+    def check_input(self, counts: DataFrame, vocab: DataFrame) -> None:
+        """Refuse counts or a vocabulary other than those of the saved updates."""
+        saved = self.spark.read.schema(INPUT_DIGEST).json(f"{self.path}/input").first()
+        if tuple(saved) != input_digest(counts, vocab):
+            raise ValueError(f"the counts or the vocabulary changed since the fit under {self.path}")
+
     def write_cells(self, i: int, both: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Write update ``i`` from a ``kind, id, n`` table; return it read back."""
         both.write.mode("overwrite").partitionBy("kind").parquet(self._update_dir(i))
@@ -378,6 +389,19 @@ def _run(counts: DataFrame, state: EMState, params: EMParams, first: int,
         docs, terms = state.write_cells(i, update_cells(counts, docs, terms, params))
 
 
+INPUT_DIGEST = "pairs long, pairs_hash long, terms long, terms_hash long"
+
+
+def input_digest(counts: DataFrame, vocab: DataFrame) -> tuple[int, int, int, int]:
+    """Row counts and order-free hashes of the counts and the vocabulary."""
+    def digest(df: DataFrame, columns: list[str]) -> tuple[int, int]:
+        return tuple(df.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64(
+            *[F.col(c).cast("string") for c in columns])), F.lit(0))).first())
+
+    return digest(counts, ["doc_id", "term_id", "cnt"]) + digest(
+        vocab, [c for c in ("term_id", "term") if c in vocab.columns])
+
+
 def lda_em(counts: DataFrame, vocab: DataFrame, k: int = 3, max_iter: int = 10,
            alpha: float | None = None, eta: float | None = None, seed: int = 42,
            state_dir: str | None = None, stop_after: int | None = None,
@@ -387,12 +411,16 @@ def lda_em(counts: DataFrame, vocab: DataFrame, k: int = 3, max_iter: int = 10,
     Runs exactly ``max_iter`` updates from the md5 start (or stops after
     ``stop_after`` updates, leaving a resumable state). Each update's state
     is saved under ``state_dir`` (a fresh folder under the checkpoint
-    directory by default). Documents without terms take no part.
+    directory by default); a folder that already holds a fit is refused.
+    Documents without terms take no part.
     """
     spark = counts.sparkSession
     v = vocab.count() if vocab_size is None else vocab_size
     params = em_params(k, max_iter, v, alpha, eta, seed)
     state = EMState(spark, state_dir or fresh_dir(spark, "em-state"))
+    if path_exists(spark, f"{state.path}/params"):
+        raise ValueError(f"{state.path} already holds a fit: resume it or name another folder")
+    state.write_input(counts, vocab)
     state.write_params(params)
     prepared = prepare_counts(counts)
     state.write_cells(0, accumulate_cells(start_weights(prepared, params.k, params.seed),
@@ -408,7 +436,8 @@ def resume_em(counts: DataFrame, vocab: DataFrame, state_dir: str,
     """Continue a stopped fit from its last complete update to ``max_iter``.
 
     ``from_update`` names the update to continue from; it must be complete.
-    No update is applied twice: the fit continues at the next one.
+    No update is applied twice: the fit continues at the next one. Counts or a
+    vocabulary that changed since the stop are refused.
     """
     spark = counts.sparkSession
     state = EMState(spark, state_dir)
@@ -418,6 +447,7 @@ def resume_em(counts: DataFrame, vocab: DataFrame, state_dir: str,
         raise ValueError(f"no complete update under {state_dir}")
     if not state.is_complete(start):
         raise ValueError(f"update {start} under {state_dir} is not complete")
+    state.check_input(counts, vocab)
     prepared = prepare_counts(counts)
     _run(prepared, state, params, start + 1, params.max_iter)
     docs, terms = state.read(params.max_iter, params.k)

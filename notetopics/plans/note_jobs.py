@@ -455,7 +455,7 @@ def noteevents_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     per_note = distinct.agg(
         F.count(F.lit(1)).alias("n_notes"),
         F.sum(F.col("text").isNull().cast("long")).alias("n_null_text"),
-        F.sum((F.col("text").isNotNull() & F.col("text").rlike(r"^[ \t\r\n]*$"))
+        F.sum((F.col("text").isNotNull() & F.col("text").rlike(r"^[ \t\r\n]*\z"))
               .cast("long")).alias("n_blank_text"),
         F.sum((F.col("iserror") == "1").cast("long")).alias("n_error_flag"),
         F.sum(late.cast("long")).alias("n_late"))

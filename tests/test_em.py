@@ -177,3 +177,16 @@ def test_log_likelihood_rises_over_the_fit(spark, data_root):
     assert rows[-1].log_likelihood_per_token > rows[0].log_likelihood_per_token
     for r in rows:
         assert r.perplexity == pytest.approx(np.exp(-r.log_likelihood_per_token))
+
+
+def test_state_folder_and_input_are_guarded(spark, scratch):
+    counts = spark.createDataFrame([(d, t, 1 + (d + t) % 3) for d in range(6) for t in range(4)],
+                                   "doc_id long, term_id int, cnt long")
+    vocab = spark.createDataFrame([(t, f"term{t}") for t in range(4)], "term_id int, term string")
+    folder = f"{scratch}/fit"
+    em.lda_em(counts, vocab, k=2, max_iter=3, state_dir=folder, stop_after=1)
+    with pytest.raises(ValueError, match="already holds a fit"):
+        em.lda_em(counts, vocab, k=2, max_iter=3, seed=7, state_dir=folder)
+    with pytest.raises(ValueError, match="changed since"):
+        em.resume_em(counts.where("doc_id < 5"), vocab, folder)
+    assert em.resume_em(counts, vocab, folder).docs.count() == 6
