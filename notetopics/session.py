@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Makes Spark delete a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders of the tables that this process has stored.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that holds intermediate tables and checkpoints.
@@ -36,11 +42,32 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
     Like a checkpoint this cuts the lineage and survives lost executors, but
-    later reads take only the columns they need.
+    later reads take only the columns they need. The shuffle files behind it are
+    deleted at once, so a job of many steps needs disk for one of them at a time.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`stored` returned and nothing reads any more.
+
+    Any other DataFrame, also one derived from such a table, is left as it is.
     """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    for table in tables:
+        path = _folders.pop(table, None)
+        if path:
+            fs, folder = _fs_path(table.sparkSession, path)
+            fs.delete(folder, True)
 
 
 def _fs_path(spark: SparkSession, path: str):
