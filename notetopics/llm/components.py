@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notetopics.session import stored
+from notetopics.session import discard, stored
 
 
 #: Numbers that are sent to every task at most, about 30 MB; more are joined by a shuffle.
@@ -29,12 +29,15 @@ def components(links: DataFrame) -> DataFrame:
     labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")),
                     "labels")
     while True:
-        near = (both.join(labels.toDF("other", "seen"), "other").groupBy("node")
-                .agg(F.min("seen").alias("seen")).join(labels, "node")
+        near = (both.join(labels.select(F.col("node").alias("other"), F.col("component").alias("seen")), "other")
+                .groupBy("node").agg(F.min("seen").alias("seen")).join(labels, "node")
                 .select("node", F.col("component").alias("last"),
                         F.least("component", "seen").alias("near")))
-        jumped = stored(near.join(labels.toDF("near", "far"), "near").select(
+        far = labels.select(F.col("node").alias("near"), F.col("component").alias("far"))
+        jumped = stored(near.join(far, "near").select(
             "node", F.least("near", "far").alias("component"), "last"), "labels")
-        labels = jumped.select("node", "component")
+        discard(labels)
+        labels = jumped
         if jumped.where("component < last").isEmpty():
-            return labels
+            discard(both)
+            return jumped.select("node", "component")

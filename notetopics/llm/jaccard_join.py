@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notetopics.llm.components import components, sized_broadcast
-from notetopics.session import stored
+from notetopics.session import discard, stored
 from notetopics.sources.tables import read_table
 
 #: Spare segments of a band: at least these, or this part of the difference.
@@ -244,6 +244,7 @@ def _linked(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int)
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         links = stored(links.union(similar_pairs(pairs, sets, percent)), "similar")
+        discard(open_)
         if last:
             return components(links)
         tried, turn = pairs if tried is None else tried.union(pairs), turn + 1
@@ -282,7 +283,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
                   .join(sized_broadcast(needed), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .select(F.col("doc_id").alias("node"), items("text").alias("items"))
                   .join(stored(_blocks(members), "blocks"), "node"), "items")
+    discard(shared)
     labels = _linked(members, sets, links, percent)
+    discard(members, sets)
     named = nodes.join(labels, "node", "left").select(
         "same", F.coalesce("component", "node").alias("component_id"))
     return rows.join(named, "same", "left").select(
