@@ -31,6 +31,9 @@ SPARE, SPARE_PART = 3, 8
 BAND_RATIO = 1.25
 #: Sets of either side that are compared in one task at a time, about.
 BLOCK = 2000
+#: Bytes of a hash that are sent for comparison. Two different n-grams among a thousand of
+#: either side are taken for equal once in a million comparisons.
+ITEM = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,6 +59,17 @@ def shingle_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(shingle_hashes((text or "").encode().lower().split(), n))
 
 
+def packed_set(s: np.ndarray) -> bytes:
+    """A set for comparison: the upper ``ITEM`` bytes of each hash, in order."""
+    return s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :ITEM].tobytes()
+
+
+def unpacked_set(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // ITEM, 8), np.uint8)
+    out[:, :ITEM] = np.frombuffer(packed, np.uint8).reshape(-1, ITEM)
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
 def difference(sizes: int, percent: int) -> int:
     """Most elements in which two similar sets with ``sizes`` elements in all differ."""
     return (100 - percent) * sizes // (100 + percent)
@@ -163,27 +177,27 @@ def _with_partners(shared: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose ``sets`` (node, items) are similar enough.
+    """Those of ``pairs`` (a, b) whose ``sets`` (node, size, items, block) are similar enough.
 
     Pairs are checked in blocks of sets, so a set that has many partners is sent to
     their block once and not with every pair.
     """
     def check(pairs: pd.DataFrame, sides: pd.DataFrame) -> pd.DataFrame:
-        of = {n: np.frombuffer(x, np.uint64) for n, x in zip(sides["node"], sides["items"], strict=True)}
+        of = {n: unpacked_set(x) for n, x in zip(sides["node"], sides["items"], strict=True)}
         keep = []
         for a, b in zip(pairs["a"], pairs["b"], strict=True):
             x, y = of[a], of[b]
-            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                keep.append(False)
-                continue
             both = np.concatenate([x, y])
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
             keep.append(100 * common >= percent * (len(x) + len(y) - common))
         return pairs.loc[keep, ["a", "b"]]
 
-    where = sets.select("node", "block")
-    pairs = (pairs.join(where.toDF("a", "a_block"), "a").join(where.toDF("b", "b_block"), "b"))
+    where = sets.select("node", "block", "size")
+    sizes = F.col("a_size"), F.col("b_size")  # too different sizes decide without the sets
+    pairs = (pairs.join(where.toDF("a", "a_block", "a_size"), "a")
+             .join(where.toDF("b", "b_block", "b_size"), "b")
+             .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
     cell = ["a_block", "b_block"]
     sides = (pairs.select(*cell, F.col("a").alias("node"))
              .union(pairs.select(*cell, F.col("b"))).distinct().toDF("_i", "_j", "node")
@@ -277,11 +291,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     @F.pandas_udf("binary")
     def items(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingle_set(t, n).tobytes())
+        return texts.map(lambda t: packed_set(shingle_set(t, n)))
 
     sets = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                   .join(sized_broadcast(needed), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .select(F.col("doc_id").alias("node"), items("text").alias("items"))
+                  .withColumn("size", F.octet_length("items") / ITEM)
                   .join(stored(_blocks(members), "blocks"), "node"), "items")
     discard(shared)
     labels = _linked(members, sets, links, percent)
