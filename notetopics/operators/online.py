@@ -33,16 +33,13 @@ def mini_batch_fraction_table(docs: DataFrame, max_iter: int) -> DataFrame:
         .alias("fraction"))
 
 
-def vectorize(tokens: DataFrame, vocab: DataFrame, tokens_col: str = "tokens",
-              max_terms: int = 10_000_000) -> DataFrame:
+def vectorize(tokens: DataFrame, vocab: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Add ``features``: raw count vectors over ``vocab`` (term_id order).
 
     The vocabulary is bounded by its size; it is read once on the driver to
     build Spark's ``CountVectorizerModel``, which then counts row by row.
     """
-    terms = [r["term"] for r in vocab.orderBy("term_id").limit(max_terms + 1).collect()]
-    if len(terms) > max_terms:
-        raise ValueError(f"vocabulary larger than {max_terms} terms")
+    terms = [r["term"] for r in vocab.orderBy("term_id").collect()]
     model = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens_col,
                                                  outputCol="features")
     return model.transform(tokens)

@@ -17,6 +17,7 @@ from ..session import checkpoint, fresh_dir
 from ..sources import sinks
 from ..sources.corpus_files import parse_note_corpus
 from ..sources.notes import select_documents
+from ..sources.notes import distinct_notes
 from ..sources.tables import read_table
 from .corpus import NOTES, note_bag_of_words, notes, stopword_list
 
@@ -290,7 +291,7 @@ def note_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``term_id, term, term_count``: the 10,000 most frequent cleaned terms."""
-    return note_bag_of_words(spark, data_dir).vocab
+    return vocabulary.build_vocabulary(note_term_frequencies(spark, data_dir))
 
 
 def note_vocabulary_cutoff_ties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,11 +330,16 @@ def note_token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumnRenamed("doc_id", "row_id")
 
 
+def _null_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` of every distinct note and whether its text is null; no text is shuffled."""
+    return distinct_notes(read_table(spark, data_dir, NOTES).select(
+        "row_id", F.col("text").isNull().alias("_null"))).withColumnRenamed("row_id", "doc_id")
+
+
 def notes_without_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """``row_id, reason`` for notes that take no part in the topic model."""
     bow = note_bag_of_words(spark, data_dir)
-    raw = notes(spark, data_dir, "text").select(
-        F.col("row_id").alias("doc_id"), F.col("text").isNull().alias("_null"))
+    raw = _null_flags(spark, data_dir)
     lengths = vectors.document_token_lengths(bow.tokens, bow.counts())
     joined = raw.join(lengths, "doc_id", "inner").where(F.col("n_vocab_tokens") == 0)
     reason = (F.when(F.col("_null"), F.lit("null_text"))
@@ -345,8 +351,7 @@ def notes_without_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def note_corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of the note corpus for sizing the topic job."""
     bow = note_bag_of_words(spark, data_dir)
-    raw = notes(spark, data_dir, "text").select(
-        F.col("row_id").alias("doc_id"), F.col("text").isNull().alias("_null"))
+    raw = _null_flags(spark, data_dir)
     lengths = vectors.document_token_lengths(bow.tokens, bow.counts())
     per_doc = raw.join(lengths, "doc_id", "inner").agg(
         F.count(F.lit(1)).alias("n_docs"),
@@ -382,10 +387,13 @@ def category_vocabulary(spark: SparkSession, data_dir: str,
 
 
 def approx_note_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``n_terms_est``: a one-pass estimate of the distinct cleaned terms."""
+    """``n_terms_est``: a one-pass estimate of the distinct cleaned terms.
+
+    Redelivered notes add no terms, so the table is read as it is.
+    """
     words = stopword_list(spark, data_dir)
-    tokens = notes(spark, data_dir, "text").select(T.clean_tokens("text", words)
-                                                   .alias("tokens"))
+    tokens = read_table(spark, data_dir, NOTES).select(T.clean_tokens("text", words)
+                                                       .alias("tokens"))
     return vocabulary.approx_distinct_terms(tokens)
 
 
@@ -449,14 +457,16 @@ def noteevents_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, NOTES)
     totals = raw.agg(F.count(F.lit(1)).alias("n_rows"),
                      F.countDistinct("subject_id").alias("n_patients"))
-    distinct = notes(spark, data_dir, "text", "iserror", "charttime", "storetime")
+    # what is asked of a text is decided before the shuffle that removes redelivered notes
+    distinct = distinct_notes(raw.select(
+        "row_id", "iserror", "charttime", "storetime", F.col("text").isNull().alias("_null"),
+        F.col("text").rlike(r"^[ \t\r\n]*\z").alias("_blank")))
     late = (F.col("charttime").isNotNull() & F.col("storetime").isNotNull()
             & (F.col("storetime") > F.col("charttime") + F.expr("INTERVAL 24 HOURS")))
     per_note = distinct.agg(
         F.count(F.lit(1)).alias("n_notes"),
-        F.sum(F.col("text").isNull().cast("long")).alias("n_null_text"),
-        F.sum((F.col("text").isNotNull() & F.col("text").rlike(r"^[ \t\r\n]*\z"))
-              .cast("long")).alias("n_blank_text"),
+        F.sum(F.col("_null").cast("long")).alias("n_null_text"),
+        F.sum(F.col("_blank").cast("long")).alias("n_blank_text"),
         F.sum((F.col("iserror") == "1").cast("long")).alias("n_error_flag"),
         F.sum(late.cast("long")).alias("n_late"))
     out = totals.crossJoin(per_note)

@@ -7,7 +7,7 @@ is gathered into a single file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Output folder names of the main job, under one output root.
@@ -16,6 +16,9 @@ TOP_TOPICS_PER_DOC = "topTopicsPerDoc"
 TOP_DOCS_PER_TOPIC = "topDocsPerTopic"
 OUTPUTS = (TOPICS, TOP_TOPICS_PER_DOC, TOP_DOCS_PER_TOPIC)
 
+# Fields that a corpus file holds in quotes, empty ones among them.
+QUOTED = r'(?U)[,"\r\n]|^\s|\s\z|^\z'
+
 
 def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
@@ -24,14 +27,17 @@ def _mode(overwrite: bool) -> str:
 def write_corpus(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Header-less CSV, quotes doubled, text never trimmed, NULL as an empty field.
 
-    A field is quoted when it holds a comma or a quote; an empty string is
-    written as ``""``. Text must hold no line breaks (flatten it first) for
-    the file to keep one record per line.
+    A field is quoted when it holds a comma, a quote or a line break, or begins or
+    ends with white space; an empty string is written as ``""``. Text must hold no
+    line breaks (flatten it first) for the file to keep one record per line.
     """
-    (df.write.mode(_mode(overwrite))
-     .option("header", False).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    def field(name: str) -> Column:
+        value = F.col(f"`{name}`").cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(value.rlike(QUOTED), quoted).otherwise(value), F.lit(""))
+
+    (df.select(F.concat_ws(",", *[field(c) for c in df.columns]).alias("line"))
+     .write.mode(_mode(overwrite)).text(path))
 
 
 def write_topic_report(lines: DataFrame, path: str, overwrite: bool = False) -> None:

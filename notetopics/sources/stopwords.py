@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions import csv_fields
 
-# Stop-word lists are small configuration files; a list beyond this size is
-# almost certainly the wrong file, and it would be shipped to every task.
-MAX_STOPWORDS = 1_000_000
-
 
 def parse_stopword_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Distinct lower-cased words from the first CSV field of every line.
@@ -33,8 +29,5 @@ def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
 
 
 def collect_stopwords(words: DataFrame) -> list[str]:
-    """The words as a sorted list, checked to be of configuration size."""
-    rows = words.limit(MAX_STOPWORDS + 1).collect()
-    if len(rows) > MAX_STOPWORDS:
-        raise ValueError(f"more than {MAX_STOPWORDS} stop words")
-    return sorted(r[0] for r in rows)
+    """The words as a sorted list; a configuration file, whose words go to every task."""
+    return sorted(r[0] for r in words.collect())
