@@ -10,7 +10,7 @@ def distinct_notes(notes: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per note id.
 
     Redelivered rows share the id and are identical in every column, so any
-    copy will do. This is a hash aggregation with a map-side partial step, so
+    copy will do. This is an aggregation, sorted by id, with a map-side partial step, so
     even one id delivered a huge number of times collapses before the
     shuffle. The result is hash-partitioned by ``key``, which later per-note
     aggregations reuse without another shuffle.
