@@ -6,7 +6,8 @@ pigeonhole principle they agree on whole segments, and equal segments find the
 candidates. There are some spare segments beyond what the difference could touch, so
 similar sets agree on several. This pays for leaving out the costliest segments,
 those with hardly an element, which many documents share; and a document that
-shares no more segments than there are spare ones has no partner at all. Small sets
+shares no more segments than there are spare ones has no partner at all. How many are
+spare follows from a set's own size and the largest partner it may have. Small sets
 differ in one element at most; they find each other through their neighbourhood of
 one deletion. Candidates are verified on whole sets.
 """
@@ -27,7 +28,7 @@ from notetopics.session import discard, stored
 from notetopics.sources.tables import read_table
 
 #: Spare segments of a band: at least these, or this part of the difference.
-SPARE, SPARE_PART = 3, 8
+SPARE, SPARE_PART = 3, 5
 BAND_RATIO = 1.25
 #: Sets of either side that are compared in one task at a time, about.
 BLOCK = 2000
@@ -85,31 +86,37 @@ def bands(percent: int) -> tuple[int, np.ndarray]:
     return small, np.array(ends[1:])
 
 
-def _segments(s: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _segments(s: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
     """Signatures of a set's segments in every band it may find a partner in.
 
-    Returns them with their band and with room: a similar set has more than that
-    many of them too. Segments with no element or one are left out, unless a
-    set has more of them than there are spare ones.
+    Two similar sets meet in the band of the larger one. Returns the signatures, their
+    room (a similar set has more than that many of them too), their band, and
+    whether it is the set's own. Segments with no element or one are left out, those
+    with fewest elements first, as far as there are spare segments. All sets leave
+    them out in the same order, so a segment that two sets share and only one leaves out
+    is paid for by that one.
     """
-    small, ends = bands(percent)
+    _, ends = bands(percent)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(s), dtype=np.uint64)])
-    first, last = np.searchsorted(ends, [len(s), len(s) * 100 // percent])
+    largest = len(s) * 100 // percent
+    first, last = np.searchsorted(ends, [len(s), largest])
     found, rooms, bands_ = [], [], []
     for band in range(first, last + 1):
-        most = difference(2 * int(ends[band]), percent)
-        spare = max(SPARE, most // SPARE_PART)
-        m = most + 1 + spare
+        end = int(ends[band])
+        most = difference(2 * end, percent)
+        m = most + 1 + max(SPARE, most // SPARE_PART)
         edges = (np.arange(1, m, dtype=np.float64) * (2.0**64 / m)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(s, edges), [len(s)]])
-        filled = cuts[1:] > cuts[:-1] + 1
-        room = spare - int((~filled).sum())
+        elements = np.diff(cuts)
+        spare = m - 1 - difference(len(s) + min(end, largest), percent)
+        out = min(spare, int((elements < 2).sum()))
         names = np.arange(m, dtype=np.uint64) + np.uint64((band + 1) << 32)
         signs = _mixed(total[cuts[1:]] - total[cuts[:-1]] + _mixed(names * MIX))
-        found.append(signs[filled] if room >= 0 else signs)
-        rooms.append(np.full(len(found[-1]), max(room, 0)))
-        bands_.append(np.full(len(found[-1]), band))
-    return np.concatenate(found), np.concatenate(rooms), np.concatenate(bands_)
+        found.append(signs[np.argsort(elements, kind="stable")[out:]])
+        rooms.append(np.full(m - out, spare - out))
+        bands_.append(np.full(m - out, band))
+    band = np.concatenate(bands_)
+    return np.concatenate(found), np.concatenate(rooms), band, band == first
 
 
 def document_sets(docs: DataFrame, n: int) -> DataFrame:
@@ -127,8 +134,10 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """sign, same, room and kind: 0 and up the band of a segment, -1 a whole small set, -2 one
-    less an element."""
+    """sign, same, size, room, kind and own of all segments and small sets.
+
+    The kind is the band of a segment, -1 for a whole small set, or -2 for one less an element.
+    """
     small, _ = bands(percent)
 
     def build(batches):
@@ -146,34 +155,36 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     whole = _mixed(s).sum(dtype=np.uint64)
                     near = 100 * (len(s) - 1) >= percent * len(s)  # less one element is similar
                     less = whole - _mixed(s) if near else s[:0]
-                    out.append((np.append(whole, less), np.zeros(len(less) + 1, int), same,
-                                np.append(-1, np.full(len(less), -2))))
+                    out.append((same, len(s), np.append(whole, less), np.zeros(len(less) + 1, int),
+                                np.append(-1, np.full(len(less), -2)), np.ones(len(less) + 1, bool)))
                 if len(s) * 100 // percent > small:
-                    signs, room, band = _segments(s, percent)
-                    out.append((signs, room, same, band))
-                if sum(len(x[0]) for x in out) > 200_000:
+                    out.append((same, len(s), *_segments(s, percent)))
+                if sum(len(x[2]) for x in out) > 200_000:
                     yield _signed(out)
                     out = []
             if out:
                 yield _signed(out)
 
     return docs.select(F.col("text").cast("string")).mapInArrow(
-        build, "sign long, same long, room int, kind int")
+        build, "sign long, same long, size int, room int, kind int, own boolean")
 
 
 def _signed(out: list[tuple]) -> pa.RecordBatch:
+    same, size, signs, rooms, kinds, own = zip(*out, strict=True)
+    counts = [len(x) for x in signs]
     return pa.RecordBatch.from_pydict({
-        "sign": pa.array(np.concatenate([x[0] for x in out]).view(np.int64)),
-        "same": pa.array(np.concatenate([np.full(len(x[0]), x[2], np.int64) for x in out])),
-        "room": pa.array(np.concatenate([x[1] for x in out]).astype(np.int32)),
-        "kind": pa.array(np.concatenate([x[3] for x in out]).astype(np.int32))})
+        "sign": pa.array(np.concatenate(signs).view(np.int64)),
+        "same": pa.array(np.repeat(np.array(same, np.int64), counts)),
+        "size": pa.array(np.repeat(np.array(size, np.int32), counts)),
+        "room": pa.array(np.concatenate(rooms).astype(np.int32)),
+        "kind": pa.array(np.concatenate(kinds).astype(np.int32)),
+        "own": pa.array(np.concatenate(own))})
 
 
 def _with_partners(shared: DataFrame) -> DataFrame:
     """The segments of sets that share enough of one band's segments to have a partner."""
     counts = shared.groupBy("node", "kind").agg(F.count("*").alias("_shared"))
-    return (shared.join(counts, ["node", "kind"]).where(F.col("_shared") > F.col("room"))
-            .select("sign", "node", "kind", "room"))
+    return shared.join(counts, ["node", "kind"]).where(F.col("_shared") > F.col("room")).drop("_shared")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -241,9 +252,11 @@ def _linked(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int)
         last = turn and size[0] <= 20 * size[1] or turn >= 5
         if last:
             x, y = (open_.select("sign", "kind", *[F.col(c).alias(f"{side}_{c}") for c in (
-                "node", "component", "room")]) for side in "ab")
+                "node", "component", "room", "size", "own")]) for side in "ab")
+            sizes = F.col("a_size"), F.col("b_size")
             pairs = (x.join(y, ["sign", "kind"]).where("a_node < b_node")
-                     .where("a_component != b_component")
+                     .where("a_component != b_component").where("a_own or b_own")
+                     .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
                      .groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "kind")
                      .agg(F.count("*").alias("n"), F.max(F.greatest("a_room", "b_room")).alias("room"))
                      .where("n > room"))
@@ -280,8 +293,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         "node is not null")
     signs = _signatures(docs, n, percent)
     group = Window.partitionBy("sign")
-    shared = signs.withColumn("_one", F.min("same").over(group) == F.max("same").over(group))
-    shared = stored(shared.where("not _one").drop("_one").distinct()
+    met = (F.min("same").over(group) != F.max("same").over(group)) & F.max("own").over(group)
+    shared = stored(signs.withColumn("_met", met).where("_met").drop("_met").distinct()
                     .join(nodes, "same").drop("same"), "shared")
     members = stored(_with_partners(shared.where("kind >= 0")), "members")
     whole = shared.where("kind = -1").select("sign", F.col("node").alias("a"))
