@@ -9,7 +9,8 @@ those with hardly an element, which many documents share; and a document that
 shares no more segments than there are spare ones has no partner at all. How many are
 spare follows from a set's own size and the largest partner it may have. Small sets
 differ in one element at most; they find each other through their neighbourhood of
-one deletion. Candidates are verified on whole sets.
+one deletion. Candidates are verified on whole sets, after a bitmap of each set has
+ruled out the pairs that differ too much at first sight.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notetopics.llm.components import components, sized_broadcast
@@ -35,6 +36,8 @@ BLOCK = 2000
 #: Bytes of a hash that are sent for comparison. Two different n-grams among a thousand of
 #: either side are taken for equal once in a million comparisons.
 ITEM = 5
+#: Longs of a set's bitmap.
+BITMAP = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,6 +74,28 @@ def unpacked_set(packed: bytes) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
+def bitmap(s: np.ndarray) -> np.ndarray:
+    """``BITMAP`` longs in which every element of a set flips one bit.
+
+    The bitmaps of two sets differ in no more bits than the sets do in elements.
+    """
+    odd = np.bincount((s % np.uint64(64 * BITMAP)).astype(int), minlength=64 * BITMAP) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and bitmaps of sets ``a`` and ``b`` allow them to be similar; never wrongly no."""
+    a, b = F.col("a_size"), F.col("b_size")
+    bits = sum(F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}"))) for i in range(BITMAP))
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (
+        (100 + percent) * bits <= (100 - percent) * (a + b))
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """``rows`` with the node named ``side`` and the other columns marked with it."""
+    return rows.select([F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in rows.columns])
+
+
 def difference(sizes: int, percent: int) -> int:
     """Most elements in which two similar sets with ``sizes`` elements in all differ."""
     return (100 - percent) * sizes // (100 + percent)
@@ -134,7 +159,7 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """sign, same, size, room, kind and own of all segments and small sets.
+    """sign, same, room, kind and own of all segments and small sets.
 
     The kind is the band of a segment, -1 for a whole small set, or -2 for one less an element.
     """
@@ -155,27 +180,26 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     whole = _mixed(s).sum(dtype=np.uint64)
                     near = 100 * (len(s) - 1) >= percent * len(s)  # less one element is similar
                     less = whole - _mixed(s) if near else s[:0]
-                    out.append((same, len(s), np.append(whole, less), np.zeros(len(less) + 1, int),
+                    out.append((same, np.append(whole, less), np.zeros(len(less) + 1, int),
                                 np.append(-1, np.full(len(less), -2)), np.ones(len(less) + 1, bool)))
                 if len(s) * 100 // percent > small:
-                    out.append((same, len(s), *_segments(s, percent)))
-                if sum(len(x[2]) for x in out) > 200_000:
+                    out.append((same, *_segments(s, percent)))
+                if sum(len(x[1]) for x in out) > 200_000:
                     yield _signed(out)
                     out = []
             if out:
                 yield _signed(out)
 
     return docs.select(F.col("text").cast("string")).mapInArrow(
-        build, "sign long, same long, size int, room int, kind int, own boolean")
+        build, "sign long, same long, room int, kind int, own boolean")
 
 
 def _signed(out: list[tuple]) -> pa.RecordBatch:
-    same, size, signs, rooms, kinds, own = zip(*out, strict=True)
+    same, signs, rooms, kinds, own = zip(*out, strict=True)
     counts = [len(x) for x in signs]
     return pa.RecordBatch.from_pydict({
         "sign": pa.array(np.concatenate(signs).view(np.int64)),
         "same": pa.array(np.repeat(np.array(same, np.int64), counts)),
-        "size": pa.array(np.repeat(np.array(size, np.int32), counts)),
         "room": pa.array(np.concatenate(rooms).astype(np.int32)),
         "kind": pa.array(np.concatenate(kinds).astype(np.int32)),
         "own": pa.array(np.concatenate(own))})
@@ -188,7 +212,7 @@ def _with_partners(shared: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose ``sets`` (node, size, items, block) are similar enough.
+    """Those of ``pairs`` (a, b) whose ``sets`` (node, size, bitmap, items, block) are similar enough.
 
     Pairs are checked in blocks of sets, so a set that has many partners is sent to
     their block once and not with every pair.
@@ -204,11 +228,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep.append(100 * common >= percent * (len(x) + len(y) - common))
         return pairs.loc[keep, ["a", "b"]]
 
-    where = sets.select("node", "block", "size")
-    sizes = F.col("a_size"), F.col("b_size")  # too different sizes decide without the sets
-    pairs = (pairs.join(where.toDF("a", "a_block", "a_size"), "a")
-             .join(where.toDF("b", "b_block", "b_size"), "b")
-             .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
+    where = sets.drop("items")
+    pairs = (pairs.join(_side(where, "a"), "a").join(_side(where, "b"), "b")
+             .where(_may_be_similar(percent)).select("a", "b", "a_block", "b_block"))
     cell = ["a_block", "b_block"]
     sides = (pairs.select(*cell, F.col("a").alias("node"))
              .union(pairs.select(*cell, F.col("b"))).distinct().toDF("_i", "_j", "node")
@@ -251,13 +273,12 @@ def _linked(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int)
             return labels
         last = turn and size[0] <= 20 * size[1] or turn >= 5
         if last:
-            x, y = (open_.select("sign", "kind", *[F.col(c).alias(f"{side}_{c}") for c in (
-                "node", "component", "room", "size", "own")]) for side in "ab")
-            sizes = F.col("a_size"), F.col("b_size")
-            pairs = (x.join(y, ["sign", "kind"]).where("a_node < b_node")
-                     .where("a_component != b_component").where("a_own or b_own")
-                     .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-                     .groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "kind")
+            known = open_.join(sets.drop("items", "block"), "node")
+            x, y = (_side(known, side) for side in "ab")
+            pairs = (x.join(y, (F.col("a_sign") == F.col("b_sign")) & (F.col("a_kind") == F.col("b_kind"))
+                            & (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component"))
+                            & (F.col("a_own") | F.col("b_own")) & _may_be_similar(percent))
+                     .groupBy("a", "b", "a_kind")
                      .agg(F.count("*").alias("n"), F.max(F.greatest("a_room", "b_room")).alias("room"))
                      .where("n > room"))
         else:
@@ -302,14 +323,19 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
                    .select("a", "b").distinct(), "deletions")
     needed = stored(members.select(F.col("node").alias("doc_id")).distinct(), "needed")
 
-    @F.pandas_udf("binary")
-    def items(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: packed_set(shingle_set(t, n)))
+    bits = [f"bits{i}" for i in range(BITMAP)]
+
+    @F.pandas_udf(f"items binary, size long, {', '.join(f'{b} long' for b in bits)}")
+    def compared(texts: pd.Series) -> pd.DataFrame:
+        found = [shingle_set(t, n) for t in texts]
+        maps = np.array([bitmap(s) for s in found], np.int64).reshape(-1, BITMAP)
+        return pd.DataFrame({"items": [packed_set(s) for s in found], "size": [len(s) for s in found]}
+                            | {b: maps[:, i] for i, b in enumerate(bits)})
 
     sets = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                   .join(sized_broadcast(needed), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .select(F.col("doc_id").alias("node"), items("text").alias("items"))
-                  .withColumn("size", F.octet_length("items") / ITEM)
+                  .select(F.col("doc_id").alias("node"), compared("text").alias("set"))
+                  .select("node", "set.*")
                   .join(stored(_blocks(members), "blocks"), "node"), "items")
     discard(shared)
     labels = _linked(members, sets, links, percent)

@@ -103,6 +103,17 @@ def test_similar_documents_equal_all_pairs(spark):
     assert {tuple(r) for r in got.collect()} == {(i, len(sets[i]), group[i]) for i in sets}
 
 
+def test_bitmaps_never_differ_more_than_sets():
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 30, 3000):
+        common, more, others = (np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+                                for n in (size, size // 3, 5))
+        a, b = np.union1d(common, more), np.union1d(common, others)
+        bits = jaccard_join.bitmap(a) ^ jaccard_join.bitmap(b)
+        assert len(bits) == jaccard_join.BITMAP
+        assert np.unpackbits(bits.view(np.uint8)).sum() <= len(np.setxor1d(a, b))
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
