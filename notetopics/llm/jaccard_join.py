@@ -254,10 +254,10 @@ def _linked(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int)
 
     Members of a bucket are compared with one of them, a new one each round, and
     those already connected never again: large groups of near copies connect in a
-    few rounds without comparing all pairs. When few pairs are left open, all of them
-    are compared.
+    few rounds without comparing all pairs. When few pairs are left open, or two rounds
+    in a row connect hardly any members, all pairs left are compared.
     """
-    spark, turn = members.sparkSession, 0
+    turn, idle, before = 0, 0, 0
     tried = None
     while True:
         labels = components(links)
@@ -271,7 +271,9 @@ def _linked(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int)
                         F.coalesce(F.sum("n"), F.lit(0))).first()
         if not size[0]:
             return labels
-        last = turn and size[0] <= 20 * size[1] or turn >= 5
+        idle = idle + 1 if turn and size[1] > 0.95 * before else 0
+        before = size[1]
+        last = turn and size[0] <= 20 * size[1] or idle == 2 or turn >= 5
         if last:
             known = open_.join(sets.drop("items", "block"), "node")
             x, y = (_side(known, side) for side in "ab")
