@@ -23,6 +23,8 @@ STATISTICS = {"log_words": 0.8, "word_length": 0.8, "symbols": 0.15, "capitals":
               "marks": 0.15, "repeats": 0.1}
 #: Median of the chi-squared distribution with as many degrees as statistics.
 CHI2_MEDIAN = 5.348
+#: Its 99.5 % quantile: texts farther away do not belong to the bulk.
+CHI2_LIMIT = 18.548
 PEERS = ("_lang", "_source")
 
 
@@ -141,7 +143,7 @@ def outlier_distances(counts: DataFrame, least_texts: int = 100, bulk: float = 0
         "d2", F.col("d2") * F.least(F.lit(1.0), CHI2_MEDIAN / F.col("_middle"))).drop("_middle")
 
 
-def judge_documents(docs: DataFrame, limit: float = 60.0) -> DataFrame:
+def judge_documents(docs: DataFrame, limit: float = CHI2_LIMIT) -> DataFrame:
     """Counts, base_failed, d2 and kept of every row of ``docs``.
 
     base_failed: fewer than 10 words, or more than a fifth of them in repeated
