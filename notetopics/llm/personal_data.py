@@ -26,9 +26,8 @@ EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: Candidate credentials: 12 to 512 characters without a space, one a digit.
-SECRET = (r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,64}[0-9])[A-Za-z0-9_+/=-]{12,512}"
-          r"(?![A-Za-z0-9_+/=-])")
+#: Candidate credentials: 12 or more characters without a space, one a digit.
+SECRET = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+"
 #: Words that announce a credential.
 ANNOUNCING = (r"(?i)\b(token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key|auth|bearer"
               r"|credential|private[_ -]?key)\b[^A-Za-z]*$")
