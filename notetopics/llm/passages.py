@@ -10,6 +10,8 @@ gram, which verifies the passage and finds where it begins and ends.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,6 +27,10 @@ from notetopics.sources.tables import read_table
 GRAM = 5
 #: Min-hash functions. Equal passages meet under each of them, near copies under most.
 FUNCTIONS = 3
+#: Equal grams in a row from which texts are aligned, and the widest gap between such runs.
+SEED = 4
+GAP = 3 * GRAM + 2
+NEAR_SHIFTS = sorted(range(-GAP - GRAM, GAP + GRAM + 1), key=abs)
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -88,35 +94,89 @@ def window_signs(grams: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(signs), np.concatenate(places)
 
 
+def _run_starts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of equal numbers in both whose predecessors differ."""
+    n = int(max(a.max(), b.max())) + 3
+    keys, theirs = a * n + np.append(n - 2, a[:-1]), b * n + np.append(n - 1, b[:-1])
+    order = np.argsort(theirs, kind="stable")
+    theirs = theirs[order]
+    # the places in b of a number of a, without those that have the same predecessor
+    first = np.concatenate([np.searchsorted(theirs, a * n), np.searchsorted(theirs, keys, "right")])
+    size = np.concatenate([np.searchsorted(theirs, keys), np.searchsorted(theirs, a * n + n)]) - first
+    inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    return np.repeat(np.tile(np.arange(len(a)), 2), size), order[np.repeat(first, size) + inside]
+
+
+def equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start in a, start in b, length) of all equal runs of ``SEED`` grams or more."""
+    if min(len(a), len(b)) < SEED:
+        return []
+    seeds = []
+    for x in (a, b):
+        x, seed = x.astype(np.uint64), np.zeros(len(x) - SEED + 1, np.uint64)
+        for i in range(SEED):
+            seed = _mixed(seed * MIX + x[i:len(seed) + i])
+        seeds.append(seed)
+    number = np.unique(np.concatenate(seeds), return_inverse=True)[1]
+    a, b = number[:len(seeds[0])], number[len(seeds[0]):]
+    i, j = _run_starts(a, b)
+    last_i, last_j = _run_starts(a[::-1], b[::-1])
+    last_i, last_j = len(a) - 1 - last_i, len(b) - 1 - last_j
+    # starts and ends take turns on every shift
+    start, end = np.lexsort((i, j - i)), np.lexsort((last_i, last_j - last_i))
+    size = last_i[end] - i[start] + SEED
+    return sorted(zip(i[start].tolist(), j[start].tolist(), size.tolist(), strict=True))
+
+
+def _chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Runs joined over gaps that a few changed words leave in both texts."""
+    chains, tails = [], {}
+    for run in runs:
+        i, j, _ = run
+        for off in NEAR_SHIFTS:
+            chain = tails.get(j - i + off)
+            if chain and all(-GRAM <= x - y - chain[-1][2] <= GAP for x, y in zip((i, j), chain[-1])):
+                chain.append(run)
+                break
+        else:
+            chain = [run]
+            chains.append(chain)
+        tails[j - i] = chain
+    return chains
+
+
 def common_passages(a: np.ndarray, b: np.ndarray, least: int,
-                    percent: int = 80) -> list[tuple[int, int, int, int]]:
-    """Passages of two texts with similar grams: (start, end) in a, then in b.
+                    percent: int = 80) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """(start, end) of the passages in ``a`` that ``b`` holds, and of those in ``b``.
 
-    Grams of ``a`` found in ``b`` are joined over gaps that a changed word or two
-    leave. A passage is kept if it has at least ``least`` grams and both of its sides
-    are ``percent`` alike as sets.
+    Every place of a passage counts, in any order. Equal runs are joined where the texts
+    differ by a few words. What is joined is kept if both sides have about ``least``
+    grams and are ``percent`` alike as sets; else it is parted at its widest gap.
     """
-    order = np.argsort(b, kind="stable")
-    place = np.searchsorted(b, a, sorter=order)
-    found = order[np.minimum(place, len(b) - 1)]
-    at = np.nonzero(b[found] == a)[0]
-    if len(at) < least * percent // 100:
-        return []
-    out = []
-    for run in np.split(at, np.nonzero(np.diff(at) > 2 * GRAM + 2)[0] + 1):
-        start, end = int(run[0]), int(run[-1]) + 1
-        if end - start < least * 9 // 10:
-            continue
-        shift = int(np.sort(found[run] - run)[len(run) // 2])
-        near = found[run][np.abs(found[run] - run - shift) <= max(GRAM, (end - start) // 5)]
-        b_start, b_end = int(near.min()), int(near.max()) + 1
-        if b_end - b_start < least * 9 // 10:
+    ordered = np.sort(b)
+    place = np.minimum(np.searchsorted(ordered, a), len(b) - 1)
+    if np.count_nonzero(ordered[place] == a) < least * percent // 100:
+        return [], []
+    held = np.zeros(len(a) + 1, bool), np.zeros(len(b) + 1, bool)
+    open_ = sorted(_chains(equal_runs(a, b)), key=lambda c: c[-1][0] + c[-1][2] - c[0][0])
+    while open_:
+        chain = open_.pop()
+        spans = [(chain[0][k], max(r[k] + r[2] for r in chain)) for k in (0, 1)]
+        if min(end - start for start, end in spans) < least * 9 // 10 or all(
+                h[start:end].all() for h, (start, end) in zip(held, spans, strict=True)):
             continue
-        x, y = np.unique(a[start:end]), np.unique(b[b_start:b_end])
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        if 100 * both >= percent * (len(x) + len(y) - both):
-            out.append((start, end, b_start, b_end))
-    return out
+        if len(chain) > 1:
+            x, y = (np.unique(t[start:end]) for t, (start, end) in zip((a, b), spans, strict=True))
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            if 100 * both < percent * (len(x) + len(y) - both):
+                gaps = [max(r[k] - q[k] - q[2] for k in (0, 1)) for q, r in pairwise(chain)]
+                cut = gaps.index(max(gaps)) + 1
+                open_ += [chain[:cut], chain[cut:]]
+                continue
+        for h, (start, end) in zip(held, spans, strict=True):
+            h[start:end] = True
+    edges = [np.nonzero(np.diff(h, prepend=False))[0].tolist() for h in held]
+    return tuple(list(zip(e[::2], e[1::2], strict=True)) for e in edges)
 
 
 def _windows(docs: DataFrame, least: int) -> DataFrame:
@@ -170,16 +230,17 @@ def _verified(pairs: DataFrame, items: DataFrame, least: int) -> DataFrame:
     """node, start, end and other of all passages that the texts of ``pairs`` (a, b) share."""
     @F.pandas_udf("array<array<int>>")
     def shared(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([[list(p) for p in common_passages(
-            np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), least)]
+        return pd.Series([[[side, *span] for side, spans in enumerate(common_passages(
+            np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), least)) for span in spans]
             for x, y in zip(a, b, strict=True)])
 
     found = (pairs.join(items.toDF("a", "a_items"), "a").join(items.toDF("b", "b_items"), "b")
              .select("a", "b", F.explode(shared("a_items", "b_items")).alias("p")))
-    found = stored(found, "passages")
-    one = found.select(F.col("a").alias("node"), F.col("p")[0].alias("start"),
-                       F.col("p")[1].alias("end"), F.col("b").alias("other"))
-    return one.unionAll(found.select("b", F.col("p")[2], F.col("p")[3], "a"))
+    first = F.col("p")[0] == 0
+    return stored(found.select(
+        F.when(first, F.col("a")).otherwise(F.col("b")).alias("node"), F.col("p")[1].alias("start"),
+        F.col("p")[2].alias("end"), F.when(first, F.col("b")).otherwise(F.col("a")).alias("other")),
+        "passages")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
