@@ -3,7 +3,7 @@
 Under a min-hash, all parts of a text that share their smallest word 5-gram form
 one compact window, a node of the Cartesian tree over the hashed grams. Only
 windows long enough for a passage matter, about two per passage length. Windows
-of different texts with the same smallest gram, and the same smallest grams on
+of different texts with the same smallest gram, and the same smallest gram on
 one side of it, are likely to hold the same passage. Such texts are compared gram by
 gram, which verifies the passage and finds where it begins and ends.
 """
@@ -25,8 +25,9 @@ from notetopics.session import stored
 from notetopics.sources.tables import read_table
 
 GRAM = 5
-#: Min-hash functions. Equal passages meet under each of them, near copies under most.
-FUNCTIONS = 3
+#: Min-hash functions. Equal passages meet under each of them, near copies under most:
+#: 50 words with one changed in the middle are missed by all six about once in 600 times.
+FUNCTIONS = 6
 #: Equal grams in a row from which texts are aligned, and the widest gap between such runs.
 SEED = 4
 GAP = 3 * GRAM + 2
@@ -83,11 +84,10 @@ def window_signs(grams: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]
         c, left, right = compact_windows(v, least)
         if not len(c):
             continue
-        other = _mixed(v + MIX)
-        low, low2 = _least(v, side), _least(other, side)
+        low = _least(v, side)
         for at, inside in ((c - side, c - side >= left), (c + 1, c + side <= right)):
             at, centre = at[inside], c[inside]
-            signs.append(_mixed(v[centre] + (low[at] ^ _mixed(low2[at])) * MIX))
+            signs.append(_mixed(v[centre] + low[at] * MIX))
             places.append(centre)
     if not signs:
         return np.zeros(0, np.uint64), np.zeros(0, int)

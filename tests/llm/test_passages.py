@@ -25,3 +25,15 @@ def test_repetitive_texts_are_aligned_once():
     rng = np.random.default_rng(2)
     a = np.tile(_grams(rng, 3), 2000)
     assert passages.common_passages(a, a[:5001], 46) == ([(0, 6000)], [(0, 5001)])
+
+
+def test_short_near_copies_share_a_signature():
+    rng = np.random.default_rng(3)
+    met = 0
+    for _ in range(200):
+        x = _grams(rng, 46)
+        y = np.concatenate([x[:21], _grams(rng, 5), x[26:]])  # one word in the middle differs
+        a, b = (np.concatenate([_grams(rng, 100), z, _grams(rng, 100)]) for z in (x, y))
+        met += len(np.intersect1d(passages.window_signs(a, 46)[0], passages.window_signs(b, 46)[0])) > 0
+        assert passages.common_passages(a, b, 46) == ([(100, 146)], [(100, 146)])
+    assert met >= 198
