@@ -27,11 +27,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Rows with a null id stay.
+    It stays once, however often it was delivered; of rows with one id the longest text
+    stays. Rows with a null id stay once for each text.
     """
     groups = jaccard_join.similar_documents(docs)
     copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(sized_broadcast(copies), "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(sized_broadcast(copies), "doc_id", "left_anti").select(*docs.columns)
+    # only rows that may be repeated are shuffled with their texts
+    again = sized_broadcast(stored(docs.where("doc_id is not null").groupBy("doc_id").count()
+                                   .where("count > 1").select("doc_id"), "again"))
+    return (left.where("doc_id is not null").join(again, "doc_id", "left_anti").select(*docs.columns)
+            .unionAll(_one_each(left.join(again, "doc_id", "left_semi").select(*docs.columns), "doc_id"))
+            .unionAll(_one_each(left.where("doc_id is null"), "text")))
+
+
+def _one_each(docs: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``: the longest text, and always the same of equally long ones."""
+    rank = F.struct(-F.coalesce(F.length("text"), F.lit(-1)), F.xxhash64(*docs.columns))
+    return (docs.groupBy(F.col(key).alias("_key")).agg(F.min_by(F.struct(*docs.columns), rank).alias("_row"))
+            .select("_row.*"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
