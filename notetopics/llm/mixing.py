@@ -66,19 +66,22 @@ def cell_probabilities(tokens: DataFrame, keep: float = 0.8, temper: float = 0.8
                    "cells")
     # cells are few beside documents; each task takes many, so most rounds need no shuffle
     cells = cells.coalesce(1 + cells.count() // CELLS_PER_TASK)
-    whole = Window.partitionBy(F.lit(0))
+    totals = cells.agg(F.sum("held").alias("_all"))
     for margin in MARGINS:
-        own = Window.partitionBy(margin)
         if targets is None:
-            share = F.pow(F.sum("held").over(own), F.lit(temper))
-            per = share / F.count("*").over(own)
-            cells = cells.withColumn("_per", per).withColumn(
-                f"want_{margin}", share / F.sum("_per").over(whole)).drop("_per")
+            share = F.pow(F.sum("held"), F.lit(temper)).alias("_share")
+            whole = cells.groupBy(margin).agg(share).agg(F.sum("_share").alias(f"_all_{margin}"))
+            totals = totals.crossJoin(F.broadcast(whole))
+    cells = cells.crossJoin(F.broadcast(totals))
+    for margin in MARGINS:
+        if targets is None:
+            share = F.pow(F.sum("held").over(Window.partitionBy(margin)), F.lit(temper))
+            cells = cells.withColumn(f"want_{margin}", share / F.col(f"_all_{margin}"))
         else:
             wanted = targets.where(F.col("margin") == margin).select(
                 F.col("category").alias(margin), F.col("share").alias(f"want_{margin}"))
             cells = cells.join(wanted, margin, "left").fillna(0.0, [f"want_{margin}"])
-    cells = (cells.withColumn("budget", keep * F.sum("held").over(whole))
+    cells = (cells.withColumn("budget", keep * F.col("_all"))
              .withColumn("kept", F.col("held") * keep))
     for _ in range(rounds):
         for margin in MARGINS:
