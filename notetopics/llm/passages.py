@@ -26,7 +26,7 @@ from notetopics.sources.tables import read_table
 
 GRAM = 5
 #: Min-hash functions. Equal passages meet under each of them, near copies under most:
-#: 50 words with one changed in the middle are missed by all six about once in 600 times.
+#: all of 300 simulated passages of 50 words with one changed in the middle did.
 FUNCTIONS = 6
 #: Equal grams in a row from which texts are aligned, and the widest gap between such runs.
 SEED = 4
