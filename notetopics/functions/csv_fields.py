@@ -23,11 +23,28 @@ QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 # quote, may not hold a comma) or empty.
 LINE_FIELD = f'(?:{QUOTED_FIELD}|[^,"][^,]*+|)'
 
+# A quoted field up to its closing quote, or to the end of the text if it has none.
+_OPENED_FIELD = '"[^"]*+(?:""[^"]*+)*+'
+
 # One field of a multi-line file record; unquoted fields stop at line ends.
-FILE_FIELD = f'(?:{QUOTED_FIELD}|[^,"\\r\\n][^,\\r\\n]*+|)'
+FILE_FIELD = f'(?:{QUOTED_FIELD}|[^,"\\n][^,\\n]*+|)'
+
+# All fields of a record but its last, with the comma after each.
+_LEADING_FIELDS = f'(?:{FILE_FIELD},)*+'
+
+# The rest of a line, without the CR of a CRLF.
+_LINE_REST = '[^\\r\\n]*+(?:\\r(?!\\n)[^\\r\\n]*+)*+'
+
+# A record of a multi-line file with its line end. It matches at any position,
+# so each match starts where the last one ended and no text inside quotes is
+# ever taken for a record: text after a closing quote runs to the line end, an
+# unclosed quote to the end of the file.
+FILE_RECORD = (f'({_LEADING_FIELDS}(?:{_OPENED_FIELD}(?:\\z|"{_LINE_REST})|(?!"){_LINE_REST}))'
+               '(?:\\r?\\n|\\z)')
 
-# A whole record of a multi-line file, followed by its line end.
-FILE_RECORD = f'({FILE_FIELD}(?:,{FILE_FIELD})*+)(?:\\r?\\n|\\z)'
+# Lines that end inside quotes: when the line begins outside, and when inside.
+_OPENS_QUOTE = f'^{_LEADING_FIELDS}{_OPENED_FIELD}\\z'
+_STAYS_QUOTED = f'^[^"]*+(?:""[^"]*+)*+(?:\\z|",{_LEADING_FIELDS}{_OPENED_FIELD}\\z)'
 
 # A well-formed quoted field at the start of a field, followed by a comma or
 # the end of the line. Removing these leaves a quote at a field start only
@@ -80,11 +97,22 @@ def field(line: Column | str, index: int) -> Column:
 def file_records(body: Column | str) -> Column:
     """Split a whole CSV file into its records (array of raw record strings).
 
-    Records end at LF or CRLF outside quotes; quoted fields may span lines.
-    Blank lines and the empty tail after a final line end are dropped.
+    Records end at LF or CRLF outside quotes; quoted fields may span lines. A
+    record with text after a closing quote ends at the next line end, one with
+    an unclosed quote at the end of the file. Blank lines are no records.
     """
-    records = F.regexp_extract_all(_col(body), F.lit(FILE_RECORD), 1)
-    return F.filter(records, lambda r: r != "")
+    text = F.regexp_replace(_col(body), "(?:\\r?\\n|\\r)\\z", "")
+    return F.filter(F.regexp_extract_all(text, F.lit(FILE_RECORD), 1), lambda r: r != "")
+
+
+def opens_quote(line: Column | str) -> Column:
+    """Whether a line that begins outside quotes ends inside a quoted field."""
+    return _col(line).rlike(_OPENS_QUOTE)
+
+
+def stays_quoted(line: Column | str) -> Column:
+    """Whether a line that begins inside a quoted field ends inside one."""
+    return _col(line).rlike(_STAYS_QUOTED)
 
 
 def record_fields(record: Column | str) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and decimal digits, with surrounding spaces or tabs.
-DECIMAL_INTEGER = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+DECIMAL_INTEGER = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
 
-DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import flatten_newlines
 from ..session import checkpoint, fresh_dir
-from ..sources import sinks
+from ..sources import exports, sinks
 from ..sources.exports import parse_note_exports, parse_raw_notes
 from ..sources.stopwords import parse_stopword_lines
 from ..sources.tables import read_table
@@ -45,6 +45,19 @@ def typed_note_exports(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
+def quarantined_export_records(bodies: DataFrame, out_path: str | None = None) -> DataFrame:
+    """Write every export record that cannot be loaded to its own table, with the reason.
+
+    ``bodies`` holds ``export_id, body``. Returns the written rows: ``export_id,
+    record_no, record, reason`` (see :func:`..sources.exports.unloadable_records`).
+    """
+    path = out_path or fresh_dir(bodies.sparkSession, "export-quarantine")
+    records = exports.body_records(bodies, name_col="export_id")
+    sinks.write_rows(exports.unloadable_records(records).withColumnRenamed("file_name", "export_id"),
+                     path)
+    return bodies.sparkSession.read.parquet(path)
+
+
 def exports_to_note_corpus(spark: SparkSession, data_dir: str,
                            out_path: str | None = None) -> DataFrame:
     """Flatten every export record and write the one-line-per-note corpus CSV.
