@@ -13,12 +13,13 @@ Layout, chosen for corpora far larger than memory:
 
 * ``counts`` (doc_id, term_id, cnt) is hash-partitioned by ``doc_id`` once
   and checkpointed; it is never shuffled again.
-* The document state (doc_id, n0..n{k-1}) is joined to it on ``doc_id`` and
-  re-aggregated by ``doc_id`` on the same partitioning.
-* The term state (term_id, n0..n{k-1}) is bounded by the vocabulary size
-  times k and is broadcast; its aggregation combines on the map side, so
-  each partition ships at most V rows.
-* The k totals N[t] are a one-row aggregate broadcast into the same plan.
+* The document state (doc_id, k cells) is checkpointed in the same
+  partitions. Joining it to the counts and summing the next one by document
+  move no row of either.
+* The term estimates φ[w,t] = (N[w,t] + η − 1) / (N[t] + V·(η − 1)) are bounded
+  by the vocabulary size times k and are broadcast; the sums behind them
+  combine on the map side, so each partition ships at most V rows.
+* The two sums of an update do not depend on each other and run side by side.
 * Every update's state is written to a state folder under the shared
   checkpoint directory, which cuts the lineage, survives lost executors and
   lets a stopped fit resume from its last complete update.
@@ -30,6 +31,7 @@ The start is deterministic and independent of partitioning:
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,18 +94,22 @@ def _total(cols: list[Column]) -> Column:
     return out
 
 
-def prepare_counts(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def prepared_partitions(spark: SparkSession) -> int:
+    """How many partitions counts and document states are dealt to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def prepare_counts(counts: DataFrame) -> DataFrame:
     """Counts as doubles, hash-partitioned by ``doc_id`` and checkpointed.
 
     Every update reads this table and aggregates per document on its
     partitioning, so the corpus itself is shuffled once for the whole fit.
     """
-    spark = counts.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     typed = counts.select(as_column(counts, "doc_id", "doc_id", "bigint"),
                           as_column(counts, "term_id", "term_id", "int"),
                           as_column(counts, "cnt", "cnt", "double"))
-    return checkpoint_partitioned(typed.repartition(n, "doc_id"))
+    return checkpoint_partitioned(typed.repartition(
+        prepared_partitions(counts.sparkSession), "doc_id"))
 
 
 def _cells(values: list[Column]) -> Column:
@@ -134,63 +140,59 @@ def start_weights(counts: DataFrame, k: int, seed: int) -> DataFrame:
     return _spread(counts.select("doc_id", "term_id", "cnt", _cells(hashes).alias("h")), k, "h")
 
 
-def accumulate_cells(weighted: DataFrame, k: int) -> DataFrame:
-    """Both new states from weighted responsibilities, in one aggregation.
+def estimated_start(counts: DataFrame, estimates: DataFrame, params: EMParams) -> DataFrame:
+    """``doc_id, term_id, c`` of a start from given topics: ``g ∝ p`` in every document.
 
-    Input ``doc_id, term_id, c``; output ``kind`` (``doc``/``term``), ``id``
-    and ``n`` (k cells). Grouping sets let one scan of the corpus feed both
-    sums: the document sums are complete inside each partition of the
-    document-partitioned counts, and the term sums combine on the map side,
-    so each partition ships at most one row per document and per term.
+    ``estimates`` holds ``term_id, p`` (k cells) for every term of the counts.
     """
-    sums = [F.sum(F.col("c")[t]).alias(f"n{t}") for t in range(k)]
-    both = weighted.groupingSets([["doc_id"], ["term_id"]], "doc_id", "term_id").agg(
-        F.grouping("term_id").alias("by_doc"), *sums)
-    return both.select(
-        F.when(F.col("by_doc") == 1, F.lit("doc")).otherwise(F.lit("term")).alias("kind"),
-        F.when(F.col("by_doc") == 1, F.col("doc_id"))
-        .otherwise(F.col("term_id").cast("long")).alias("id"),
-        _cells([F.col(f"n{t}") for t in range(k)]).alias("n"))
+    return _spread(counts.join(_small(estimates, params), "term_id"), params.k, "p")
 
 
-def weighted_responsibilities(counts: DataFrame, docs: DataFrame, terms: DataFrame,
-                              params: EMParams) -> DataFrame:
-    """One E-step: ``doc_id, term_id, c`` (``c = cnt · g``) from the previous state.
+def cell_sums(weighted: DataFrame, key: str, k: int) -> DataFrame:
+    """``<key>, n``: the k topic cells of ``doc_id, term_id, c`` summed by one of the ids."""
+    sums = weighted.groupBy(key).agg(*[F.sum(F.col("c")[t]).alias(f"n{t}") for t in range(k)])
+    return sums.select(key, _cells([F.col(f"n{t}") for t in range(k)]).alias("n"))
 
-    ``docs`` and ``terms`` hold ``doc_id``/``term_id`` and ``n`` (k cells).
-    The k totals N[t] are a one-row aggregate of the term state, broadcast
-    into the same plan; nothing passes through the driver. Topic cells
-    travel as arrays, which keeps every operator narrow enough for
-    whole-stage code generation whatever k is.
+
+def _small(terms: DataFrame, params: EMParams) -> DataFrame:
+    """A term table marked for broadcast if its size, known from the parameters, allows it."""
+    return F.broadcast(terms) if params.vocab_size * params.k <= MAX_BROADCAST_CELLS else terms
+
+
+def term_estimates(terms: DataFrame, params: EMParams,
+                   totals: DataFrame | None = None) -> DataFrame:
+    """``term_id, p``: the MAP estimates φ[w,t] of a term state (``n`` as k cells).
+
+    The k totals N[t] are summed from the same state, or from ``totals`` where
+    ``terms`` holds only some of the terms that they count.
     """
-    k = params.k
-    doc_side = docs.select("doc_id", F.col("n").alias("d"))
-    term_side = terms.select("term_id", F.col("n").alias("w"))
-    if params.vocab_size * k <= MAX_BROADCAST_CELLS:
-        term_side = F.broadcast(term_side)
-    totals = terms.agg(_cells([F.sum(F.col("n")[t]) for t in range(k)]).alias("s"))
-    joined = (counts.join(doc_side.hint("shuffle_hash"), "doc_id")
-              .join(term_side, "term_id")
-              .crossJoin(F.broadcast(totals)))
+    source = terms if totals is None else totals
+    row = source.agg(_cells([F.sum(F.col("n")[t]) for t in range(params.k)]).alias("s"))
     smooth = params.vocab_size * (params.eta - 1.0)
-    d, w, s = F.col("d"), F.col("w"), F.col("s")
-    u = _cells([(w[t] + F.lit(params.eta - 1.0)) * (d[t] + F.lit(params.alpha - 1.0))
-                / (s[t] + F.lit(smooth)) for t in range(k)])
-    return _spread(joined.select("doc_id", "term_id", "cnt", u.alias("u")), k, "u")
+    n, s = F.col("n"), F.col("s")
+    return terms.crossJoin(F.broadcast(row)).select("term_id", _cells(
+        [(n[t] + F.lit(params.eta - 1.0)) / (s[t] + F.lit(smooth)) for t in range(params.k)])
+        .alias("p"))
 
 
-def update_cells(counts: DataFrame, docs: DataFrame, terms: DataFrame,
-                 params: EMParams) -> DataFrame:
-    """One EM update as a single ``kind, id, n`` table (lazy)."""
-    return accumulate_cells(weighted_responsibilities(counts, docs, terms, params), params.k)
+def _scored(counts: DataFrame, docs: DataFrame, terms: DataFrame, params: EMParams) -> DataFrame:
+    """The counts with ``u``, φ[w,t] · (N[d,t] + α − 1) as k cells, and the document's ``d``."""
+    joined = (counts.join(docs.select("doc_id", F.col("n").alias("d")).hint("shuffle_hash"), "doc_id")
+              .join(_small(term_estimates(terms, params), params), "term_id"))
+    d, p = F.col("d"), F.col("p")
+    return joined.select("doc_id", "term_id", "cnt", "d", _cells(
+        [p[t] * (d[t] + F.lit(params.alpha - 1.0)) for t in range(params.k)]).alias("u"))
 
 
-def split_cells(both: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(docs, terms)`` with ``doc_id``/``term_id`` and ``n`` from a ``kind, id, n`` table."""
-    docs = both.where(F.col("kind") == "doc").select(F.col("id").alias("doc_id"), "n")
-    terms = both.where(F.col("kind") == "term").select(
-        F.col("id").cast("int").alias("term_id"), "n")
-    return docs, terms
+def weighted_responsibilities(counts: DataFrame, docs: DataFrame, terms: DataFrame,
+                              params: EMParams) -> DataFrame:
+    """One E-step: ``doc_id, term_id, c`` (``c = cnt · g``) from the previous state.
+
+    ``docs`` and ``terms`` hold ``doc_id``/``term_id`` and ``n`` (k cells).
+    Topic cells travel as arrays, which keeps every operator narrow enough for
+    whole-stage code generation whatever k is.
+    """
+    return _spread(_scored(counts, docs, terms, params), params.k, "u")
 
 
 def to_columns(state: DataFrame, key: str, k: int) -> DataFrame:
@@ -203,60 +205,30 @@ def to_cells(state: DataFrame, key: str, k: int) -> DataFrame:
     return state.select(key, _cells([F.col(c) for c in _names("n", k)]).alias("n"))
 
 
-def accumulate(resp: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """Document and term states (columns ``n0..``) from responsibilities ``g0..``."""
-    weighted = resp.select("doc_id", "term_id",
-                           _cells([F.col("cnt") * F.col(f"g{t}") for t in range(k)]).alias("c"))
-    docs, terms = split_cells(accumulate_cells(weighted, k))
-    return to_columns(docs, "doc_id", k), to_columns(terms, "term_id", k)
-
-
-def em_update(counts: DataFrame, docs: DataFrame, terms: DataFrame,
-              params: EMParams) -> tuple[DataFrame, DataFrame]:
-    """Apply one EM update to states in column form; returns the new ones (lazy)."""
-    k = params.k
-    both = update_cells(counts, to_cells(docs, "doc_id", k), to_cells(terms, "term_id", k),
-                        params)
-    docs, terms = split_cells(both)
-    return to_columns(docs, "doc_id", k), to_columns(terms, "term_id", k)
-
-
 def log_likelihood(counts: DataFrame, docs: DataFrame, terms: DataFrame,
                    params: EMParams) -> DataFrame:
     """One row ``n_tokens, log_likelihood``: Σ cnt · log Σ_t θ[d,t] φ[w,t].
 
     ``docs`` and ``terms`` are states with ``n`` as k cells. The estimates
-    are the MAP ones of the state: φ[w,t] = (N[w,t] + η − 1) / (N[t] + V(η − 1))
-    and θ[d,t] = (N[d,t] + α − 1) / (Σ_t N[d,t] + k(α − 1)). The join has the
-    shape of one E-step: counts meet the shuffled document state and the
-    broadcast term state, and everything sums to one row.
+    are the MAP ones of the state, with
+    θ[d,t] = (N[d,t] + α − 1) / (Σ_t N[d,t] + k(α − 1)).
     """
     k = params.k
-    doc_side = docs.select("doc_id", F.col("n").alias("d"))
-    term_side = terms.select("term_id", F.col("n").alias("w"))
-    if params.vocab_size * k <= MAX_BROADCAST_CELLS:
-        term_side = F.broadcast(term_side)
-    totals = terms.agg(_cells([F.sum(F.col("n")[t]) for t in range(k)]).alias("s"))
-    joined = (counts.join(doc_side.hint("shuffle_hash"), "doc_id")
-              .join(term_side, "term_id")
-              .crossJoin(F.broadcast(totals)))
-    d, w, s = F.col("d"), F.col("w"), F.col("s")
-    smooth = params.vocab_size * (params.eta - 1.0)
+    u, d = F.col("u"), F.col("d")
     doc_total = _total([d[t] for t in range(k)]) + F.lit(k * (params.alpha - 1.0))
-    p = _total([(w[t] + F.lit(params.eta - 1.0)) / (s[t] + F.lit(smooth))
-                * (d[t] + F.lit(params.alpha - 1.0)) for t in range(k)]) / doc_total
-    return joined.agg(F.sum("cnt").cast("long").alias("n_tokens"),
-                      F.sum(F.col("cnt") * F.log(p)).alias("log_likelihood"))
+    p = _total([u[t] for t in range(k)]) / doc_total
+    return _scored(counts, docs, terms, params).agg(
+        F.sum("cnt").cast("long").alias("n_tokens"),
+        F.sum(F.col("cnt") * F.log(p)).alias("log_likelihood"))
 
 
 class EMState:
-    """The saved states of one fit: ``<dir>/params`` and ``<dir>/update-NNNNN``.
+    """The saved states of one fit: ``<dir>/params``, ``<dir>/input`` and ``<dir>/update-NNNNN``.
 
-    An update is one Parquet table partitioned by ``kind`` (``doc`` or
-    ``term``) holding ``id`` and ``n`` (k cells), written by a single job.
-    It counts as complete once Spark's commit marker ``_SUCCESS`` exists,
-    which the commit protocol writes only after every file of the job is in
-    place.
+    An update has two Parquet tables, ``docs`` and ``terms``, each with its id
+    and ``n`` (k cells). It is complete once Spark's commit marker ``_SUCCESS``
+    exists in both, which the commit protocol writes only after every file of
+    a job is in place.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -286,31 +258,36 @@ class EMState:
         if tuple(saved) != input_digest(counts, vocab):
             raise ValueError(f"the counts or the vocabulary changed since the fit under {self.path}")
 
-    def write_cells(self, i: int, both: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Write update ``i`` from a ``kind, id, n`` table; return it read back."""
-        both.write.mode("overwrite").partitionBy("kind").parquet(self._update_dir(i))
-        return self.read_cells(i)
-
-    def write(self, i: int, docs: DataFrame, terms: DataFrame,
-              k: int) -> tuple[DataFrame, DataFrame]:
-        """Write update ``i`` from states in column form; return them read back."""
-        both = (to_cells(docs, "doc_id", k).select(F.lit("doc").alias("kind"),
-                                                   F.col("doc_id").cast("long").alias("id"), "n")
-                .unionByName(to_cells(terms, "term_id", k).select(
-                    F.lit("term").alias("kind"), F.col("term_id").cast("long").alias("id"), "n")))
-        self.write_cells(i, both)
-        return self.read(i, k)
+    def write_sums(self, i: int, weighted: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """Write both states of update ``i`` from the weighted responsibilities.
+
+        Returns ``(docs, terms)``; the documents are still partitioned like
+        ``weighted``, which must be partitioned by ``doc_id``.
+        """
+        def docs() -> DataFrame:
+            kept = checkpoint_partitioned(cell_sums(weighted, "doc_id", k))
+            kept.write.mode("overwrite").parquet(f"{self._update_dir(i)}/docs")
+            return kept
+
+        with ThreadPoolExecutor(1) as beside:
+            kept = beside.submit(docs)
+            cell_sums(weighted, "term_id", k).write.mode("overwrite").parquet(
+                f"{self._update_dir(i)}/terms")
+            return kept.result(), self._table(i, "terms", "term_id int")
+
+    def _table(self, i: int, kind: str, key: str) -> DataFrame:
+        return self.spark.read.schema(f"{key}, n array<double>").parquet(
+            f"{self._update_dir(i)}/{kind}")
 
     def is_complete(self, i: int) -> bool:
-        return path_exists(self.spark, f"{self._update_dir(i)}/_SUCCESS")
+        return all(path_exists(self.spark, f"{self._update_dir(i)}/{kind}/_SUCCESS")
+                   for kind in ("docs", "terms"))
 
     def read_cells(self, i: int) -> tuple[DataFrame, DataFrame]:
         """``(docs, terms)`` of update ``i`` with ``n`` as k cells."""
         if not self.is_complete(i):
             raise ValueError(f"update {i} under {self.path} is not complete")
-        table = self.spark.read.schema("id long, n array<double>, kind string").parquet(
-            self._update_dir(i))
-        return split_cells(table)
+        return self._table(i, "docs", "doc_id long"), self._table(i, "terms", "term_id int")
 
     def read(self, i: int, k: int) -> tuple[DataFrame, DataFrame]:
         """``(docs, terms)`` of update ``i`` with columns ``n0..n{k-1}``."""
@@ -382,11 +359,12 @@ class EMModel:
                        terms=spark.read.parquet(f"{base}/terms"))
 
 
-def _run(counts: DataFrame, state: EMState, params: EMParams, first: int,
-         last: int) -> None:
-    docs, terms = state.read_cells(first - 1)
+def _run(counts: DataFrame, docs: DataFrame, terms: DataFrame, state: EMState,
+         params: EMParams, first: int, last: int) -> None:
+    """Apply updates ``first`` to ``last``; ``docs`` is partitioned like ``counts``."""
     for i in range(first, last + 1):
-        docs, terms = state.write_cells(i, update_cells(counts, docs, terms, params))
+        docs, terms = state.write_sums(i, weighted_responsibilities(counts, docs, terms, params),
+                                       params.k)
 
 
 INPUT_DIGEST = "pairs long, pairs_hash long, terms long, terms_hash long"
@@ -405,14 +383,15 @@ def input_digest(counts: DataFrame, vocab: DataFrame) -> tuple[int, int, int, in
 def lda_em(counts: DataFrame, vocab: DataFrame, k: int = 3, max_iter: int = 10,
            alpha: float | None = None, eta: float | None = None, seed: int = 42,
            state_dir: str | None = None, stop_after: int | None = None,
-           vocab_size: int | None = None) -> EMModel:
+           vocab_size: int | None = None, start: DataFrame | None = None) -> EMModel:
     """Fit EM LDA on ``counts`` (doc_id, term_id, cnt) over ``vocab``.
 
     Runs exactly ``max_iter`` updates from the md5 start (or stops after
     ``stop_after`` updates, leaving a resumable state). Each update's state
     is saved under ``state_dir`` (a fresh folder under the checkpoint
     directory by default); a folder that already holds a fit is refused.
-    Documents without terms take no part.
+    Documents without terms take no part. ``start`` holds topics to start from
+    instead: ``term_id, p`` (k cells) for every term of the vocabulary.
     """
     spark = counts.sparkSession
     v = vocab.count() if vocab_size is None else vocab_size
@@ -420,13 +399,14 @@ def lda_em(counts: DataFrame, vocab: DataFrame, k: int = 3, max_iter: int = 10,
     state = EMState(spark, state_dir or fresh_dir(spark, "em-state"))
     if path_exists(spark, f"{state.path}/params"):
         raise ValueError(f"{state.path} already holds a fit: resume it or name another folder")
-    state.write_input(counts, vocab)
-    state.write_params(params)
     prepared = prepare_counts(counts)
-    state.write_cells(0, accumulate_cells(start_weights(prepared, params.k, params.seed),
-                                          params.k))
+    state.write_input(prepared, vocab)
+    state.write_params(params)
+    weighted = (start_weights(prepared, params.k, params.seed) if start is None
+                else estimated_start(prepared, start, params))
+    docs, terms = state.write_sums(0, weighted, params.k)
     last = params.max_iter if stop_after is None else min(stop_after, params.max_iter)
-    _run(prepared, state, params, 1, last)
+    _run(prepared, docs, terms, state, params, 1, last)
     docs, terms = state.read(last, params.k)
     return EMModel(params=params, vocab=vocab, docs=docs, terms=terms)
 
@@ -447,8 +427,10 @@ def resume_em(counts: DataFrame, vocab: DataFrame, state_dir: str,
         raise ValueError(f"no complete update under {state_dir}")
     if not state.is_complete(start):
         raise ValueError(f"update {start} under {state_dir} is not complete")
-    state.check_input(counts, vocab)
     prepared = prepare_counts(counts)
-    _run(prepared, state, params, start + 1, params.max_iter)
+    state.check_input(prepared, vocab)
+    docs, terms = state.read_cells(start)
+    docs = checkpoint_partitioned(docs.repartition(prepared_partitions(spark), "doc_id"))
+    _run(prepared, docs, terms, state, params, start + 1, params.max_iter)
     docs, terms = state.read(params.max_iter, params.k)
     return EMModel(params=params, vocab=vocab, docs=docs, terms=terms)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from weakref import WeakKeyDictionary
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Makes Spark delete a query's shuffle files when the query ends.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Held while a plan is made under settings other than the session's own.
+_planning = threading.Lock()
 #: Folders of the tables that this process has stored.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -120,7 +123,7 @@ def checkpoint_partitioned(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but the result keeps its hash partitioning.
 
     Spark records a checkpoint's partitioning only from a non-adaptive plan,
-    so adaptive execution is switched off for this one action. Later joins
+    so this one plan is made with adaptive execution off. Later joins
     and aggregations on the same key then need no shuffle of this table.
 
     Columns are checkpointed under fresh names and renamed back above the
@@ -135,10 +138,13 @@ def checkpoint_partitioned(df: DataFrame) -> DataFrame:
     names = df.columns
     staged = df.select(*[F.col(f"`{c}`").alias(f"_p{i}") for i, c in enumerate(names)])
     key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        saved = checkpoint(staged)
-    finally:
-        spark.conf.set(key, previous)
+    # Only planning needs the setting, so other threads of the session wait for no job.
+    with _planning:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "false")
+        try:
+            staged._jdf.queryExecution().executedPlan()
+        finally:
+            spark.conf.set(key, previous)
+    saved = checkpoint(staged)
     return saved.select(*[F.col(f"_p{i}").alias(c) for i, c in enumerate(names)])

@@ -14,8 +14,11 @@ def test_one_update_from_given_start(spark):
         [(0, 0, 2.0, 1.0, 0.0), (0, 1, 1.0, 0.5, 0.5), (1, 1, 1.0, 0.5, 0.5),
          (1, 2, 3.0, 0.0, 1.0)], "doc_id long, term_id int, cnt double, g0 double, g1 double")
     counts = resp.select("doc_id", "term_id", "cnt")
-    docs, terms = em.accumulate(resp, 2)
-    docs, terms = em.em_update(counts, docs, terms, params)
+    weighted = resp.select("doc_id", "term_id", F.expr("array(cnt * g0, cnt * g1)").alias("c"))
+    for _ in range(2):
+        docs, terms = (em.cell_sums(weighted, key, 2) for key in ("doc_id", "term_id"))
+        weighted = em.weighted_responsibilities(counts, docs, terms, params)
+    docs, terms = em.to_columns(docs, "doc_id", 2), em.to_columns(terms, "term_id", 2)
     vocab = spark.createDataFrame([(i, f"t{i}", 1) for i in range(3)],
                                   "term_id int, term string, term_count long")
     model = em.EMModel(params=params, vocab=vocab, docs=docs, terms=terms)
@@ -190,3 +193,19 @@ def test_state_folder_and_input_are_guarded(spark, scratch):
     with pytest.raises(ValueError, match="changed since"):
         em.resume_em(counts.where("doc_id < 5"), vocab, folder)
     assert em.resume_em(counts, vocab, folder).docs.count() == 6
+
+
+def test_an_update_moves_no_counts_and_no_document_state(spark, small_fit):
+    bow, counts, model = small_fit
+    prepared = em.prepare_counts(counts)
+    weighted = em.start_weights(prepared, 3, 42)
+    docs = em.checkpoint_partitioned(em.cell_sums(weighted, "doc_id", 3))
+    terms = em.to_cells(model.terms, "term_id", 3)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        update = em.cell_sums(em.weighted_responsibilities(prepared, docs, terms, model.params),
+                              "doc_id", 3)
+        plan = update._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "ShuffledHashJoin" in plan and "hashpartitioning" not in plan
