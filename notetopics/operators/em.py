@@ -32,7 +32,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,10 @@ class EMParams:
     def from_json(text: str) -> "EMParams":
         return EMParams(**json.loads(text))
 
+    def with_vocabulary(self, size: int) -> "EMParams":
+        """The same parameters for a vocabulary of another size."""
+        return replace(self, vocab_size=size)
+
 
 def em_params(k: int, max_iter: int, vocab_size: int, alpha: float | None = None,
               eta: float | None = None, seed: int = 42) -> EMParams:
@@ -289,6 +293,13 @@ class EMState:
             raise ValueError(f"update {i} under {self.path} is not complete")
         return self._table(i, "docs", "doc_id long"), self._table(i, "terms", "term_id int")
 
+    def read_terms(self, first: int, last: int) -> DataFrame:
+        """``update, term_id, n`` of several updates at once."""
+        folders = [f"{self._update_dir(i)}/terms" for i in range(first, last + 1)]
+        update = F.regexp_extract(F.col("_metadata.file_path"), "update-([0-9]+)/terms/", 1)
+        return self.spark.read.schema("term_id int, n array<double>").parquet(*folders).select(
+            update.cast("int").alias("update"), "term_id", "n")
+
     def read(self, i: int, k: int) -> tuple[DataFrame, DataFrame]:
         """``(docs, terms)`` of update ``i`` with columns ``n0..n{k-1}``."""
         docs, terms = self.read_cells(i)
@@ -393,13 +404,30 @@ def lda_em(counts: DataFrame, vocab: DataFrame, k: int = 3, max_iter: int = 10,
     Documents without terms take no part. ``start`` holds topics to start from
     instead: ``term_id, p`` (k cells) for every term of the vocabulary.
     """
-    spark = counts.sparkSession
     v = vocab.count() if vocab_size is None else vocab_size
     params = em_params(k, max_iter, v, alpha, eta, seed)
+    return _fit(prepare_counts(counts), vocab, params, state_dir, stop_after, start)
+
+
+def lda_em_fits(counts: DataFrame, vocab: DataFrame, settings: list[EMParams],
+                state_dirs: list[str] | None = None) -> list[EMModel]:
+    """One fit for each of several settings over the same counts, side by side.
+
+    The counts are prepared once. An update of one fit waits for small steps
+    most of its time, so the fits share the cluster well.
+    """
+    prepared = prepare_counts(counts)
+    dirs = state_dirs or [None] * len(settings)
+    with ThreadPoolExecutor(max(1, len(settings))) as beside:
+        return list(beside.map(lambda s, d: _fit(prepared, vocab, s, d), settings, dirs))
+
+
+def _fit(prepared: DataFrame, vocab: DataFrame, params: EMParams, state_dir: str | None,
+         stop_after: int | None = None, start: DataFrame | None = None) -> EMModel:
+    spark = prepared.sparkSession
     state = EMState(spark, state_dir or fresh_dir(spark, "em-state"))
     if path_exists(spark, f"{state.path}/params"):
         raise ValueError(f"{state.path} already holds a fit: resume it or name another folder")
-    prepared = prepare_counts(counts)
     state.write_input(prepared, vocab)
     state.write_params(params)
     weighted = (start_weights(prepared, params.k, params.seed) if start is None
