@@ -10,6 +10,8 @@ broadcast it.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from ..session import checkpoint
 # Number of terms the topic jobs keep.
 VOCABULARY_SIZE = 10_000
 
+# The frequent-items sketch errs by at most this many times N / tracked items.
+SKETCH_ERROR = 3.5
+
 # Above this many terms the vocabulary is joined by shuffle, not broadcast.
 MAX_BROADCAST_TERMS = 2_000_000
 
@@ -113,58 +118,18 @@ def approx_distinct_terms(tokens: DataFrame, tokens_col: str = "tokens",
 
 def approx_term_frequencies(tokens: DataFrame, tokens_col: str = "tokens",
                             support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Frequent terms with approximate counts, in one pass (Misra-Gries).
-
-    Each partition keeps at most ``1/error`` counters over its own tokens
-    (pandas inside the task), the summaries are merged by a shuffle on the
-    term and pruned again, and terms with an estimate below
-    ``(support - error) * N`` are dropped. Every estimate undercounts by at
-    most ``error * N`` (the summaries merge as in Agarwal et al., Mergeable
-    Summaries, 2012), so every term with count >= ``support * N`` is reported
-    and none below ``(support - error) * N``.
-    """
-    capacity = int(1.0 / error)
-
-    # The summarizer runs in the Python workers; it is self-contained so it
-    # ships by value and needs nothing of this package there.
-    def summarize(batches):
-        import pandas as pd
-
-        def prune(counts):
-            # Misra-Gries reduction: subtract the (capacity + 1)-th largest count.
-            if len(counts) <= capacity:
-                return counts
-            cut = sorted(counts.values(), reverse=True)[capacity]
-            return {t: c - cut for t, c in counts.items() if c > cut}
-
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            vc = pdf["term"].value_counts()
-            total += int(vc.sum())
-            for term, c in vc.items():
-                counts[term] = counts.get(term, 0) + int(c)
-            if len(counts) > 4 * capacity:
-                counts = prune(counts)
-        counts = prune(counts)
-        yield pd.DataFrame({"term": list(counts.keys()) + [None],
-                            "est_count": pd.Series(list(counts.values()) + [total],
-                                                   dtype="int64")})
-
-    exploded = tokens.select(F.explode(tokens_col).alias("term"))
-    partial = exploded.mapInPandas(summarize, "term string, est_count long")
-    total = partial.where(F.col("term").isNull()).agg(F.sum("est_count").alias("n"))
-    merged = partial.where(F.col("term").isNotNull()).groupBy("term").agg(
-        F.sum("est_count").alias("est_count"))
-    # Merging summaries keeps the error bound once the merged counts are
-    # reduced by the (capacity + 1)-th largest value; below it, estimates
-    # carry no information.
-    threshold = merged.select(F.col("est_count")).orderBy(F.col("est_count").desc()).limit(
-        capacity + 1).agg(F.when(F.count(F.lit(1)) > capacity, F.min("est_count"))
-                          .otherwise(F.lit(0)).alias("cut"))
-    reduced = merged.crossJoin(F.broadcast(threshold)).select(
-        "term", (F.col("est_count") - F.col("cut")).alias("est_count"))
-    return (reduced.crossJoin(F.broadcast(total))
-            .where(F.col("est_count") >= F.lit(support - error) * F.col("n"))
-            .select("term", F.col("est_count").cast("long").alias("est_count")))
+    """``term, est_count`` of frequent terms, approximately and in one pass.
 
+    With N the number of all tokens, every term that makes up ``support`` of them is
+    reported, none below ``support - error``, and estimates are off by less than half
+    of ``error * N``. Spark's frequent-items sketch does the counting: it combines on
+    the map side, and its size follows from ``error``, not from the number of terms.
+    """
+    tracked = ceil(2 * SKETCH_ERROR / error)
+    # Terms at or above the reporting limit; no more can reach it.
+    limit = support - error / 2
+    found = tokens.select(F.explode(tokens_col).alias("term")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(term, {min(tracked, ceil(2 / limit))}, {tracked})").alias("top"))
+    return found.select("n", F.inline("top")).where(F.col("count") >= F.lit(limit) * F.col("n")).select(
+        F.col("item").alias("term"), F.col("count").cast("long").alias("est_count"))

@@ -97,3 +97,19 @@ def test_approximate_frequencies_are_within_bounds(spark, data_root):
         assert abs(value - exact[term]) <= n / 2000
     distinct = note_jobs.approx_note_distinct_terms(spark, f"{data_root}/odd").first()[0]
     assert abs(distinct - len(exact)) <= 0.05 * len(exact)
+
+
+def test_frequent_terms_hold_their_bounds_with_more_terms_than_tracked(spark):
+    docs = spark.range(200).select(F.expr(
+        "transform(sequence(1, 1000), i -> concat('w', int(exp(pmod(hash(id, i), 10000) / 10000D * 12))))")
+        .alias("tokens"))
+    exact = {r.term: r.term_count for r in vocabulary.term_frequencies(docs).collect()}
+    n, support, error = sum(exact.values()), 0.01, 0.005
+    tracked = 2 * vocabulary.SKETCH_ERROR / error
+    assert n == 200_000 and len(exact) > 3 * tracked
+    got = {r.term: r.est_count for r in vocabulary.approx_term_frequencies(
+        docs, support=support, error=error).collect()}
+    assert {t for t, c in exact.items() if c >= support * n} <= set(got)
+    assert all(exact[t] >= (support - error) * n and abs(exact[t] - c) <= error * n
+               for t, c in got.items())
+    assert vocabulary.approx_term_frequencies(docs.where("false")).count() == 0
