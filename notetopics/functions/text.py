@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # Shortest token kept by the topic jobs, counted in Unicode code points.
 MIN_TOKEN_LENGTH = 5
 
-# A token is a maximal run of Unicode letters (general category L).
-LETTER_RUN = r"\p{L}+"
+# Tokens are maximal runs of Unicode letters (general category L); this is what lies between.
+NON_LETTER_RUN = r"\P{L}+"
 
 # Any run of carriage returns and line feeds, in any mix.
 LINE_BREAK_RUN = r"[\r\n]+"
@@ -39,7 +39,7 @@ def tokenize(text: Column | str) -> Column:
     Digits, punctuation, apostrophes, hyphens, combining marks and white
     space all separate words. NULL text gives an empty array, never NULL.
     """
-    tokens = F.regexp_extract_all(F.lower(_col(text)), F.lit(LETTER_RUN), 0)
+    tokens = F.array_remove(F.split(F.lower(_col(text)), NON_LETTER_RUN), "")
     return F.coalesce(tokens, F.array().cast("array<string>"))
 
 
