@@ -29,6 +29,10 @@ SHIFT = 8
 #: Share of a notice's words that must stand in a text.
 FOUND = 0.7
 
+#: Documents whose places are sent to every task at most, about 100 bytes each; more are
+#: joined by a shuffle.
+BROADCAST_DOCS = 300_000
+
 #: Phrases that name a license wherever they stand.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by",
            "mit license": "mit"}
@@ -91,9 +95,9 @@ def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFra
 def candidate_places(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """``doc_id, places``: where each text may hold a notice.
 
-    A place has the notice's ``label`` and ``notice_words`` and its merged
-    ``diagonals``, each with the stretch of the notice that got votes on it. Copies
-    of a document vote for the same diagonals and so add nothing.
+    A place has the number of its ``notice`` and its merged ``diagonals``, each with
+    the stretch of the notice that got votes on it. Copies of a document vote for the
+    same diagonals and so add nothing.
     """
     known = notices.select("notice", F.posexplode(_grams(F.col("notice_words"))).alias("at", "gram"))
     grams = docs.select("doc_id", license_words(F.col("text")).alias("w")).select(
@@ -106,16 +110,15 @@ def candidate_places(docs: DataFrame, notices: DataFrame) -> DataFrame:
     merged = votes.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(in_order))
     places = merged.groupBy("doc_id", "notice", "place").agg(
         F.collect_list(F.struct("diagonal", "first", "last")).alias("diagonals"))
-    return places.join(F.broadcast(notices), "notice").groupBy("doc_id").agg(
-        F.collect_list(F.struct("label", "notice_words", "diagonals")).alias("places"))
+    return places.groupBy("doc_id").agg(F.collect_list(F.struct("notice", "diagonals")).alias("places"))
 
 
-def _share(words: Column, place: Column) -> Column:
-    """Share of a notice's words that stand in the text along the place's diagonals."""
-    same = F.flatten(F.transform(place["diagonals"], lambda d: F.filter(
+def _share(words: Column, diagonals: Column, notice_words: Column) -> Column:
+    """Share of a notice's words that stand in the text along the diagonals."""
+    same = F.flatten(F.transform(diagonals, lambda d: F.filter(
         F.sequence(d["first"], d["last"]),
-        lambda at: F.get(words, at + d["diagonal"]) == F.get(place["notice_words"], at))))
-    return F.size(F.array_distinct(same)) / F.size(place["notice_words"])
+        lambda at: F.get(words, at + d["diagonal"]) == F.get(notice_words, at))))
+    return F.size(F.array_distinct(same)) / F.size(notice_words)
 
 
 def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
@@ -142,14 +145,17 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     their own text. Other columns are ignored.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    places = stored(candidate_places(rows, notice_table(docs.sparkSession, notices)), "license-places")
+    table = notice_table(docs.sparkSession, notices)
+    labels = F.array(*[F.lit(label) for label, _ in notices])
+    notice_words = F.array(*[F.array(*map(F.lit, r.notice_words)) for r in table.orderBy("notice").collect()])
+    places = stored(candidate_places(rows, table), "license-places")
     found = places.withColumnRenamed("doc_id", "of")
-    joined = rows.join(sized_broadcast(found), F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    joined = rows.join(sized_broadcast(found, BROADCAST_DOCS), F.col("doc_id").eqNullSafe(F.col("of")), "left")
     judged = joined.select("doc_id", "places", license_words(F.col("text")).alias("w"))
     shares = F.transform("places", lambda p: F.struct(
-        p["label"].alias("label"),
+        F.get(labels, p["notice"]).alias("label"),
         F.array_min(F.transform(p["diagonals"], lambda d: d["first"] + d["diagonal"])).alias("first_word"),
-        _share(F.col("w"), p).alias("share")))
+        _share(F.col("w"), p["diagonals"], F.get(notice_words, p["notice"])).alias("share")))
     kept = F.coalesce(F.filter(shares, lambda s: s["share"] >= FOUND),
                       F.array().cast("array<struct<label:string,first_word:int,share:double>>"))
     return judged.select("doc_id", F.size("w").cast("long").alias("n_words"),
