@@ -41,19 +41,20 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
     Like a checkpoint this cuts the lineage and survives lost executors, but
     later reads take only the columns they need. The shuffle files behind it are
     deleted at once, so a job of many steps needs disk for one of them at a time.
+    ``compression="zstd"`` halves the files of tables that hold whole texts.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     table = spark.read.schema(df.schema).parquet(path)
