@@ -22,6 +22,10 @@ from notetopics.sources.tables import read_table
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: The profile of revisits whose payload equals that of an earlier record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Fragments beside whole records that are sent to every task at most; more are joined by a shuffle.
+BROADCAST_FRAGMENTS = 200_000
 #: Records a file holds at most; bounds what checking one file's chain needs.
 RECORDS_PER_FILE = 100_000
 
@@ -57,12 +61,16 @@ def write_archive(pages: DataFrame, path: str) -> None:
     def line(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                        "yyyy-MM-dd'T'HH:mm:ss'Z'")
     record = F.concat(
         F.lit(MAGIC),
+        line("WARC-Date", now),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(
             F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]+", "%20")),
+        line("WARC-Profile", F.when(revisit, F.lit(SAME_PAYLOAD))),
         line("WARC-Refers-To", F.when(revisit, F.concat(
             F.lit("<urn:page:"), F.col("first_id").cast("string"), F.lit(">")))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
@@ -104,9 +112,12 @@ def _reachable(candidates: pd.DataFrame) -> pd.DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All records under ``path``: file, offset, header (string), block (binary).
+    """All records under ``path``: file, header (string), block (binary).
 
-    Files cut off in the middle of a record give the records before it.
+    Files cut off in the middle of a record give the records before it. The chain of
+    a file is followed on the sizes of its fragments alone. Nearly all fragments are
+    a whole record and go on as they are; only those of payloads that hold the magic
+    line are put together by a shuffle.
     """
     raw = (spark.read.option("lineSep", MAGIC).text(path)
            .select(F.col("_metadata.file_path").alias("file"),
@@ -118,24 +129,24 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                       F.octet_length(head) + length.try_cast("long") + 2 * len(END))
     fragments = stored(raw.select(
         "*", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"),
-        F.coalesce(declared.cast("long"), F.lit(-1).cast("long")).alias("declared")), "fragments")
+        F.coalesce(declared.cast("long"), F.lit(-1).cast("long")).alias("declared")), "fragments", "zstd")
     chain = (fragments.select("file", "block", "row", "size", "declared").groupBy("file")
              .applyInPandas(_reachable, "file string, block long, row long, record long, at long, "
-                                        "parts int")
-             .where("record >= 0"))
-    owned = fragments.select("file", "block", "row", "value").join(chain, ["file", "block", "row"])
-    # a record is one fragment unless its payload holds the magic line
-    single = owned.where("parts = 1").select("file", F.col("record").alias("offset"), "value")
-    whole = (owned.where("parts > 1").groupBy("file", "record")
-             .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
-             .select("file", F.col("record").alias("offset"),
-                     F.array_join(F.col("parts.value"), MAGIC).alias("value")).union(single))
+                                        "parts int"))
+    split = sized_broadcast(stored(chain.where("parts > 1 OR record < 0"), "split-records"),
+                            BROADCAST_FRAGMENTS)
+    place = ["file", "block", "row"]
+    texts = fragments.select(*place, "value")
+    joined = (texts.join(split.where("record >= 0"), place).groupBy("file", "record")
+              .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
+              .select("file", F.array_join(F.col("parts.value"), MAGIC).alias("value")))
+    whole = texts.join(split, place, "left_anti").select("file", "value").union(joined)
     head = F.substring_index("value", END, 1)
     size = F.regexp_extract(F.concat(F.lit("\r\n"), head),
                             r"(?i)\r\nContent-Length: *(\d+)", 1).try_cast("long")
     body = F.expr(f"substring(CAST(value AS BINARY), octet_length(header) + {len(END) + 1}, size)")
     return (whole.withColumn("header", head).withColumn("size", size.cast("int"))
-            .select("file", "offset", "header", body.alias("block"), "size")
+            .select("file", "header", body.alias("block"), "size")
             .where(F.octet_length("block") == F.col("size")).drop("size"))
 
 
