@@ -4,10 +4,10 @@ The universe of hashed n-grams is cut into segments, more of them the larger the
 sets of a size band are. Two similar sets differ in few elements, so by the
 pigeonhole principle they agree on whole segments, and equal segments find the
 candidates. There are some spare segments beyond what the difference could touch, so
-similar sets agree on several. This pays for leaving out the costliest segments,
-those with hardly an element, which many documents share; and a document that
-shares no more segments than there are spare ones has no partner at all. How many are
-spare follows from a set's own size and the largest partner it may have. Small sets
+similar sets agree on several. This pays for leaving out each set's costliest
+segments, those that most documents have too, in one order for all sets: of the
+segments that two similar sets share, the rarest stays in both. How many are spare
+follows from a set's own size and the largest partner it may have. Small sets
 differ in one element at most; they find each other through their neighbourhood of
 one deletion. Candidates are verified on whole sets, after a bitmap of each set has
 ruled out the pairs that differ too much at first sight.
@@ -33,9 +33,8 @@ SPARE, SPARE_PART = 3, 5
 BAND_RATIO = 1.25
 #: Sets of either side that are compared in one task at a time, about.
 BLOCK = 2000
-#: Bytes of a hash that are sent for comparison. Two different n-grams among a thousand of
-#: either side are taken for equal once in a million comparisons.
-ITEM = 5
+#: Sets with most copies, which are joined without sending the copies to one task.
+OFTEN_COPIED = 1000
 #: Longs of a set's bitmap.
 BITMAP = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -63,17 +62,6 @@ def shingle_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(shingle_hashes((text or "").encode().lower().split(), n))
 
 
-def packed_set(s: np.ndarray) -> bytes:
-    """A set for comparison: the upper ``ITEM`` bytes of each hash, in order."""
-    return s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :ITEM].tobytes()
-
-
-def unpacked_set(packed: bytes) -> np.ndarray:
-    out = np.zeros((len(packed) // ITEM, 8), np.uint8)
-    out[:, :ITEM] = np.frombuffer(packed, np.uint8).reshape(-1, ITEM)
-    return out.view(">u8").ravel().astype(np.uint64)
-
-
 def bitmap(s: np.ndarray) -> np.ndarray:
     """``BITMAP`` longs in which every element of a set flips one bit.
 
@@ -116,10 +104,7 @@ def _segments(s: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
 
     Two similar sets meet in the band of the larger one. Returns the signatures, their
     room (a similar set has more than that many of them too), their band, and
-    whether it is the set's own. Segments with no element or one are left out, those
-    with fewest elements first, as far as there are spare segments. All sets leave
-    them out in the same order, so a segment that two sets share and only one leaves out
-    is paid for by that one.
+    whether it is the set's own.
     """
     _, ends = bands(percent)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(s), dtype=np.uint64)])
@@ -132,14 +117,11 @@ def _segments(s: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
         m = most + 1 + max(SPARE, most // SPARE_PART)
         edges = (np.arange(1, m, dtype=np.float64) * (2.0**64 / m)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(s, edges), [len(s)]])
-        elements = np.diff(cuts)
         spare = m - 1 - difference(len(s) + min(end, largest), percent)
-        out = min(spare, int((elements < 2).sum()))
         names = np.arange(m, dtype=np.uint64) + np.uint64((band + 1) << 32)
-        signs = _mixed(total[cuts[1:]] - total[cuts[:-1]] + _mixed(names * MIX))
-        found.append(signs[np.argsort(elements, kind="stable")[out:]])
-        rooms.append(np.full(m - out, spare - out))
-        bands_.append(np.full(m - out, band))
+        found.append(_mixed(total[cuts[1:]] - total[cuts[:-1]] + _mixed(names * MIX)))
+        rooms.append(np.full(m, spare))
+        bands_.append(np.full(m, band))
     band = np.concatenate(bands_)
     return np.concatenate(found), np.concatenate(rooms), band, band == first
 
@@ -205,10 +187,14 @@ def _signed(out: list[tuple]) -> pa.RecordBatch:
         "own": pa.array(np.concatenate(own))})
 
 
-def _with_partners(shared: DataFrame) -> DataFrame:
-    """The segments of sets that share enough of one band's segments to have a partner."""
-    counts = shared.groupBy("node", "kind").agg(F.count("*").alias("_shared"))
-    return shared.join(counts, ["node", "kind"]).where(F.col("_shared") > F.col("room")).drop("_shared")
+def _rarest(shared: DataFrame) -> DataFrame:
+    """The segments of each set without the ``room`` most frequent ones of a band.
+
+    Nothing stays of a set that shares too few segments to have a partner.
+    """
+    costliest = Window.partitionBy("node", "kind").orderBy(F.col("often").desc(), "sign")
+    return (shared.withColumn("_rank", F.row_number().over(costliest))
+            .where(F.col("_rank") > F.col("room")).drop("_rank", "often", "room"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -218,7 +204,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     their block once and not with every pair.
     """
     def check(pairs: pd.DataFrame, sides: pd.DataFrame) -> pd.DataFrame:
-        of = {n: unpacked_set(x) for n, x in zip(sides["node"], sides["items"], strict=True)}
+        of = {n: np.frombuffer(x, np.uint64) for n, x in zip(sides["node"], sides["items"], strict=True)}
         keep = []
         for a, b in zip(pairs["a"], pairs["b"], strict=True):
             x, y = of[a], of[b]
@@ -279,10 +265,7 @@ def _linked(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int)
             x, y = (_side(known, side) for side in "ab")
             pairs = (x.join(y, (F.col("a_sign") == F.col("b_sign")) & (F.col("a_kind") == F.col("b_kind"))
                             & (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component"))
-                            & (F.col("a_own") | F.col("b_own")) & _may_be_similar(percent))
-                     .groupBy("a", "b", "a_kind")
-                     .agg(F.count("*").alias("n"), F.max(F.greatest("a_room", "b_room")).alias("room"))
-                     .where("n > room"))
+                            & (F.col("a_own") | F.col("b_own")) & _may_be_similar(percent)))
         else:
             order = Window.partitionBy("sign").orderBy(F.xxhash64("node", F.lit(turn)))
             pivot = (open_.withColumn("_n", F.row_number().over(order)).where("_n = 1")
@@ -312,14 +295,15 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     """
     rows = stored(document_sets(docs, n), "sets")
     # equal sets are one node, named by its smallest document
-    nodes = rows.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node")).where(
-        "node is not null")
+    nodes = rows.where("n_shingles > 0").groupBy("same").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies")).where("node is not null")
     signs = _signatures(docs, n, percent)
     group = Window.partitionBy("sign")
     met = (F.min("same").over(group) != F.max("same").over(group)) & F.max("own").over(group)
-    shared = stored(signs.withColumn("_met", met).where("_met").drop("_met").distinct()
-                    .join(nodes, "same").drop("same"), "shared")
-    members = stored(_with_partners(shared.where("kind >= 0")), "members")
+    shared = stored(signs.select("*", met.alias("_met"), F.count("*").over(group).alias("often"))
+                    .where("_met").drop("_met").distinct()
+                    .join(nodes.select("same", "node"), "same").drop("same"), "shared")
+    members = stored(_rarest(shared.where("kind >= 0")), "members")
     whole = shared.where("kind = -1").select("sign", F.col("node").alias("a"))
     links = stored(whole.join(shared.where("kind = -2").select("sign", F.col("node").alias("b")), "sign")
                    .select("a", "b").distinct(), "deletions")
@@ -331,7 +315,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     def compared(texts: pd.Series) -> pd.DataFrame:
         found = [shingle_set(t, n) for t in texts]
         maps = np.array([bitmap(s) for s in found], np.int64).reshape(-1, BITMAP)
-        return pd.DataFrame({"items": [packed_set(s) for s in found], "size": [len(s) for s in found]}
+        return pd.DataFrame({"items": [s.tobytes() for s in found], "size": [len(s) for s in found]}
                             | {b: maps[:, i] for i, b in enumerate(bits)})
 
     sets = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -342,11 +326,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     discard(shared)
     labels = _linked(members, sets, links, percent)
     discard(members, sets)
-    named = nodes.join(labels, "node", "left").select(
-        "same", F.coalesce("component", "node").alias("component_id"))
-    return rows.join(named, "same", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-        .otherwise(F.col("doc_id")).alias("component_id"))
+    named = stored(nodes.join(labels, "node", "left").select(
+        "same", "copies", F.coalesce("component", "node").alias("component_id")), "named")
+    # All copies of a text have one key; those of the most copied texts stay where they are.
+    hot = F.broadcast(named.orderBy(F.col("copies").desc(), "same").limit(OFTEN_COPIED)
+                      .select("same", F.col("component_id").alias("hot_id")))
+    judged = rows.join(hot, "same", "left")
+    settled = F.col("hot_id").isNotNull() | (F.col("n_shingles") == 0)
+    rest = judged.where(~settled).join(named.select("same", "component_id"), "same", "left")
+    return judged.where(settled).select(
+        "doc_id", "n_shingles", F.coalesce("hot_id", "doc_id").alias("component_id")).union(
+        rest.select("doc_id", "n_shingles", "component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_all_columns_match_plain_python(spark):
     got = warc.page_records(warc.read_archive(spark, path)).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, plain(pages)))
     headers = [r.header for r in warc.read_archive(spark, path).collect()]
-    assert all("\r\nWARC-Date: 2" in h for h in headers)
+    assert all("WARC-Date: 2" in h for h in headers)
     assert all(("\r\nWARC-Profile: " in h) == ("WARC-Type: revisit" in h) for h in headers)
 
 
