@@ -239,6 +239,18 @@ def plan_sequences(histogram: dict[int, int], capacity: int = 1024, groups: int
     return slots
 
 
+def fewest_sequences(histogram: dict[int, int], capacity: int = 1024) -> list[tuple[int, ...]]:
+    """The plan of :func:`plan_sequences` that needs the fewest sequences.
+
+    Finer groups round less but leave more sequences of their own kind, so a few
+    settings are tried; all work on the histogram alone. The last one has no
+    large lengths, which is best fit in falling order.
+    """
+    plans = [plan_sequences(histogram, capacity, groups, small)
+             for groups, small in ((2000, capacity // 4), (5000, capacity // 4), (1, capacity))]
+    return min(plans, key=lambda slots: max((s[3] + s[2] - s[1] for s in slots), default=0))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """``pieces`` with a sequence_id and an offset in that sequence.
 
@@ -254,7 +266,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     counts = pieces.groupBy("length", shard).agg(F.count("*").alias("_n"))
     histogram = {r.length: r.n for r in
                  counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    slots = spark.createDataFrame(plan_sequences(histogram, capacity), SLOTS)
+    slots = spark.createDataFrame(fewest_sequences(histogram, capacity), SLOTS)
     before = Window.partitionBy("length").orderBy("_shard").rowsBetween(
         Window.unboundedPreceding, -1)
     starts = counts.select("length", "_shard",

@@ -123,7 +123,8 @@ def outlier_distances(counts: DataFrame, least_texts: int = 100, bulk: float = 0
     Peers are texts of one language and source; groups below ``least_texts`` are
     estimated together. The first estimate takes the texts nearest to the group's
     medians; each step then takes the ``bulk`` nearest to the last estimate. Distances
-    are scaled so that their median is that of normal data.
+    are scaled so that their median is that of normal data; where most texts of a
+    group are alike the median is 0, and distances stay as they are.
     """
     sizes = counts.groupBy(*PEERS).agg(F.count("*").alias("_n"))
     pooled = F.col("_n") < least_texts
@@ -140,7 +141,7 @@ def outlier_distances(counts: DataFrame, least_texts: int = 100, bulk: float = 0
         near = _distances(rows, groups)
     middle = near.groupBy(*PEERS).agg(F.percentile_approx("d2", 0.5, 1000).alias("_middle"))
     return near.join(middle, list(PEERS)).withColumn(
-        "d2", F.col("d2") * F.least(F.lit(1.0), CHI2_MEDIAN / F.col("_middle"))).drop("_middle")
+        "d2", F.col("d2") * F.least(F.lit(1.0), F.try_divide(F.lit(CHI2_MEDIAN), "_middle"))).drop("_middle")
 
 
 def judge_documents(docs: DataFrame, limit: float = CHI2_LIMIT) -> DataFrame:
