@@ -45,26 +45,9 @@ def vectorize(tokens: DataFrame, vocab: DataFrame, tokens_col: str = "tokens") -
     return model.transform(tokens)
 
 
-def vectors_from_counts(docs: DataFrame, counts: DataFrame, vocab_size: int) -> DataFrame:
-    """``doc_id, features`` built from long-form counts, one vector per document.
-
-    Used where one document spans several records (their counts are summed
-    first), so each row holds at most ``vocab_size`` entries. Building the
-    ML vector is a small per-document Python helper.
-    """
-    from pyspark.ml.linalg import VectorUDT
-
-    def to_vector(size, indices, values):
-        from pyspark.ml.linalg import SparseVector
-        return SparseVector(size, indices or [], values or [])
-
-    build = F.udf(to_vector, VectorUDT())
-    packed = counts.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
-        "term_id", F.col("cnt").cast("double").alias("value")))).alias("cells"))
-    ids = docs.select("doc_id").distinct()
-    joined = ids.join(packed, "doc_id", "left")
-    return joined.select("doc_id", build(F.lit(vocab_size), F.col("cells.term_id"),
-                                         F.col("cells.value")).alias("features"))
+def merge_records(tokens: DataFrame) -> DataFrame:
+    """``doc_id, tokens``: one row per document whose tokens arrive in several records."""
+    return tokens.groupBy("doc_id").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
 
 
 def lda_online(vectors: DataFrame, k: int = 3, max_iter: int = 10, seed: int = 42,

@@ -161,7 +161,7 @@ def run_topic_job_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_topics_online(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the online optimizer: top ten terms per topic."""
     bow = entity_bag_of_words(entity_lines(spark, data_dir), stopword_list(spark, data_dir))
-    vectors = online.vectors_from_counts(bow.tokens, bow.counts(), bow.vocab_size)
+    vectors = online.vectorize(online.merge_records(bow.tokens), bow.vocab)
     model = online.lda_online(vectors, k=TOPICS, max_iter=UPDATES, seed=SEED)
     weights = online.online_term_weights(spark, model, bow.vocab_size)
     return topics.top_terms_per_topic(weights, bow.vocab, TERMS_PER_TOPIC)

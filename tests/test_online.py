@@ -8,7 +8,8 @@ def _planted(spark):
     counts = spark.createDataFrame(rows, "doc_id long, term_id int, cnt long")
     vocab = spark.createDataFrame([(i, f"w{i:02d}", 1) for i in range(30)],
                                   "term_id int, term string, term_count long")
-    return counts, vocab
+    tokens = counts.join(vocab, "term_id").select("doc_id", F.expr("array_repeat(term, int(cnt))").alias("tokens"))
+    return online.vectorize(online.merge_records(tokens), vocab), vocab
 
 
 def test_mini_batch_fraction():
@@ -17,8 +18,7 @@ def test_mini_batch_fraction():
 
 
 def test_online_recovers_planted_topics_for_several_seeds(spark):
-    counts, vocab = _planted(spark)
-    vectors = online.vectors_from_counts(counts.select("doc_id").distinct(), counts, 30)
+    vectors, vocab = _planted(spark)
     for seed in (42, 1, 2):
         model = online.lda_online(vectors, k=3, max_iter=50, seed=seed,
                                   fraction=online.mini_batch_fraction(60, 50), num_partitions=1)
@@ -32,8 +32,7 @@ def test_online_recovers_planted_topics_for_several_seeds(spark):
 
 
 def test_same_seed_and_partitioning_give_same_model(spark):
-    counts, _ = _planted(spark)
-    vectors = online.vectors_from_counts(counts.select("doc_id").distinct(), counts, 30)
+    vectors, _ = _planted(spark)
     runs = []
     for _ in range(2):
         model = online.lda_online(vectors, k=3, max_iter=5, seed=7, num_partitions=2)
