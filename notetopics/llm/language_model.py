@@ -1,18 +1,19 @@
 """Language-model scoring by context-tree weighting over bytes.
 
-The next byte is read bit by bit. Each context, of zero up to ``DEPTH`` bytes, has a
-Krichevsky-Trofimov estimate for every bit, and context-tree weighting mixes the
-estimates of all depths by how well each explains the training texts. Counts come
-from all training texts; a context gets a node of its own from a fixed share of
-the training bytes on, so the tree that tasks receive is bounded at any corpus
-size. Word counts for the unigram score are exact: frequent words, whose number
-a share bounds too, go to the tasks, and all others are joined.
+The next byte is read bit by bit. Each context of up to ``DEPTH`` bytes that the
+training texts hold is a node with a Krichevsky-Trofimov estimate for every bit,
+and context-tree weighting mixes the estimates of all depths by how well each
+explains the training texts. The tree is a table with a row per context and bit,
+so it grows with the corpus and no task or driver ever holds it. Texts are scored in
+blocks: each block looks up its distinct byte sequences once. Word counts for the
+unigram score are exact: frequent words, whose number a share bounds, go to the
+tasks, and all others are joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from math import log10
+from math import log, log10, pi
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,22 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notetopics.session import stored
+from notetopics.session import discard, stored
 from notetopics.sources.tables import read_table
 
-DEPTH = 5
+#: Bytes of the longest contexts; with the next byte they fit into 56 bits.
+DEPTH = 6
 #: A byte that UTF-8 never uses ends every text and fills the context before it.
 END = 0xFF
-#: Share of the training bytes that a context needs for a node of its own.
-NODE_SHARE = 2e-5
 #: Share of the training tokens from which on a word's count goes to every task.
 WORD_SHARE = 1e-6
+#: Bytes that are scored at a time, and those that look up their sequences together.
 CHUNK = 4 << 20
+BLOCK = 32 << 20
+PARTS = {"block": pa.int64(), "row": pa.int64(), "doc_id": pa.int64(), "text": pa.binary(),
+         "word": pa.binary(), "gram": pa.int64(), "n": pa.int64()}
+SCORED = ("row long, doc_id long, n_tokens long, common long, base double, score double, "
+          "bytes long, rare array<binary>")
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -38,16 +44,37 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _buffer(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts with ``DEPTH`` end bytes before and after each, and where each starts."""
+def _sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte to predict after its context, as a number, and where each text starts.
+
+    The end of a text is predicted too.
+    """
     gap = bytes([END]) * DEPTH
     data = np.frombuffer(gap + gap.join(texts) + gap, dtype=np.uint8)
-    sizes = np.array([len(t) + DEPTH for t in texts])
-    return data, DEPTH + np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    code = np.zeros(len(data) - DEPTH, dtype=np.int64)
+    for i in range(DEPTH + 1):
+        code = (code << 8) | data[i:len(data) - DEPTH + i]
+    sizes = np.array([len(t) for t in texts])
+    starts = np.concatenate([[0], np.cumsum(sizes + DEPTH)[:-1]])
+    real = np.ones(len(code), dtype=bool)
+    for i in range(1, DEPTH):  # end bytes after the first one only fill the gap
+        at = starts + sizes + i
+        real[at[at < len(real)]] = False
+    return code[real], np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with the sums of their numbers."""
+    if not len(keys):
+        return keys, n
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.nonzero(np.diff(keys, prepend=keys[0] - 1))[0]
+    return keys[first], np.add.reduceat(n[order], first)
 
 
 def _chunks(batches):
-    """Rows of the batches in groups of about ``CHUNK`` characters."""
+    """Rows of the batches in groups of about ``CHUNK`` characters; texts come second."""
     for batch in batches:
         rows, size = [], 0
         for row in zip(*batch.columns, strict=True):
@@ -60,173 +87,132 @@ def _chunks(batches):
             yield rows
 
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct byte sequences of a context and its next byte, with counts."""
-    data, starts = _buffer(texts)
-    code = np.zeros(len(data) - DEPTH, dtype=np.uint64)
-    for i in range(DEPTH + 1):
-        code = (code << np.uint64(8)) | data[i:len(data) - DEPTH + i]
-    real = np.ones(len(code), dtype=bool)
-    ends = starts - DEPTH + np.array([len(t) for t in texts])
-    for i in range(1, DEPTH):  # only the first end byte after a text is predicted
-        real[(ends + i)[ends + i < len(real)]] = False
-    return np.unique(code[real], return_counts=True)
+def _part(**columns) -> pa.RecordBatch:
+    size = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[c], kind) if c in columns else pa.nulls(size, kind)
+         for c, kind in PARTS.items()], names=list(PARTS))
+
+
+def _counted(words: Counter):
+    items = list(words.items())
+    for at in range(0, len(items), 50_000):
+        word, n = zip(*items[at:at + 50_000], strict=True)
+        yield _part(word=word, n=n)
+
+
+def _sequences_of(block: int, found: list[tuple]):
+    grams, counts = _summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
+    for at in range(0, len(grams), 100_000):
+        gram, n = grams[at:at + 100_000], counts[at:at + 100_000]
+        yield _part(block=np.full(len(gram), block), gram=gram, n=n)
 
 
-def _count(batches):
-    """Counts of words and of byte sequences in the texts of a task."""
-    words, grams = Counter(), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+def _read(batches):
+    """Texts as lower-cased words, in blocks, with their words and byte sequences.
+
+    Counts are those in training texts; sequences that only others hold count 0.
+    """
+    words, found, size = Counter(), [], 0
+    block = row = TaskContext.get().partitionId() << 40
     for rows in _chunks(batches):
-        texts = [text_words(text) for _, text in rows]
-        for w in texts:
-            words.update(w)
-        words[b""] += len(texts)  # the end of a text counts as a token
-        new = _grams([b" ".join(w) for w in texts])
-        keys, at = np.unique(np.concatenate([grams[0], new[0]]), return_inverse=True)
-        grams = keys, np.bincount(at, np.concatenate([grams[1], new[1]])).astype(np.int64)
+        texts = [text_words(text) for _, text, _ in rows]
+        for w, (_, _, train) in zip(texts, rows, strict=True):
+            if train:
+                words.update(w)
+                words[b""] += 1  # the end of a text counts as a token
+        joined = [b" ".join(w) for w in texts]
+        yield _part(block=[block] * len(rows), row=range(row, row + len(rows)),
+                    doc_id=[r[0] for r in rows], text=joined)
+        row += len(rows)
+        for training in (True, False):
+            some = [t for t, r in zip(joined, rows, strict=True) if r[2] == training]
+            if some:
+                grams, n = np.unique(_sequences(some)[0], return_counts=True)
+                found.append((grams, n * training))
+        size += sum(map(len, joined))
+        if size >= BLOCK:
+            yield from _sequences_of(block, found)
+            found, size, block = [], 0, block + 1
         if len(words) > 300_000:
             yield from _counted(words)
             words = Counter()
     yield from _counted(words)
-    for at in range(0, len(grams[0]), 50_000):
-        keys, n = (x[at:at + 50_000] for x in grams)
-        yield pa.RecordBatch.from_pydict({
-            "word": pa.nulls(len(keys), pa.binary()), "gram": pa.array(keys.astype(np.int64)),
-            "n": pa.array(n)})
+    if found:
+        yield from _sequences_of(block, found)
 
 
-def _counted(words: Counter):
-    items = list(words.items())
-    for at in range(0, len(items), 50_000):
-        part = items[at:at + 50_000]
-        yield pa.RecordBatch.from_pydict({
-            "word": pa.array([w for w, _ in part], pa.binary()),
-            "gram": pa.nulls(len(part), pa.int64()), "n": pa.array([n for _, n in part], pa.int64())})
+def _log_gamma(x: Column) -> Column:
+    """Logarithm of the gamma function for positive numbers (Stirling's series)."""
+    z, low = x + 8, x
+    for i in range(1, 8):
+        low = low * (x + i)
+    return ((z - 0.5) * F.log(z) - z + 0.918938533204672742 + 1 / (12 * z)
+            - 1 / (360 * z * z * z) - F.log(low))
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """word or gram, and n: how often each occurs in all texts of ``docs``."""
-    return stored(docs.select("doc_id", F.col("text").cast("string"))
-                  .mapInArrow(_count, "word binary, gram long, n long")
-                  .groupBy("word", "gram").agg(F.sum("n").alias("n")), "counts")
+def _bits(gram: str) -> Column:
+    """The eight bits of a sequence's last byte: node (context and bits before) and bit."""
+    context = F.shiftleft(F.shiftright(gram, 8), 8)
+    last = F.col(gram).bitwiseAND(255).bitwiseOR(256)
+    return F.explode(F.array(*[F.struct(
+        context.bitwiseOR(F.shiftright(last, 8 - i)).alias("node"),
+        F.shiftright(last, 7 - i).bitwiseAND(1).alias("bit")) for i in range(8)]))
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Logarithm of the gamma function for positive arguments (Stirling's series)."""
-    low, z = np.zeros_like(x), x + 8
-    for i in range(8):
-        low += np.log(x + i)
-    return (z - 0.5) * np.log(z) - z + 0.918938533204672742 + 1 / (12 * z) - 1 / (360 * z**3) - low
+def _weighed(nodes: DataFrame, inner: bool) -> DataFrame:
+    """Adds a node's estimate of a one, its weighted log probability and own share of it."""
+    zeros, ones = F.col("zeros"), F.col("ones")
+    own = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
+           - log(pi))
+    nodes = nodes.withColumn("own", F.when(zeros + ones > 0, own).otherwise(0.0))
+    high, gap = F.greatest("own", "below"), F.abs(F.col("own") - F.col("below"))
+    weighted = high + F.log1p(F.exp(-gap)) - F.log(F.lit(2.0)) if inner else F.col("own")
+    return nodes.withColumn("weighted", weighted).select(
+        "node", "zeros", "ones", "weighted", ((ones + 0.5) / (zeros + ones + 1)).alias("estimate"),
+        F.exp(F.col("own") - F.log(F.lit(2.0)) - F.col("weighted")).alias("stay"))
 
 
-def _mixed_ones(zeros: np.ndarray, ones: np.ndarray, parent: np.ndarray, inner: np.ndarray,
-                levels: list[np.ndarray]) -> np.ndarray:
-    """Probability of a one at every node, mixed over all nodes above it.
+def sequence_scores(grams: DataFrame) -> DataFrame:
+    """gram and score: log10 probability of each sequence's last byte after the others.
 
-    Columns are bits to predict; ``levels`` lists the nodes by depth.
+    ``grams`` has distinct sequences of ``DEPTH`` + 1 bytes as numbers and n, how often
+    training texts hold them. A context that they never hold takes the
+    mixture of the longest one they do; without any, all bytes are equally likely.
     """
-    own = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
-           - np.log(np.pi))
-    below, weighted = np.zeros_like(own), own.copy()
-    for at in reversed(levels):
-        split = at[inner[at]]
-        weighted[split] = np.logaddexp(own[split], below[split]) - np.log(2)
-        if parent[at[0]] >= 0:
-            np.add.at(below, parent[at], weighted[at])
-    # the share that a node's own estimate has against those of longer contexts
-    stay = np.where(inner[:, None], np.exp(own - np.log(2) - weighted), 1.0)
-    estimate = (ones + 0.5) / (zeros + ones + 1)
-    mixed, left = np.zeros_like(own), np.ones_like(own)
-    for at in levels:
-        up = parent[at]
-        if up[0] >= 0:
-            mixed[at], left[at] = mixed[up], left[up] * (1 - stay[up])
-        mixed[at] += left[at] * stay[at] * estimate[at]
-    return np.clip(mixed, 1e-12, 1 - 1e-12)
-
-
-class ContextTree:
-    """Next-byte log probabilities of every leaf of a weighted context tree.
-
-    ``contexts`` maps each context (most recent byte last) to counts of the next
-    byte; every suffix of a context must be there too. Older bytes without a
-    node of their own share one leaf per context.
-    """
-
-    def __init__(self, contexts: dict[bytes, np.ndarray]):
-        order = sorted(contexts, key=len)
-        kids: dict[bytes, list[bytes]] = {c: [] for c in order}
-        for c in order:
-            if c:
-                kids[c[1:]].append(c)
-        counts, number, parent = [], {}, []
-        for c in order:
-            number[c] = len(counts)
-            counts.append(contexts[c])
-            parent.append(number[c[1:]] if c else -1)
-        shared = {}
-        for c in order:
-            if kids[c]:
-                shared[c] = len(counts)
-                counts.append(contexts[c] - sum(contexts[k] for k in kids[c]))
-                parent.append(number[c])
-        n = np.array(counts, dtype=float)
-        counts.clear()
-        self.child = np.repeat(np.arange(len(n), dtype=np.int32)[:, None], 256, axis=1)
-        for c in order:
-            if kids[c]:
-                self.child[number[c]] = shared[c]
-                for k in kids[c]:
-                    self.child[number[c], k[0]] = number[k]
-        depth = np.array([len(c) for c in order] + [len(c) + 1 for c in shared])
-        self.leaf_log10 = self._weigh(n, np.array(parent), depth)
-
-    @staticmethod
-    def _weigh(n: np.ndarray, parent: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        inner = np.zeros(len(n), dtype=bool)
-        inner[parent[parent >= 0]] = True
-        levels = [np.nonzero(depth == d)[0] for d in range(depth.max() + 1)]
-        out = np.zeros((len(n), 256), dtype=np.float32)
-        for level in range(8):  # the bits of the next byte, highest first
-            bits = n.reshape(len(n), 1 << level, 2, -1)
-            width = 256 >> level
-            for first in range(0, 1 << level, 16):  # a few of their contexts at a time
-                some = bits[:, first:first + 16].sum(axis=3)
-                p = _mixed_ones(some[:, :, 0], some[:, :, 1], parent, inner, levels)
-                both = np.log10(np.stack([1 - p, p], axis=2)).reshape(len(n), -1)
-                at = first * width
-                out[:, at:at + p.shape[1] * width] += np.repeat(both, width // 2, axis=1)
-        return out
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        data, starts = _buffer(texts)
-        node = np.zeros(len(data) - DEPTH, dtype=np.int32)
-        for d in range(1, DEPTH + 1):
-            node = self.child[node, data[DEPTH - d:len(data) - d]]
-        value = self.leaf_log10[node, data[DEPTH:]].astype(float)
-        total = np.concatenate([[0.0], np.cumsum(value)])
-        first = starts - DEPTH
-        return total[first + [len(t) + 1 for t in texts]] - total[first]
-
-
-def context_tree(counts: DataFrame) -> ContextTree:
-    """The tree of all contexts that hold at least ``NODE_SHARE`` of the bytes."""
-    grams = counts.where("gram is not null")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    contexts = {b"": np.zeros(256)}
-    for d in range(DEPTH + 1):
-        context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1)
-        rows = (grams.groupBy(context.alias("context"), F.col("gram").bitwiseAND(255).alias("next"))
-                .agg(F.sum("n").alias("n")).groupBy("context")
-                .agg(F.sum("n").alias("all"), F.collect_list("next").alias("next"),
-                     F.collect_list("n").alias("n"))
-                .where(F.col("all") >= NODE_SHARE * total).collect())
-        for r in rows:  # at most 1 / NODE_SHARE
-            of = np.zeros(256)
-            of[r["next"]] = r["n"]
-            contexts[r["context"].to_bytes(d, "big")] = of
-    return ContextTree(contexts)
+    bits = grams.select("gram", "n", _bits("gram").alias("b")).select("gram", "n", "b.*")
+    one = F.sum(F.col("n") * F.col("bit")).cast("double")
+    level = bits.groupBy("node").agg(
+        (F.sum("n").cast("double") - one).alias("zeros"), one.alias("ones"))
+    levels = []
+    for depth in range(DEPTH, -1, -1):  # from the longest contexts to the empty one
+        levels.append(stored(_weighed(level, depth < DEPTH), "contexts"))
+        shorter = F.col("node").bitwiseAND((1 << 8 * depth) - 1)
+        level = levels[-1].groupBy(shorter.alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below"))
+    # sure: what shorter contexts add to the probability of a one; left: the share of longer ones
+    above = None
+    for depth in range(DEPTH + 1):
+        nodes = levels.pop()
+        if above is None:
+            both = nodes.select("*", F.lit(0.5).alias("last"), F.lit(0.0).alias("sure"),
+                                F.lit(1.0).alias("left"))
+        else:
+            up = F.col("node").bitwiseAND((1 << 8 * depth) - 1)
+            both = nodes.withColumn("up", up).join(above.withColumnRenamed("node", "up"), "up")
+        mine = F.col("left") * F.col("estimate")
+        here = stored(both.select(
+            "node", F.when(F.col("zeros") + F.col("ones") > 0, F.col("sure") + mine)
+            .otherwise(F.col("last")).alias("last"), (F.col("sure") + mine * F.col("stay")).alias("sure"),
+            (F.col("left") * (1 - F.col("stay"))).alias("left")), "mixtures")
+        discard(nodes, *([] if above is None else [above]))
+        above = here
+    p = F.when(F.col("bit") == 1, F.col("last")).otherwise(1 - F.col("last"))
+    scores = stored(bits.select("gram", "node", "bit").join(above.select("node", "last"), "node")
+                    .groupBy("gram").agg(F.sum(F.log10(F.greatest(p, F.lit(1e-12)))).alias("score")),
+                    "sequences")
+    discard(above)
+    return scores
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -239,46 +225,55 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     scored one by one and other columns ignored. Without training texts all
     words are unknown and all bytes equally likely.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string"), training.alias("_train"))
-    counts = corpus_counts(docs.where("_train").select("doc_id", "text"))
-    words = counts.where("word is not null").select("word", "n")
+    parts = stored(docs.select(
+        F.col("doc_id").cast("long"), F.col("text").cast("string"),
+        F.coalesce(training, F.lit(False)).alias("train")).mapInArrow(
+        _read, "block long, row long, doc_id long, text binary, word binary, gram long, n long"),
+        "texts", "zstd")
+    words = stored(parts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     whole = size.n + 0.1 * (size.v + 1)
     frequent = F.col("n") >= size.n * WORD_SHARE
     common = {bytes(r.word): log10((r.n + 0.1) / whole) for r in words.where(frequent).collect()}
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((context_tree(counts), common))
+    shared = docs.sparkSession.sparkContext.broadcast(common)
     unseen = log10(0.1 / whole)
+    grams = parts.where("gram is not null").select("block", "gram", "n")
+    counts = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "counts")
+    known_grams = sequence_scores(counts)
 
-    def score(batches):
-        tree, known = shared.value
-        row = TaskContext.get().partitionId() << 40
+    def score(texts: pa.Table, sequences: pa.Table) -> pa.Table:
+        known = shared.value
         end = known.get(b"")
-        for rows in _chunks(batches):
-            texts = [text_words(text) for _, text in rows]
-            joined = [b" ".join(w) for w in texts]
-            out = []
-            for (doc_id, _), words in zip(rows, texts, strict=True):
-                found = list(map(known.get, words))
-                rare = [w for w, f in zip(words, found, strict=True) if f is None]
-                n = len(words) - len(rare)
+        grams, logs = (sequences.column(c).to_numpy() for c in ("gram", "score"))
+        order = np.argsort(grams)
+        grams, logs = grams[order], logs[order]
+        out = []
+        columns = [texts.column(c).to_pylist() for c in ("row", "text", "doc_id")]
+        rows = list(zip(*columns, strict=True))
+        at = 0
+        while at < len(rows):
+            first, held = at, 0
+            while at < len(rows) and held < CHUNK:
+                held += len(rows[at][1])
+                at += 1
+            code, starts = _sequences([r[1] for r in rows[first:at]])
+            sums = np.add.reduceat(logs[np.searchsorted(grams, code)], starts)
+            for (row, text, doc_id), total in zip(rows[first:at], sums.tolist(), strict=True):
+                tokens = text.split()
+                found = list(map(known.get, tokens))
+                rare = [w for w, f in zip(tokens, found, strict=True) if f is None]
                 base = sum(filter(None, found)) + unseen * len(rare)
-                out.append((row, doc_id, len(words) + 1, n + (end is not None),
-                            base + (unseen if end is None else end), rare))
-                row += 1
-            columns = list(zip(*out, strict=True))
-            scores = tree.score(joined)
-            yield pa.RecordBatch.from_pydict({
-                "row": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()),
-                "n_tokens": pa.array(columns[2], pa.int64()),
-                "common": pa.array(columns[3], pa.int64()),
-                "base": pa.array(columns[4], pa.float64()), "score": pa.array(scores),
-                "bytes": pa.array([len(t) + 1 for t in joined], pa.int64()),
-                "rare": pa.array(columns[5], pa.list_(pa.binary()))})
-
-    scored = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "row long, doc_id long, n_tokens long, common long, base double, score double, "
-               "bytes long, rare array<binary>"), "scored")
+                out.append((row, doc_id, len(tokens) + 1, len(tokens) - len(rare) + (end is not None),
+                            base + (unseen if end is None else end), total, len(text) + 1, rare))
+        kinds = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.int64(), pa.list_(pa.binary())]
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)],
+                                    names=[c.split()[0] for c in SCORED.split(", ")])
+
+    texts = parts.where("text is not null").select("block", "row", "text", "doc_id")
+    scored = stored(texts.groupBy("block").cogroup(
+        grams.select(F.col("block").alias("of"), "gram").join(known_grams, "gram").groupBy("of"))
+        .applyInArrow(score, SCORED), "scored")
+    discard(parts, counts, known_grams)
     # every rare word has a small share of all tokens, so no key of this join is hot
     rare = (scored.select("row", F.explode("rare").alias("word"))
             .join(words.where(~frequent), "word")

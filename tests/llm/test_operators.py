@@ -142,13 +142,6 @@ def test_archive_round_trip(spark):
         assert got[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def test_context_tree_is_a_distribution():
-    counts = np.bincount(np.frombuffer(b"abracadabra", np.uint8), minlength=256).astype(float)
-    after_a = np.bincount(np.frombuffer(b"bcdb", np.uint8), minlength=256).astype(float)
-    tree = language_model.ContextTree({b"": counts, b"a": after_a})
-    assert np.allclose((10.0 ** tree.leaf_log10.astype(float)).sum(axis=1), 1, atol=1e-4)
-
-
 def test_passages_are_found_and_others_left(spark):
     random.seed(4)
     words = [f"w{i}" for i in range(3000)]
