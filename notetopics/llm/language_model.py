@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from notetopics.session import discard, stored
 from notetopics.sources.tables import read_table
 
-#: Bytes of the longest contexts; with the next byte they fit into 56 bits.
-DEPTH = 6
+#: Bytes of the longest contexts, 6 at most. One more makes about three times as many rows.
+DEPTH = 5
 #: A byte that UTF-8 never uses ends every text and fills the context before it.
 END = 0xFF
 #: Share of the training tokens from which on a word's count goes to every task.
@@ -142,13 +142,12 @@ def _read(batches):
         yield from _sequences_of(block, found)
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for positive numbers (Stirling's series)."""
-    z, low = x + 8, x
+    z, low = x + 8, x.copy()
     for i in range(1, 8):
-        low = low * (x + i)
-    return ((z - 0.5) * F.log(z) - z + 0.918938533204672742 + 1 / (12 * z)
-            - 1 / (360 * z * z * z) - F.log(low))
+        low *= x + i
+    return (z - 0.5) * np.log(z) - z + 0.918938533204672742 + 1 / (12 * z) - 1 / (360 * z**3) - np.log(low)
 
 
 def _bits(gram: str) -> Column:
@@ -160,17 +159,20 @@ def _bits(gram: str) -> Column:
         F.shiftright(last, 7 - i).bitwiseAND(1).alias("bit")) for i in range(8)]))
 
 
-def _weighed(nodes: DataFrame, inner: bool) -> DataFrame:
-    """Adds a node's estimate of a one, its weighted log probability and own share of it."""
-    zeros, ones = F.col("zeros"), F.col("ones")
-    own = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
-           - log(pi))
-    nodes = nodes.withColumn("own", F.when(zeros + ones > 0, own).otherwise(0.0))
-    high, gap = F.greatest("own", "below"), F.abs(F.col("own") - F.col("below"))
-    weighted = high + F.log1p(F.exp(-gap)) - F.log(F.lit(2.0)) if inner else F.col("own")
-    return nodes.withColumn("weighted", weighted).select(
-        "node", "zeros", "ones", "weighted", ((ones + 0.5) / (zeros + ones + 1)).alias("estimate"),
-        F.exp(F.col("own") - F.log(F.lit(2.0)) - F.col("weighted")).alias("stay"))
+def _weigh(batches):
+    """Weighted log probability of each node's bits, and the share its own estimate has in it.
+
+    ``below`` is that of all longer contexts, null where there are none.
+    """
+    for batch in batches:
+        zeros, ones = (batch.column(c).to_numpy() for c in ("zeros", "ones"))
+        below = batch.column("below").to_numpy(zero_copy_only=False)
+        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - log(pi)
+        own[zeros + ones == 0] = 0
+        weighted = np.logaddexp(own, np.where(np.isnan(below), own, below)) - log(2)
+        yield pa.RecordBatch.from_pydict({
+            "node": batch.column("node"), "zeros": batch.column("zeros"), "ones": batch.column("ones"),
+            "weighted": pa.array(weighted), "stay": pa.array(np.exp(own - log(2) - weighted))})
 
 
 def sequence_scores(grams: DataFrame) -> DataFrame:
@@ -183,10 +185,12 @@ def sequence_scores(grams: DataFrame) -> DataFrame:
     bits = grams.select("gram", "n", _bits("gram").alias("b")).select("gram", "n", "b.*")
     one = F.sum(F.col("n") * F.col("bit")).cast("double")
     level = bits.groupBy("node").agg(
-        (F.sum("n").cast("double") - one).alias("zeros"), one.alias("ones"))
+        (F.sum("n").cast("double") - one).alias("zeros"), one.alias("ones"),
+        F.lit(None).cast("double").alias("below"))
     levels = []
     for depth in range(DEPTH, -1, -1):  # from the longest contexts to the empty one
-        levels.append(stored(_weighed(level, depth < DEPTH), "contexts"))
+        levels.append(stored(level.mapInArrow(
+            _weigh, "node long, zeros double, ones double, weighted double, stay double"), "contexts"))
         shorter = F.col("node").bitwiseAND((1 << 8 * depth) - 1)
         level = levels[-1].groupBy(shorter.alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below"))
@@ -200,7 +204,7 @@ def sequence_scores(grams: DataFrame) -> DataFrame:
         else:
             up = F.col("node").bitwiseAND((1 << 8 * depth) - 1)
             both = nodes.withColumn("up", up).join(above.withColumnRenamed("node", "up"), "up")
-        mine = F.col("left") * F.col("estimate")
+        mine = F.col("left") * (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
         here = stored(both.select(
             "node", F.when(F.col("zeros") + F.col("ones") > 0, F.col("sure") + mine)
             .otherwise(F.col("last")).alias("last"), (F.col("sure") + mine * F.col("stay")).alias("sure"),
@@ -257,7 +261,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 held += len(rows[at][1])
                 at += 1
             code, starts = _sequences([r[1] for r in rows[first:at]])
-            sums = np.add.reduceat(logs[np.searchsorted(grams, code)], starts)
+            order = np.argsort(code)  # looking up sorted numbers is much faster
+            each = np.empty(len(code))
+            each[order] = logs[np.searchsorted(grams, code[order])]
+            sums = np.add.reduceat(each, starts)
             for (row, text, doc_id), total in zip(rows[first:at], sums.tolist(), strict=True):
                 tokens = text.split()
                 found = list(map(known.get, tokens))
