@@ -73,6 +73,28 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n[order], first)
 
 
+def _finder(keys: np.ndarray):
+    """A function that gives the places of numbers in the sorted ``keys``, which hold them all.
+
+    Most are found by one look into a table of hashes; keys that share a slot are searched.
+    """
+    shift = np.uint64(64 - len(keys).bit_length() - 3)
+
+    def slots(x: np.ndarray) -> np.ndarray:
+        return (x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64)
+
+    table = np.zeros(1 << (64 - int(shift)), dtype=np.int32)
+    table[slots(keys)] = np.arange(len(keys))
+
+    def places(x: np.ndarray) -> np.ndarray:
+        at = table[slots(x)]
+        other = np.nonzero(keys[at] != x)[0]
+        at[other] = np.searchsorted(keys, x[other])
+        return at
+
+    return places
+
+
 def _chunks(batches):
     """Rows of the batches in groups of about ``CHUNK`` characters; texts come second."""
     for batch in batches:
@@ -251,7 +273,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         grams, logs = (sequences.column(c).to_numpy() for c in ("gram", "score"))
         order = np.argsort(grams)
         grams, logs = grams[order], logs[order]
-        out = []
+        places, out = _finder(grams), []
         columns = [texts.column(c).to_pylist() for c in ("row", "text", "doc_id")]
         rows = list(zip(*columns, strict=True))
         at = 0
@@ -261,10 +283,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 held += len(rows[at][1])
                 at += 1
             code, starts = _sequences([r[1] for r in rows[first:at]])
-            order = np.argsort(code)  # looking up sorted numbers is much faster
-            each = np.empty(len(code))
-            each[order] = logs[np.searchsorted(grams, code[order])]
-            sums = np.add.reduceat(each, starts)
+            sums = np.add.reduceat(logs[places(code)], starts)
             for (row, text, doc_id), total in zip(rows[first:at], sums.tolist(), strict=True):
                 tokens = text.split()
                 found = list(map(known.get, tokens))
