@@ -11,14 +11,16 @@ document d, term w, topic t and vocabulary size V::
 
 Layout, chosen for corpora far larger than memory:
 
-* ``counts`` (doc_id, term_id, cnt) is hash-partitioned by ``doc_id`` once
-  and checkpointed; it is never shuffled again.
-* The document state (doc_id, k cells) is checkpointed in the same
-  partitions. Joining it to the counts and summing the next one by document
-  move no row of either.
+* The counts are hash-partitioned by ``doc_id`` once, a row with all terms for
+  each document, and checkpointed; they are never shuffled again.
+* The document state (doc_id, k cells) is dealt to the same partitions once per update
+  and checkpointed there, so joining it to the documents moves no row of either.
+* Numpy works on the pairs of many documents at once (see ``em_steps``), so an
+  update costs a few array operations per pair and topic.
 * The term estimates φ[w,t] = (N[w,t] + η − 1) / (N[t] + V·(η − 1)) are bounded
-  by the vocabulary size times k and are broadcast; the sums behind them
-  combine on the map side, so each partition ships at most V rows.
+  by the vocabulary size times k and are sent to every task; the sums behind them
+  combine within a task, so each ships at most V rows. Larger models join the
+  estimates to one row per document and term instead.
 * The two sums of an update do not depend on each other and run side by side.
 * Every update's state is written to a state folder under the shared
   checkpoint directory, which cuts the lineage, survives lost executors and
@@ -34,14 +36,17 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import em_steps
 from ..session import (as_column, checkpoint_partitioned, fresh_dir, list_names,
                        path_exists)
 
 # Term states above this many cells (8 bytes each) are joined by shuffle
-# instead of broadcast.
+# instead of being sent to every task.
 MAX_BROADCAST_CELLS = 10_000_000
 
 
@@ -106,8 +111,8 @@ def prepared_partitions(spark: SparkSession) -> int:
 def prepare_counts(counts: DataFrame) -> DataFrame:
     """Counts as doubles, hash-partitioned by ``doc_id`` and checkpointed.
 
-    Every update reads this table and aggregates per document on its
-    partitioning, so the corpus itself is shuffled once for the whole fit.
+    Every scoring of an update reads this table and joins the document state on its
+    partitioning, so the corpus itself is shuffled once for all of them.
     """
     typed = counts.select(as_column(counts, "doc_id", "doc_id", "bigint"),
                           as_column(counts, "term_id", "term_id", "int"),
@@ -116,6 +121,21 @@ def prepare_counts(counts: DataFrame) -> DataFrame:
         prepared_partitions(counts.sparkSession), "doc_id"))
 
 
+def prepare_documents(counts: DataFrame) -> DataFrame:
+    """``doc_id, terms, counts``: a row per document, hash-partitioned by it and checkpointed."""
+    typed = counts.select(as_column(counts, "doc_id", "doc_id", "bigint"), F.struct(
+        F.col("term_id").cast("int").alias("term"), F.col("cnt").cast("double").alias("cnt")).alias("pair"))
+    pairs = typed.repartition(prepared_partitions(counts.sparkSession), "doc_id").groupBy("doc_id").agg(
+        F.collect_list("pair").alias("pairs"))
+    return checkpoint_partitioned(pairs.select(
+        "doc_id", F.col("pairs.term").alias("terms"), F.col("pairs.cnt").alias("counts")))
+
+
+def document_pairs(documents: DataFrame) -> DataFrame:
+    """The rows of :func:`prepare_documents` as ``doc_id, term_id, cnt``, in the same partitions."""
+    return documents.select("doc_id", F.inline(F.arrays_zip("terms", "counts")).alias("term_id", "cnt"))
+
+
 def _cells(values: list[Column]) -> Column:
     return F.array(*values)
 
@@ -262,21 +282,19 @@ class EMState:
         if tuple(saved) != input_digest(counts, vocab):
             raise ValueError(f"the counts or the vocabulary changed since the fit under {self.path}")
 
-    def write_sums(self, i: int, weighted: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-        """Write both states of update ``i`` from the weighted responsibilities.
+    def write_sums(self, i: int, docs: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write both states of update ``i``, side by side, and return them.
 
-        Returns ``(docs, terms)``; the documents are still partitioned like
-        ``weighted``, which must be partitioned by ``doc_id``.
+        The documents stay in the partitions that ``docs`` has.
         """
-        def docs() -> DataFrame:
-            kept = checkpoint_partitioned(cell_sums(weighted, "doc_id", k))
+        def write_docs() -> DataFrame:
+            kept = checkpoint_partitioned(docs)
             kept.write.mode("overwrite").parquet(f"{self._update_dir(i)}/docs")
             return kept
 
         with ThreadPoolExecutor(1) as beside:
-            kept = beside.submit(docs)
-            cell_sums(weighted, "term_id", k).write.mode("overwrite").parquet(
-                f"{self._update_dir(i)}/terms")
+            kept = beside.submit(write_docs)
+            terms.write.mode("overwrite").parquet(f"{self._update_dir(i)}/terms")
             return kept.result(), self._table(i, "terms", "term_id int")
 
     def _table(self, i: int, kind: str, key: str) -> DataFrame:
@@ -370,12 +388,67 @@ class EMModel:
                        terms=spark.read.parquet(f"{base}/terms"))
 
 
-def _run(counts: DataFrame, docs: DataFrame, terms: DataFrame, state: EMState,
+def term_array(terms: DataFrame, k: int) -> np.ndarray:
+    """A term state on the driver, k × terms; ids that it lacks have no counts."""
+    table = terms.select("term_id", "n").toArrow().combine_chunks()
+    ids = table.column("term_id").to_numpy()
+    n = np.zeros((int(ids.max(initial=-1)) + 1, k))
+    n[ids] = table.column("n").combine_chunks().flatten().to_numpy().reshape(-1, k)
+    return np.ascontiguousarray(n.T)
+
+
+def _summed(documents: DataFrame, weigh: em_steps.Weigher, k: int) -> tuple[DataFrame, DataFrame]:
+    """Both states, from documents with ``terms``, ``counts`` and, after the start, ``n``."""
+    @F.arrow_udf("array<double>")
+    def by_document(*columns: pa.Array) -> pa.Array:
+        return em_steps.document_sums(columns, k, weigh)
+
+    def by_term(batches):
+        return em_steps.term_sums(batches, k, weigh)
+
+    # Spark forgets how rows are partitioned when Python adds a column to them
+    docs = documents.select("doc_id", by_document(*documents.columns).alias("n")).repartition(
+        prepared_partitions(documents.sparkSession), "doc_id")
+    parts = documents.mapInArrow(by_term, "term_id int, n array<double>")
+    sums = parts.groupBy("term_id").agg(*[F.sum(F.col("n")[t]).alias(f"n{t}") for t in range(k)])
+    return docs, to_cells(sums, "term_id", k)
+
+
+def _started(documents: DataFrame, params: EMParams,
+             start: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Both states of the md5 start, or of one from given topics (``term_id, p``)."""
+    k = params.k
+    if params.vocab_size * k > MAX_BROADCAST_CELLS:
+        pairs = document_pairs(documents)
+        weighted = (start_weights(pairs, k, params.seed) if start is None
+                    else estimated_start(pairs, start, params))
+        return cell_sums(weighted, "doc_id", k), cell_sums(weighted, "term_id", k)
+    if start is None:
+        return _summed(documents, em_steps.start_weigher(k, params.seed), k)
+    topics = documents.sparkSession.sparkContext.broadcast(
+        term_array(start.select("term_id", F.col("p").alias("n")), k))
+    return _summed(documents, em_steps.update_weigher(topics, 0.0), k)
+
+
+def _updated(documents: DataFrame, docs: DataFrame, terms: DataFrame,
+             params: EMParams) -> tuple[DataFrame, DataFrame]:
+    """Both states after one more update."""
+    k = params.k
+    if params.vocab_size * k > MAX_BROADCAST_CELLS:
+        weighted = weighted_responsibilities(document_pairs(documents), docs, terms, params)
+        return cell_sums(weighted, "doc_id", k), cell_sums(weighted, "term_id", k)
+    n, smooth = term_array(terms, k), params.eta - 1.0
+    topics = documents.sparkSession.sparkContext.broadcast(
+        (n + smooth) / (n.sum(1, keepdims=True) + params.vocab_size * smooth))
+    return _summed(documents.join(docs.hint("shuffle_hash"), "doc_id"),
+                   em_steps.update_weigher(topics, params.alpha - 1.0), k)
+
+
+def _run(documents: DataFrame, docs: DataFrame, terms: DataFrame, state: EMState,
          params: EMParams, first: int, last: int) -> None:
-    """Apply updates ``first`` to ``last``; ``docs`` is partitioned like ``counts``."""
+    """Apply updates ``first`` to ``last``; ``docs`` is partitioned like ``documents``."""
     for i in range(first, last + 1):
-        docs, terms = state.write_sums(i, weighted_responsibilities(counts, docs, terms, params),
-                                       params.k)
+        docs, terms = state.write_sums(i, *_updated(documents, docs, terms, params))
 
 
 INPUT_DIGEST = "pairs long, pairs_hash long, terms long, terms_hash long"
@@ -406,7 +479,7 @@ def lda_em(counts: DataFrame, vocab: DataFrame, k: int = 3, max_iter: int = 10,
     """
     v = vocab.count() if vocab_size is None else vocab_size
     params = em_params(k, max_iter, v, alpha, eta, seed)
-    return _fit(prepare_counts(counts), vocab, params, state_dir, stop_after, start)
+    return _fit(prepare_documents(counts), vocab, params, state_dir, stop_after, start)
 
 
 def lda_em_fits(counts: DataFrame, vocab: DataFrame, settings: list[EMParams],
@@ -416,7 +489,7 @@ def lda_em_fits(counts: DataFrame, vocab: DataFrame, settings: list[EMParams],
     The counts are prepared once. An update of one fit waits for small steps
     most of its time, so the fits share the cluster well.
     """
-    prepared = prepare_counts(counts)
+    prepared = prepare_documents(counts)
     dirs = state_dirs or [None] * len(settings)
     with ThreadPoolExecutor(max(1, len(settings))) as beside:
         return list(beside.map(lambda s, d: _fit(prepared, vocab, s, d), settings, dirs))
@@ -428,11 +501,9 @@ def _fit(prepared: DataFrame, vocab: DataFrame, params: EMParams, state_dir: str
     state = EMState(spark, state_dir or fresh_dir(spark, "em-state"))
     if path_exists(spark, f"{state.path}/params"):
         raise ValueError(f"{state.path} already holds a fit: resume it or name another folder")
-    state.write_input(prepared, vocab)
+    state.write_input(document_pairs(prepared), vocab)
     state.write_params(params)
-    weighted = (start_weights(prepared, params.k, params.seed) if start is None
-                else estimated_start(prepared, start, params))
-    docs, terms = state.write_sums(0, weighted, params.k)
+    docs, terms = state.write_sums(0, *_started(prepared, params, start))
     last = params.max_iter if stop_after is None else min(stop_after, params.max_iter)
     _run(prepared, docs, terms, state, params, 1, last)
     docs, terms = state.read(last, params.k)
@@ -455,8 +526,8 @@ def resume_em(counts: DataFrame, vocab: DataFrame, state_dir: str,
         raise ValueError(f"no complete update under {state_dir}")
     if not state.is_complete(start):
         raise ValueError(f"update {start} under {state_dir} is not complete")
-    prepared = prepare_counts(counts)
-    state.check_input(prepared, vocab)
+    prepared = prepare_documents(counts)
+    state.check_input(document_pairs(prepared), vocab)
     docs, terms = state.read_cells(start)
     docs = checkpoint_partitioned(docs.repartition(prepared_partitions(spark), "doc_id"))
     _run(prepared, docs, terms, state, params, start + 1, params.max_iter)
