@@ -12,7 +12,8 @@ document d, term w, topic t and vocabulary size V::
 Layout, chosen for corpora far larger than memory:
 
 * The counts are hash-partitioned by ``doc_id`` once, a row with all terms for
-  each document, and checkpointed; they are never shuffled again.
+  each document, and checkpointed; they are never shuffled again. There are as many
+  partitions as the counts need, since every update starts tasks for each.
 * The document state (doc_id, k cells) is dealt to the same partitions once per update
   and checkpointed there, so joining it to the documents moves no row of either.
 * Numpy works on the pairs of many documents at once (see ``em_steps``), so an
@@ -21,7 +22,7 @@ Layout, chosen for corpora far larger than memory:
   by the vocabulary size times k and are sent to every task; the sums behind them
   combine within a task, so each ships at most V rows. Larger models join the
   estimates to one row per document and term instead.
-* The two sums of an update do not depend on each other and run side by side.
+* One pass over the documents gives both sums of an update.
 * Every update's state is written to a state folder under the shared
   checkpoint directory, which cuts the lineage, survives lost executors and
   lets a stopped fit resume from its last complete update.
@@ -33,6 +34,7 @@ The start is deterministic and independent of partitioning:
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
@@ -42,12 +44,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import em_steps
-from ..session import (as_column, checkpoint_partitioned, fresh_dir, list_names,
-                       path_exists)
+from ..session import (as_column, checkpoint_partitioned, discard, fresh_dir, list_names,
+                       path_exists, stored)
 
 # Term states above this many cells (8 bytes each) are joined by shuffle
 # instead of being sent to every task.
 MAX_BROADCAST_CELLS = 10_000_000
+#: Document-term pairs that a partition of a fit holds; fewer where cores would be idle.
+PARTITION_PAIRS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -104,10 +108,19 @@ def _total(cols: list[Column]) -> Column:
 
 
 def prepared_partitions(spark: SparkSession) -> int:
-    """How many partitions counts and document states are dealt to."""
+    """How many partitions the counts of :func:`prepare_counts` are dealt to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fit_partitions(spark: SparkSession, pairs: int) -> int:
+    """How many partitions the documents of a fit and their state are dealt to.
+
+    Every update starts a few tasks for each, so there are as many as ``pairs``
+    needs and not more, but one for every core.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-pairs // PARTITION_PAIRS))
+
+
 def prepare_counts(counts: DataFrame) -> DataFrame:
     """Counts as doubles, hash-partitioned by ``doc_id`` and checkpointed.
 
@@ -125,10 +138,13 @@ def prepare_documents(counts: DataFrame) -> DataFrame:
     """``doc_id, terms, counts``: a row per document, hash-partitioned by it and checkpointed."""
     typed = counts.select(as_column(counts, "doc_id", "doc_id", "bigint"), F.struct(
         F.col("term_id").cast("int").alias("term"), F.col("cnt").cast("double").alias("cnt")).alias("pair"))
-    pairs = typed.repartition(prepared_partitions(counts.sparkSession), "doc_id").groupBy("doc_id").agg(
-        F.collect_list("pair").alias("pairs"))
-    return checkpoint_partitioned(pairs.select(
-        "doc_id", F.col("pairs.term").alias("terms"), F.col("pairs.cnt").alias("counts")))
+    documents = stored(typed.groupBy("doc_id").agg(F.collect_list("pair").alias("pairs")).select(
+        "doc_id", F.col("pairs.term").alias("terms"), F.col("pairs.cnt").alias("counts")), "documents")
+    pairs = documents.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()[0]
+    dealt = checkpoint_partitioned(documents.repartition(
+        fit_partitions(counts.sparkSession, pairs), "doc_id"))
+    discard(documents)
+    return dealt
 
 
 def document_pairs(documents: DataFrame) -> DataFrame:
@@ -397,41 +413,62 @@ def term_array(terms: DataFrame, k: int) -> np.ndarray:
     return np.ascontiguousarray(n.T)
 
 
-def _summed(documents: DataFrame, weigh: em_steps.Weigher, k: int) -> tuple[DataFrame, DataFrame]:
-    """Both states, from documents with ``terms``, ``counts`` and, after the start, ``n``."""
-    @F.arrow_udf("array<double>")
-    def by_document(*columns: pa.Array) -> pa.Array:
-        return em_steps.document_sums(columns, k, weigh)
+#: What becomes of the sums of one pass over the documents before both states read them.
+Hold = Callable[[DataFrame], DataFrame]
+
+
+def _lazy(sums: DataFrame) -> DataFrame:
+    return sums
 
-    def by_term(batches):
-        return em_steps.term_sums(batches, k, weigh)
 
-    # Spark forgets how rows are partitioned when Python adds a column to them
-    docs = documents.select("doc_id", by_document(*documents.columns).alias("n")).repartition(
-        prepared_partitions(documents.sparkSession), "doc_id")
-    parts = documents.mapInArrow(by_term, "term_id int, n array<double>")
-    sums = parts.groupBy("term_id").agg(*[F.sum(F.col("n")[t]).alias(f"n{t}") for t in range(k)])
-    return docs, to_cells(sums, "term_id", k)
+def _write_once(state: EMState, i: int, make: Callable[..., tuple[DataFrame, DataFrame]],
+                *given) -> tuple[DataFrame, DataFrame]:
+    """Write the states that ``make`` returns as update ``i``, from one pass over the documents."""
+    held: list[DataFrame] = []
 
+    def hold(sums: DataFrame) -> DataFrame:
+        held.append(stored(sums, "em-sums"))
+        return held[0]
 
-def _started(documents: DataFrame, params: EMParams,
-             start: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    written = state.write_sums(i, *make(*given, hold))
+    discard(*held)
+    return written
+
+
+def _summed(documents: DataFrame, weigh: em_steps.Weigher, k: int, partitions: int,
+            hold: Hold) -> tuple[DataFrame, DataFrame]:
+    """Both states, from documents with ``terms``, ``counts`` and, after the start, ``n``.
+
+    The document state is dealt to as many ``partitions`` as the documents.
+    """
+    sums = hold(documents.mapInArrow(lambda batches: em_steps.topic_sums(batches, k, weigh),
+                                     "doc_id long, term_id int, n array<double>"))
+    docs = sums.where("doc_id is not null").select("doc_id", "n").repartition(partitions, "doc_id")
+    # a task has summed its terms already, so their rows are few
+    terms = (sums.where("term_id is not null").select("term_id", "n")
+             .repartition(documents.sparkSession.sparkContext.defaultParallelism, "term_id")
+             .groupBy("term_id").agg(*[F.sum(F.col("n")[t]).alias(f"n{t}") for t in range(k)]))
+    return docs, to_cells(terms, "term_id", k)
+
+
+def _started(documents: DataFrame, params: EMParams, start: DataFrame | None,
+             hold: Hold = _lazy) -> tuple[DataFrame, DataFrame]:
     """Both states of the md5 start, or of one from given topics (``term_id, p``)."""
-    k = params.k
+    k, partitions = params.k, documents.rdd.getNumPartitions()
     if params.vocab_size * k > MAX_BROADCAST_CELLS:
         pairs = document_pairs(documents)
         weighted = (start_weights(pairs, k, params.seed) if start is None
                     else estimated_start(pairs, start, params))
         return cell_sums(weighted, "doc_id", k), cell_sums(weighted, "term_id", k)
     if start is None:
-        return _summed(documents, em_steps.start_weigher(k, params.seed), k)
+        return _summed(documents, em_steps.start_weigher(k, params.seed), k, partitions, hold)
     topics = documents.sparkSession.sparkContext.broadcast(
         term_array(start.select("term_id", F.col("p").alias("n")), k))
-    return _summed(documents, em_steps.update_weigher(topics, 0.0), k)
+    return _summed(documents, em_steps.update_weigher(topics, 0.0), k, partitions, hold)
 
 
-def _updated(documents: DataFrame, docs: DataFrame, terms: DataFrame,
-             params: EMParams) -> tuple[DataFrame, DataFrame]:
+def _updated(documents: DataFrame, docs: DataFrame, terms: DataFrame, params: EMParams,
+             hold: Hold = _lazy) -> tuple[DataFrame, DataFrame]:
     """Both states after one more update."""
     k = params.k
     if params.vocab_size * k > MAX_BROADCAST_CELLS:
@@ -441,14 +478,15 @@ def _updated(documents: DataFrame, docs: DataFrame, terms: DataFrame,
     topics = documents.sparkSession.sparkContext.broadcast(
         (n + smooth) / (n.sum(1, keepdims=True) + params.vocab_size * smooth))
     return _summed(documents.join(docs.hint("shuffle_hash"), "doc_id"),
-                   em_steps.update_weigher(topics, params.alpha - 1.0), k)
+                   em_steps.update_weigher(topics, params.alpha - 1.0), k,
+                   documents.rdd.getNumPartitions(), hold)
 
 
 def _run(documents: DataFrame, docs: DataFrame, terms: DataFrame, state: EMState,
          params: EMParams, first: int, last: int) -> None:
     """Apply updates ``first`` to ``last``; ``docs`` is partitioned like ``documents``."""
     for i in range(first, last + 1):
-        docs, terms = state.write_sums(i, *_updated(documents, docs, terms, params))
+        docs, terms = _write_once(state, i, _updated, documents, docs, terms, params)
 
 
 INPUT_DIGEST = "pairs long, pairs_hash long, terms long, terms_hash long"
@@ -503,7 +541,7 @@ def _fit(prepared: DataFrame, vocab: DataFrame, params: EMParams, state_dir: str
         raise ValueError(f"{state.path} already holds a fit: resume it or name another folder")
     state.write_input(document_pairs(prepared), vocab)
     state.write_params(params)
-    docs, terms = state.write_sums(0, *_started(prepared, params, start))
+    docs, terms = _write_once(state, 0, _started, prepared, params, start)
     last = params.max_iter if stop_after is None else min(stop_after, params.max_iter)
     _run(prepared, docs, terms, state, params, 1, last)
     docs, terms = state.read(last, params.k)
@@ -529,7 +567,7 @@ def resume_em(counts: DataFrame, vocab: DataFrame, state_dir: str,
     prepared = prepare_documents(counts)
     state.check_input(document_pairs(prepared), vocab)
     docs, terms = state.read_cells(start)
-    docs = checkpoint_partitioned(docs.repartition(prepared_partitions(spark), "doc_id"))
+    docs = checkpoint_partitioned(docs.repartition(prepared.rdd.getNumPartitions(), "doc_id"))
     _run(prepared, docs, terms, state, params, start + 1, params.max_iter)
     docs, terms = state.read(params.max_iter, params.k)
     return EMModel(params=params, vocab=vocab, docs=docs, terms=terms)

@@ -151,27 +151,44 @@ def _weighted(columns: list, k: int, weigh: Weigher) -> Iterator[tuple]:
         a = b
 
 
-def document_sums(columns: list, k: int, weigh: Weigher) -> pa.Array:
-    """The k topic counts of every document."""
-    sums = [np.add.reduceat(c, starts, axis=1).T.ravel() for _, starts, c in _weighted(columns, k, weigh)]
-    size = len(columns[0])
-    return pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32) * k),
-                                    pa.array(np.concatenate(sums) if sums else np.zeros(0)))
+def _cells(values: np.ndarray, k: int) -> pa.ListArray:
+    """Topic counts (k in a row for each document or term) as lists of k."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) // k + 1, dtype=np.int32) * k),
+                                    pa.array(values))
 
 
-def term_sums(batches: Iterator[pa.RecordBatch], k: int, weigh: Weigher) -> Iterator[pa.RecordBatch]:
-    """``term_id, n``: the k topic counts of every term in a task's documents."""
+def document_sums(columns: list, k: int, weigh: Weigher,
+                  seen: Callable[[np.ndarray, np.ndarray], None] | None = None) -> pa.Array:
+    """The k topic counts of every document; ``seen`` gets the terms and topic counts behind them."""
+    sums = [np.zeros(0)]
+    for terms, starts, c in _weighted(columns, k, weigh):
+        sums.append(np.add.reduceat(c, starts, axis=1).T.ravel())
+        if seen:
+            seen(terms, c)
+    return _cells(np.concatenate(sums), k)
+
+
+def topic_sums(batches: Iterator[pa.RecordBatch], k: int, weigh: Weigher) -> Iterator[pa.RecordBatch]:
+    """``doc_id, term_id, n``: the k topic counts of every document, and of every term in a task.
+
+    One of the two ids is null. Every pair is weighed once for both.
+    """
     total, held = np.zeros((k, 0)), np.zeros(0, bool)
+
+    def add(terms: np.ndarray, c: np.ndarray) -> None:
+        nonlocal total, held
+        size = max(total.shape[1], int(terms.max()) + 1)
+        total = np.pad(total, ((0, 0), (0, size - total.shape[1])))
+        held = np.pad(held, (0, size - len(held)))
+        held[terms] = True
+        for t in range(k):
+            total[t] += np.bincount(terms, c[t], size)
+
     for batch in batches:
-        for terms, _, c in _weighted(batch.columns, k, weigh):
-            size = max(total.shape[1], int(terms.max()) + 1)
-            total = np.pad(total, ((0, 0), (0, size - total.shape[1])))
-            held = np.pad(held, (0, size - len(held)))
-            held[terms] = True
-            for t in range(k):
-                total[t] += np.bincount(terms, c[t], size)
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch.column(0), "term_id": pa.nulls(len(batch), pa.int32()),
+            "n": document_sums(batch.columns, k, weigh, add)})
     found = np.nonzero(held)[0]
     yield pa.RecordBatch.from_pydict({
-        "term_id": pa.array(found, pa.int32()),
-        "n": pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * k),
-                                      pa.array(total[:, found].T.ravel()))})
+        "doc_id": pa.nulls(len(found), pa.int64()), "term_id": pa.array(found, pa.int32()),
+        "n": _cells(total[:, found].T.ravel(), k)})

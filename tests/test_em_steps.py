@@ -62,3 +62,32 @@ def test_an_update_of_many_topics_moves_no_documents(spark):
         # only the sums move, after the join, and no row is made per document and term
         assert plan.count("hashpartitioning") == plan.count(f"hashpartitioning({key}") == 1
         assert plan.index("hashpartitioning") < plan.index("ShuffledHashJoin") and "Generate" not in plan
+
+
+def test_a_small_fit_starts_few_tasks_and_weighs_pairs_once(spark, monkeypatch):
+    counts = spark.createDataFrame([(d, t, 1) for d in range(40) for t in range(5)],
+                                   "doc_id long, term_id int, cnt long")
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 90))
+    try:
+        assert em.prepare_documents(counts).rdd.getNumPartitions() == cores
+        monkeypatch.setattr(em, "PARTITION_PAIRS", 10)
+        assert em.prepare_documents(counts).rdd.getNumPartitions() == max(cores, 20)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    weighed = spark.sparkContext.accumulator(0)
+    start = em_steps.start_weigher
+
+    def counting(k, seed):
+        weigh = start(k, seed)
+
+        def count(doc_ids, terms, *rest):
+            weighed.add(len(terms))
+            return weigh(doc_ids, terms, *rest)
+        return count
+
+    monkeypatch.setattr(em_steps, "start_weigher", counting)
+    vocab = spark.createDataFrame([(t, f"t{t}") for t in range(5)], "term_id int, term string")
+    em.lda_em(counts, vocab, k=2, max_iter=1, stop_after=0)
+    assert weighed.value == 200
