@@ -5,7 +5,9 @@ training texts hold is a node with a Krichevsky-Trofimov estimate for every bit,
 and context-tree weighting mixes the estimates of all depths by how well each
 explains the training texts. The tree is a table with a row per context and bit,
 so it grows with the corpus and no task or driver ever holds it. Texts are scored in
-blocks: each block looks up its distinct byte sequences once. Word counts for the
+blocks: each block looks up its distinct byte sequences once. Tables that grow with the
+corpus are joined by a sorted shuffle: their files pack so well that Spark would take
+millions of rows for few enough to send through the driver. Word counts for the
 unigram score are exact: frequent words, whose number a share bounds, go to the
 tasks, and all others are joined.
 """
@@ -225,7 +227,7 @@ def sequence_scores(grams: DataFrame) -> DataFrame:
                                 F.lit(1.0).alias("left"))
         else:
             up = F.col("node").bitwiseAND((1 << 8 * depth) - 1)
-            both = nodes.withColumn("up", up).join(above.withColumnRenamed("node", "up"), "up")
+            both = nodes.withColumn("up", up).join(above.withColumnRenamed("node", "up").hint("merge"), "up")
         mine = F.col("left") * (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
         here = stored(both.select(
             "node", F.when(F.col("zeros") + F.col("ones") > 0, F.col("sure") + mine)
@@ -234,7 +236,8 @@ def sequence_scores(grams: DataFrame) -> DataFrame:
         discard(nodes, *([] if above is None else [above]))
         above = here
     p = F.when(F.col("bit") == 1, F.col("last")).otherwise(1 - F.col("last"))
-    scores = stored(bits.select("gram", "node", "bit").join(above.select("node", "last"), "node")
+    scores = stored(bits.select("gram", "node", "bit")
+                    .join(above.select("node", "last").hint("merge"), "node")
                     .groupBy("gram").agg(F.sum(F.log10(F.greatest(p, F.lit(1e-12)))).alias("score")),
                     "sequences")
     discard(above)
@@ -297,12 +300,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     texts = parts.where("text is not null").select("block", "row", "text", "doc_id")
     scored = stored(texts.groupBy("block").cogroup(
-        grams.select(F.col("block").alias("of"), "gram").join(known_grams, "gram").groupBy("of"))
+        grams.select(F.col("block").alias("of"), "gram").join(known_grams.hint("merge"), "gram")
+        .groupBy("of"))
         .applyInArrow(score, SCORED), "scored")
     discard(parts, counts, known_grams)
     # every rare word has a small share of all tokens, so no key of this join is hot
     rare = (scored.select("row", F.explode("rare").alias("word"))
-            .join(words.where(~frequent), "word")
+            .join(words.where(~frequent).hint("merge"), "word")
             .groupBy("row").agg(F.count("*").alias("more"),
                                 F.sum(F.log10((F.col("n") + 0.1) / 0.1)).alias("gain")))
     return scored.join(rare, "row", "left").select(

@@ -84,3 +84,17 @@ def test_without_training_texts_all_bytes_are_equal(spark):
     got = {r.doc_id: r for r in language_model.score_texts(docs, F.lit(False)).collect()}
     assert abs(got[1].score + 32 * log10(2)) < 1e-9 and got[1].n_known == 0
     assert abs(got[None].score + 8 * log10(2)) < 1e-9
+
+
+def test_tables_that_grow_with_the_corpus_never_pass_the_driver(spark, monkeypatch):
+    plans, store = [], language_model.stored
+
+    def kept(table, *given):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return store(table, *given)
+
+    monkeypatch.setattr(language_model, "stored", kept)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    language_model.score_texts(docs, F.lit(True))
+    assert sum("SortMergeJoin" in p for p in plans) == language_model.DEPTH + 2
+    assert not any("Broadcast" in p for p in plans)
