@@ -17,7 +17,7 @@ import pyarrow as pa
 CELLS = 1_000_000
 PAIRS = 100_000
 #: Messages that are hashed at once, few enough to stay in the processor's cache.
-MESSAGES = 32768
+MESSAGES = 16384
 
 _MD5_SHIFTS = ((7, 12, 17, 22), (5, 9, 14, 20), (4, 11, 16, 23), (6, 10, 15, 21))
 _MD5_ADDED = [np.uint32(int(abs(np.sin(i + 1.0)) * 2**32)) for i in range(64)]
@@ -27,19 +27,19 @@ _MD5_ADDED = [np.uint32(int(abs(np.sin(i + 1.0)) * 2**32)) for i in range(64)]
 Weigher = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray | None], np.ndarray]
 
 
-def md5_heads(messages: np.ndarray, length: int) -> np.ndarray:
-    """First four bytes, as a number, of the MD5 of every row's first ``length`` bytes.
+def md5_heads(heads: np.ndarray, tails: np.ndarray, length: int) -> np.ndarray:
+    """First four bytes, as a number, of the MD5 of every head with every tail (tails × heads).
 
-    Rows hold 64 bytes, of which at most 55 are text. All rows take each step of the
-    hash together; the last three steps do not change these bytes.
+    A message is a block of 16 little-endian numbers, of which ``length`` bytes, 55 at most,
+    are text. ``heads`` holds the first numbers (numbers × heads) and ``tails`` all 16
+    (tails × 16); where both have text, neither has the other's. All messages take each step
+    of the hash together; the last three steps do not change these bytes.
     """
-    block = messages.copy()
-    block[:, length:] = 0
-    block[:, length] = 0x80
-    words = list(np.ascontiguousarray(block.view("<u4").T))
+    words = dict(enumerate(heads))
+    for i in np.nonzero(tails.any(0))[0].tolist():
+        words[i] = tails[:, i, None] | words[i] if i in words else tails[:, i, None]
     words[14] = np.uint32(8 * length)
-    used = {*range(length // 4 + 1), 14}
-    a, b, c, d = (np.full(len(block), x, np.uint32)
+    a, b, c, d = (np.full((len(tails), heads.shape[1]), x, np.uint32)
                   for x in (0x67452301, 0xEFCDAB89, 0x98BADCFE, 0x10325476))
     f, low = np.empty_like(a), np.empty_like(a)
     for i in range(61):
@@ -62,7 +62,7 @@ def md5_heads(messages: np.ndarray, length: int) -> np.ndarray:
         f += a
         f += _MD5_ADDED[i]
         word = (i, 5 * i + 1, 3 * i + 5, 7 * i)[turn] % 16
-        if word in used:
+        if word in words:
             f += words[word]
         shift = _MD5_SHIFTS[turn][i % 4]
         np.right_shift(f, np.uint32(32 - shift), out=low)
@@ -70,7 +70,8 @@ def md5_heads(messages: np.ndarray, length: int) -> np.ndarray:
         f |= low
         f += b
         a, b, c, d, f = d, f, b, c, a
-    return (b + np.uint32(0x67452301)).byteswap()
+    b += np.uint32(0x67452301)
+    return b.byteswap()
 
 
 def _texts(prefix: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,23 +92,34 @@ def start_hashes(doc_ids: np.ndarray, terms: np.ndarray, owner: np.ndarray, k: i
     sizes = doc_size[owner] * 64 + word_size[place]
     for size in np.unique(sizes).tolist():
         of_doc, of_word = divmod(size, 64)
+        length = of_doc + of_word
         alike = np.nonzero(sizes == size)[0]
+        if length + len(str(k)) > 55:  # longer than one block of the hash
+            for i in alike.tolist():
+                head = docs[owner[i], :of_doc].tobytes() + words[place[i], :of_word].tobytes()
+                out[:, i] = [int(hashlib.md5(head + b"%d" % t).hexdigest()[:8], 16) for t in range(k)]
+            continue
         for first in range(0, len(alike), MESSAGES):
             at = alike[first:first + MESSAGES]
-            text = np.zeros((len(at), 64), np.uint8)
-            if of_doc + of_word + len(str(k)) > 55:  # longer than one block of the hash
-                for i in at.tolist():
-                    head = docs[owner[i], :of_doc].tobytes() + words[place[i], :of_word].tobytes()
-                    out[:, i] = [int(hashlib.md5(head + b"%d" % t).hexdigest()[:8], 16) for t in range(k)]
-                continue
+            text = np.zeros((len(at), -(-length // 4) * 4), np.uint8)
             text[:, :of_doc] = docs[owner[at], :of_doc]
-            text[:, of_doc:of_doc + of_word] = words[place[at], :of_word]
-            for t in range(k):
-                digits = np.frombuffer(str(t).encode(), np.uint8)
-                end = of_doc + of_word + len(digits)
-                text[:, end - len(digits):end] = digits
-                out[t, at] = md5_heads(text, end)
-    return out + 1.0
+            text[:, of_doc:length] = words[place[at], :of_word]
+            heads = np.ascontiguousarray(text.view("<u4").T)
+            for a, b in _alike_topics(k, max(1, MESSAGES // len(at))):
+                tails = b"".join((bytes(length) + b"%d\x80" % t).ljust(64, b"\0") for t in range(a, b))
+                out[a:b, at] = md5_heads(heads, np.frombuffer(tails, "<u4").reshape(-1, 16),
+                                         length + len(str(a)))
+    out += 1.0
+    return out
+
+
+def _alike_topics(k: int, most: int) -> Iterator[tuple[int, int]]:
+    """Runs of at most ``most`` of k topics whose numbers have equally many digits."""
+    a = 0
+    while a < k:
+        b = min(k, a + most, 10 ** len(str(a)))
+        yield a, b
+        a = b
 
 
 def start_weigher(k: int, seed: int) -> Weigher:

@@ -17,6 +17,18 @@ def test_start_hashes_are_those_of_md5(seed):
     assert (got == np.array(want)).all()
 
 
+def test_few_pairs_hash_many_topics_at_once(monkeypatch):
+    sizes, heads = [], em_steps.md5_heads
+
+    def counted(*given):
+        sizes.append(heads(*given).size)
+        return heads(*given)
+
+    monkeypatch.setattr(em_steps, "md5_heads", counted)
+    em_steps.start_hashes(np.array([7]), np.array([11, 12, 13]), np.zeros(3, int), 120, 42)
+    assert sizes == [30, 270, 60]  # topics of one, two and three digits
+
+
 def _fit(spark, k):
     counts = spark.createDataFrame([(d, (d * 7 + j * j) % 40, 1 + j % 3) for d in range(50) for j in range(6)],
                                    "doc_id long, term_id int, cnt long")
