@@ -32,6 +32,8 @@ FUNCTIONS = 6
 SEED = 4
 GAP = 3 * GRAM + 2
 NEAR_SHIFTS = sorted(range(-GAP - GRAM, GAP + GRAM + 1), key=abs)
+#: Grams of texts whose windows are found together, few enough for the processor's cache.
+TOGETHER = 50_000
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -45,52 +47,41 @@ def _least(v: np.ndarray, width: int) -> np.ndarray:
     return v
 
 
-def compact_windows(v: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Centres, first and last positions of the compact windows of at least ``width`` values.
-
-    A window's centre holds its smallest value. The nearest smaller value on either
-    side belongs to a wider window, so it is enough to look among centres.
-    """
-    if len(v) < width:
-        return (np.zeros(0, int),) * 3
-    centres = np.nonzero(_covered(v, width))[0]
-    left, right = np.zeros(len(centres), int), np.full(len(centres), len(v) - 1)
-    stack: list[int] = []
-    values, at = v[centres].tolist(), centres.tolist()
-    for i, x in enumerate(values):
-        while stack and values[stack[-1]] > x:
-            right[stack.pop()] = at[i] - 1
-        if stack:
-            left[i] = at[stack[-1]] + 1
-        stack.append(i)
-    wide = right - left + 1 >= width
-    return centres[wide], left[wide], right[wide]
-
-
 def _covered(v: np.ndarray, width: int) -> np.ndarray:
     """Whether a value is the smallest of some run of ``width`` values that holds it."""
     low = _least(v, width)
     gap = np.zeros(width - 1, v.dtype)
     most = ~_least(~np.concatenate([gap, low, gap]), width)
-    return most <= v
+    return most >= v
+
 
+def window_signs(grams: np.ndarray, least: int, gaps: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of compact windows of at least ``least`` grams, and the positions of their centres.
 
-def window_signs(grams: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of a text's compact windows, and the positions of their centres."""
+    A window's centre holds its smallest gram. ``grams`` are those of one text, or of
+    several with one place between them; ``gaps`` lists these places, which no window crosses.
+    """
     side = (least - 1) // 2
+    if len(grams) < least:
+        return np.zeros(0, np.uint64), np.zeros(0, int)
+    # positions in the low bits put equal grams in order
+    place = np.uint64((1 << len(grams).bit_length()) - 1)
+    order = np.arange(1, len(grams) + 1, dtype=np.uint64)
+    edge = np.zeros(side, np.uint64)
     signs, places = [], []
     for f in range(FUNCTIONS):
         v = _mixed(grams + np.uint64((2 * f + 1) * int(MIX) % (1 << 64)))
-        c, left, right = compact_windows(v, least)
-        if not len(c):
-            continue
-        low = _least(v, side)
-        for at, inside in ((c - side, c - side >= left), (c + 1, c + side <= right)):
-            at, centre = at[inside], c[inside]
-            signs.append(_mixed(v[centre] + low[at] * MIX))
+        ordered = v & ~place | order
+        if gaps is not None:
+            ordered[gaps] = 0
+        c = np.nonzero(_covered(ordered, least) & (ordered > 0))[0]
+        low = _least(np.concatenate([edge, ordered, edge]), side)
+        for at in (c, c + side + 1):
+            inside = low[at] > ordered[c]
+            centre = c[inside]
+            beside = (low[at[inside]] & place).astype(int) - 1
+            signs.append(_mixed(v[centre] + v[beside] * MIX))
             places.append(centre)
-    if not signs:
-        return np.zeros(0, np.uint64), np.zeros(0, int)
     return np.concatenate(signs), np.concatenate(places)
 
 
@@ -111,14 +102,13 @@ def equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
     """(start in a, start in b, length) of all equal runs of ``SEED`` grams or more."""
     if min(len(a), len(b)) < SEED:
         return []
-    seeds = []
-    for x in (a, b):
-        x, seed = x.astype(np.uint64), np.zeros(len(x) - SEED + 1, np.uint64)
-        for i in range(SEED):
-            seed = _mixed(seed * MIX + x[i:len(seed) + i])
-        seeds.append(seed)
-    number = np.unique(np.concatenate(seeds), return_inverse=True)[1]
-    a, b = number[:len(seeds[0])], number[len(seeds[0]):]
+    x = np.concatenate([a, b]).astype(np.uint64)
+    seeds = x[:len(x) - SEED + 1]
+    for i in range(1, SEED):
+        seeds = seeds * MIX + x[i:len(seeds) + i]
+    own = len(a) - SEED + 1
+    number = np.unique(np.concatenate([seeds[:own], seeds[len(a):]]), return_inverse=True)[1]
+    a, b = number[:own], number[own:]
     i, j = _run_starts(a, b)
     last_i, last_j = _run_starts(a[::-1], b[::-1])
     last_i, last_j = len(a) - 1 - last_i, len(b) - 1 - last_j
@@ -130,21 +120,32 @@ def equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
 
 def _chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
     """Runs joined over gaps that a few changed words leave in both texts."""
-    chains, tails = [], {}
+    chains, tails, many = [], {}, 16
     for run in runs:
         i, j, _ = run
-        for off in NEAR_SHIFTS:
-            chain = tails.get(j - i + off)
-            if chain and all(-GRAM <= x - y - chain[-1][2] <= GAP for x, y in zip((i, j), chain[-1])):
-                chain.append(run)
-                break
+        if len(tails) > many:  # chains that ended too long ago take no more runs
+            tails = {s: c for s, c in tails.items() if i - c[-1][0] - c[-1][2] <= GAP}
+            many = 2 * len(tails) + 16
+        shift = j - i
+        chain = tails.get(shift)
+        if not (chain and _follows(run, chain[-1])):
+            near = [shift + off for off in NEAR_SHIFTS] if len(tails) > len(NEAR_SHIFTS) else sorted(
+                [s for s in tails if abs(s - shift) <= GAP + GRAM], key=lambda s: (abs(s - shift), s))
+            chain = next((tails[s] for s in near if s in tails and _follows(run, tails[s][-1])), None)
+        if chain:
+            chain.append(run)
         else:
             chain = [run]
             chains.append(chain)
-        tails[j - i] = chain
+        tails[shift] = chain
     return chains
 
 
+def _follows(run: tuple[int, int, int], last: tuple[int, int, int]) -> bool:
+    """Whether a run begins near the end of another in both texts."""
+    return (-GRAM <= run[0] - last[0] - last[2] <= GAP) and (-GRAM <= run[1] - last[1] - last[2] <= GAP)
+
+
 def common_passages(a: np.ndarray, b: np.ndarray, least: int,
                     percent: int = 80) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """(start, end) of the passages in ``a`` that ``b`` holds, and of those in ``b``.
@@ -158,16 +159,18 @@ def common_passages(a: np.ndarray, b: np.ndarray, least: int,
     if np.count_nonzero(ordered[place] == a) < least * percent // 100:
         return [], []
     held = np.zeros(len(a) + 1, bool), np.zeros(len(b) + 1, bool)
-    open_ = sorted(_chains(equal_runs(a, b)), key=lambda c: c[-1][0] + c[-1][2] - c[0][0])
+    lists = a.tolist(), b.tolist()
+    short = least * 9 // 10
+    open_ = sorted((c for c in _chains(equal_runs(a, b)) if len(c) > 1 or c[0][2] >= short), key=lambda c: c[-1][0] + c[-1][2] - c[0][0])
     while open_:
         chain = open_.pop()
         spans = [(chain[0][k], max(r[k] + r[2] for r in chain)) for k in (0, 1)]
-        if min(end - start for start, end in spans) < least * 9 // 10 or all(
+        if min(end - start for start, end in spans) < short or all(
                 h[start:end].all() for h, (start, end) in zip(held, spans, strict=True)):
             continue
         if len(chain) > 1:
-            x, y = (np.unique(t[start:end]) for t, (start, end) in zip((a, b), spans, strict=True))
-            both = len(np.intersect1d(x, y, assume_unique=True))
+            x, y = (set(t[start:end]) for t, (start, end) in zip(lists, spans, strict=True))
+            both = len(x & y)
             if 100 * both < percent * (len(x) + len(y) - both):
                 gaps = [max(r[k] - q[k] - q[2] for k in (0, 1)) for q, r in pairwise(chain)]
                 cut = gaps.index(max(gaps)) + 1
@@ -179,11 +182,32 @@ def common_passages(a: np.ndarray, b: np.ndarray, least: int,
     return tuple(list(zip(e[::2], e[1::2], strict=True)) for e in edges)
 
 
+def context_keys(grams: np.ndarray, signs: np.ndarray, at: np.ndarray, least: int) -> np.ndarray:
+    """Keys of what stands around window centres ``at``; texts with a passage there share some.
+
+    Runs just long enough to count as a passage are hashed from several places before a
+    centre on, so that one of them lies within any equal passage around it. The smallest
+    grams of these runs, with the window's signature, do the same for near copies.
+    """
+    run = least * 9 // 10
+    if len(grams) < run:
+        return np.zeros(0, np.int64)
+    runs = np.lib.stride_tricks.sliding_window_view(grams.astype(np.uint64), run)
+    weights = _mixed(np.arange(1, run + 1, dtype=np.uint64) * MIX) | np.uint64(1)
+    keys = []
+    for before in range(0, least, least - run + 1):
+        inside = (at >= before) & (at - before < len(runs))
+        some = runs[at[inside] - before]
+        keys.append(_mixed((some * weights).sum(1)))
+        keys += [_mixed(signs[inside] + _mixed(some + weights[f]).min(1) * MIX) for f in range(3)]
+    return np.unique(np.concatenate(keys)).view(np.int64)
+
+
 def _windows(docs: DataFrame, least: int) -> DataFrame:
     def build(batches):
         done: set[int] = set()
         for batch in batches:
-            out, size = [], 0
+            held, size = [], 0
             for text in batch.column(0):
                 grams = shingle_hashes((text.as_py() or "").encode().lower().split(), GRAM)
                 same = xxhash.xxh64_intdigest(grams.tobytes()) - (1 << 63)
@@ -191,24 +215,27 @@ def _windows(docs: DataFrame, least: int) -> DataFrame:
                     continue
                 if len(done) < 200_000:
                     done.add(same)
-                signs, at = window_signs(grams, least)
-                out.append((signs, np.full(len(signs), same), at))
-                size += len(signs)
-                if size > 100_000:
-                    yield _signed(out)
-                    out, size = [], 0
-            if out:
-                yield _signed(out)
+                held.append((same, grams))
+                size += len(grams)
+                if size > TOGETHER:
+                    yield _signed(held, least)
+                    held, size = [], 0
+            if held:
+                yield _signed(held, least)
 
     return docs.select(F.col("text").cast("string")).mapInArrow(
         build, "sign long, same long, at int")
 
 
-def _signed(out: list[tuple]) -> pa.RecordBatch:
-    sign, same, at = (np.concatenate(x) for x in zip(*out, strict=True))
-    return pa.RecordBatch.from_pydict({"sign": pa.array(sign.view(np.int64)),
-                                       "same": pa.array(same.astype(np.int64)),
-                                       "at": pa.array(at.astype(np.int32))})
+def _signed(texts: list[tuple[int, np.ndarray]], least: int) -> pa.RecordBatch:
+    """Signatures of all windows of some texts (hash, grams)."""
+    gap = np.zeros(1, np.uint64)
+    ends = np.cumsum([len(grams) + 1 for _, grams in texts])
+    signs, at = window_signs(np.concatenate([x for _, grams in texts for x in (grams, gap)]), least, ends - 1)
+    owner = np.searchsorted(ends, at, "right")
+    return pa.RecordBatch.from_pydict({
+        "sign": pa.array(signs.view(np.int64)), "same": pa.array(np.array([same for same, _ in texts])[owner]),
+        "at": pa.array((at - np.concatenate([[0], ends])[owner]).astype(np.int32))})
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -243,6 +270,16 @@ def _verified(pairs: DataFrame, items: DataFrame, least: int) -> DataFrame:
         "passages")
 
 
+def _met(keyed: DataFrame, chosen: list) -> DataFrame:
+    """Pairs (a, b) of every node with the ``chosen`` ones, such as the smallest, that have its key."""
+    groups = (keyed.groupBy("key").agg(*[f("node").alias(f"b{i}") for i, f in enumerate(chosen)],
+                                       F.min("node").alias("_min"), F.max("node").alias("_max"))
+              .where("_min < _max").select("key", F.explode(F.array(
+                  *[F.col(f"b{i}") for i in range(len(chosen))])).alias("b")))
+    return stored(keyed.join(groups, "key").where("node != b").select(
+        F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), "pairs")
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Passages of at least ``least_words`` words that other documents hold too.
 
@@ -260,7 +297,6 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
               .where("not _one").drop("_one").distinct())
     open_ = stored(shared.join(nodes.where("node is not null"), "same")
                    .select("sign", "node", "at"), "windows")
-    members = open_.select("sign", "node").distinct()
     needed = stored(open_.select(F.col("node").alias("doc_id")).distinct(), "needed")
 
     @F.pandas_udf("binary")
@@ -271,33 +307,26 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     items = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                    .join(sized_broadcast(needed), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                    .select(F.col("doc_id").alias("node"), grams("text").alias("items")), "items")
-    passages, tried, turn = None, None, 0
-    while True:
-        # windows not yet explained by a verified passage meet one text of their group,
-        # another one each turn; the few that are left meet all
-        groups = members.join(open_.select("sign").distinct(), "sign", "left_semi")
-        last = turn >= 3
-        if not last:
-            order = Window.partitionBy("sign").orderBy(
-                F.xxhash64("node", F.lit(turn)) if turn else F.col("node"))
-            groups = groups.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
-        pairs = (open_.select("sign", F.col("node").alias("a")).join(
-            groups.withColumnRenamed("node", "b"), "sign").where("a != b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        new = _verified(pairs, items, least)
-        passages = new if passages is None else passages.unionAll(new)
-        if last:
-            break
-        tried, turn = pairs if tried is None else tried.union(pairs), turn + 1
-        spans = new.groupBy("node").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        open_ = stored(open_.join(spans, "node", "left").where(~F.coalesce(F.exists(
-            "spans", lambda s: F.col("at").between(s["start"], s["end"])), F.lit(False)))
-            .select("sign", "node", "at"), "windows")
-        if open_.isEmpty():
-            break
+    # every window meets one text of its group
+    pairs = _met(open_.select("node", F.col("sign").alias("key")), [F.min])
+    passages = _verified(pairs, items, least)
+    # groups also hold texts that share a phrase only: where no verified passage explains a
+    # window, texts of its group meet by what stands around theirs
+    spans = passages.groupBy("node").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    unexplained = open_.join(spans, "node", "left").where(~F.coalesce(F.exists(
+        "spans", lambda s: F.col("at").between(s["start"], s["end"])), F.lit(False)))
+    left = (open_.join(unexplained.select("sign").distinct(), "sign", "left_semi")
+            .groupBy("node").agg(F.collect_list("sign").alias("signs"), F.collect_list("at").alias("at")))
+
+    @F.pandas_udf("array<long>")
+    def keys(items: pd.Series, signs: pd.Series, at: pd.Series) -> pd.Series:
+        return pd.Series([context_keys(np.frombuffer(i, np.uint32), s.astype(np.int64).view(np.uint64), a, least)
+                          for i, s, a in zip(items, signs, at, strict=True)])
+
+    around = stored(left.join(items, "node").select(
+        "node", F.explode(keys("items", "signs", "at")).alias("key")), "surroundings")
+    passages = passages.unionAll(_verified(
+        _met(around, [F.min, F.max]).join(pairs, ["a", "b"], "left_anti"), items, least))
     whole = nodes.where("copies > 1").join(texts.select("same", "n_grams").distinct(), "same").select(
         F.col("node"), F.lit(0).alias("start"), F.col("n_grams").alias("end"), F.col("node").alias("other"))
     # overlapping passages of a text become one
